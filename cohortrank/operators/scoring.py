@@ -91,7 +91,7 @@ def zscore_columns(df: DataFrame, cohort: str, columns: dict[str, str]) -> DataF
     joined = df.join(stats, on=cohort, how="left")
     idx = {f: i for i, f in enumerate(feats)}
     joined = joined.withColumns({out: _z(clean_value(df, f), idx[f]) for out, f in columns.items()})
-    return joined.drop(*stat_cols)
+    return joined.select(*[c for c in df.columns if c not in columns], *columns)
 
 
 def check_scores(specs: Sequence[ScoreSpec]) -> None:

@@ -179,3 +179,107 @@ def approx_distinct_assets_and_issuers(spark: SparkSession, data_dir: str, rsd:
         ],
         registry=registry,
     )
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over tables registered under their names.
+_NUM = "CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST({c} AS DOUBLE) END"
+_KEYS = "CNPJ_FUNDO_CLASSE, DENOM_SOCIAL, reference_date"
+_KEYED = "FROM fund_positions WHERE CNPJ_FUNDO_CLASSE IS NOT NULL AND DENOM_SOCIAL IS NOT NULL AND reference_date IS NOT NULL"
+_V = _NUM.format(c="VL_MERC_POS_FINAL")
+_NAV = _NUM.format(c="VL_PATRIM_LIQ")
+_CREDIT = "TP_APLIC IN ('Debêntures', 'Cédula de Crédito', 'CRI', 'CRA', 'Notas Promissórias')"
+_SHARE = """CASE WHEN t <> 0 THEN LEAST(GREATEST(n / t, 0.0), 1.0) WHEN n > 0 THEN 1.0 WHEN n < 0 THEN 0.0 END"""
+_HHI = """CASE WHEN t IS NULL THEN NULL WHEN t <> 0 THEN LEAST(GREATEST(s2 / (t * t), 0.0), 1.0) WHEN s2 = 0 THEN 0.0 ELSE 1.0 END"""
+
+TOTAL_POSITION_VALUE_SQL = f"SELECT {_KEYS}, COALESCE(SUM({_V}), 0) AS value {_KEYED} GROUP BY {_KEYS}"
+LARGEST_NAV_SQL = f"SELECT {_KEYS}, MAX({_NAV}) AS value {_KEYED} GROUP BY {_KEYS}"
+DISTINCT_ASSETS_AND_ISSUERS_SQL = (
+    f"SELECT {_KEYS}, COUNT(DISTINCT CD_ATIVO) AS n_ativos, COUNT(DISTINCT CPF_CNPJ_EMISSOR) AS n_emissores "
+    f"{_KEYED} GROUP BY {_KEYS}"
+)
+CREDIT_LINE_COUNTS_SQL = (
+    f"SELECT {_KEYS}, CAST(SUM(CASE WHEN {_CREDIT} THEN 1 ELSE 0 END) AS BIGINT) AS n_credit_lines {_KEYED} GROUP BY {_KEYS}"
+)
+CREDIT_SHARE_SQL = f"""
+WITH g AS (SELECT {_KEYS}, SUM(COALESCE({_V}, 0)) AS t,
+                  SUM(CASE WHEN {_CREDIT} THEN COALESCE({_V}, 0) ELSE 0 END) AS n
+           {_KEYED} GROUP BY {_KEYS})
+SELECT {_KEYS}, {_SHARE} AS credito_share FROM g"""
+RELATED_PARTY_SHARE_SQL = f"""
+WITH g AS (SELECT {_KEYS}, SUM(COALESCE({_V}, 0)) AS t,
+                  SUM(CASE WHEN EMISSOR_LIGADO = 'S' THEN COALESCE({_V}, 0) ELSE 0 END) AS n
+           {_KEYED} GROUP BY {_KEYS})
+SELECT {_KEYS}, {_SHARE} AS related_party_share FROM g"""
+_ISSUER_POS = f"""SELECT {_KEYS}, CPF_CNPJ_EMISSOR, SUM(COALESCE({_V}, 0)) AS position
+    {_KEYED} AND CPF_CNPJ_EMISSOR IS NOT NULL GROUP BY {_KEYS}, CPF_CNPJ_EMISSOR"""
+ISSUER_CONCENTRATION_SQL = f"""
+WITH p AS ({_ISSUER_POS}),
+     h AS (SELECT {_KEYS}, SUM(position * position) AS s2, SUM(position) AS t FROM p GROUP BY {_KEYS}),
+     g AS (SELECT DISTINCT {_KEYS} {_KEYED})
+SELECT g.CNPJ_FUNDO_CLASSE, g.DENOM_SOCIAL, g.reference_date, {_HHI} AS issuer_hhi
+FROM g LEFT JOIN h USING ({_KEYS})"""
+ISSUER_WEIGHT_SQL = f"""
+WITH p AS ({_ISSUER_POS}),
+     t AS (SELECT {_KEYS}, SUM(position) AS total FROM p GROUP BY {_KEYS})
+SELECT p.CNPJ_FUNDO_CLASSE, p.DENOM_SOCIAL, p.reference_date, CPF_CNPJ_EMISSOR, position,
+       CASE WHEN total <> 0 THEN position / total END AS weight
+FROM p JOIN t USING ({_KEYS})"""
+HOLDINGS_FEATURES_BY_PERIOD_SQL = f"""
+WITH base AS (SELECT * FROM fund_positions
+              WHERE CNPJ_FUNDO_CLASSE IS NOT NULL AND DENOM_SOCIAL IS NOT NULL AND period IS NOT NULL),
+     g AS (SELECT CNPJ_FUNDO_CLASSE, DENOM_SOCIAL, period, MAX({_NAV}) AS nav, COALESCE(SUM({_V}), 0) AS total,
+                  COUNT(DISTINCT CD_ATIVO) AS n_ativos, COUNT(DISTINCT CPF_CNPJ_EMISSOR) AS n_emissores,
+                  SUM(COALESCE({_V}, 0)) AS t,
+                  SUM(CASE WHEN {_CREDIT} THEN COALESCE({_V}, 0) ELSE 0 END) AS nc,
+                  SUM(CASE WHEN EMISSOR_LIGADO = 'S' THEN COALESCE({_V}, 0) ELSE 0 END) AS nr
+           FROM base GROUP BY ALL),
+     p AS (SELECT CNPJ_FUNDO_CLASSE, DENOM_SOCIAL, period, CPF_CNPJ_EMISSOR, SUM(COALESCE({_V}, 0)) AS position
+           FROM base WHERE CPF_CNPJ_EMISSOR IS NOT NULL GROUP BY ALL),
+     h AS (SELECT CNPJ_FUNDO_CLASSE, DENOM_SOCIAL, period, SUM(position * position) AS s2, SUM(position) AS t
+           FROM p GROUP BY ALL)
+SELECT g.CNPJ_FUNDO_CLASSE, g.DENOM_SOCIAL, g.period, nav AS patrimonio_liq,
+       CASE WHEN nav > -1 THEN ln(1 + nav) END AS log_aum, total AS total_posicao, n_ativos, n_emissores,
+       CASE WHEN g.t <> 0 THEN LEAST(GREATEST(nc / g.t, 0.0), 1.0) WHEN nc > 0 THEN 1.0 WHEN nc < 0 THEN 0.0 END AS credito_share,
+       CASE WHEN g.t <> 0 THEN LEAST(GREATEST(nr / g.t, 0.0), 1.0) WHEN nr > 0 THEN 1.0 WHEN nr < 0 THEN 0.0 END AS related_party_share,
+       CASE WHEN h.t IS NULL THEN NULL WHEN h.t <> 0 THEN LEAST(GREATEST(s2 / (h.t * h.t), 0.0), 1.0)
+            WHEN s2 = 0 THEN 0.0 ELSE 1.0 END AS issuer_hhi
+FROM g LEFT JOIN h USING (CNPJ_FUNDO_CLASSE, DENOM_SOCIAL, period)"""
+HOLDINGS_FEATURES_SQL = (
+    HOLDINGS_FEATURES_BY_PERIOD_SQL.replace("period IS NOT NULL", "reference_date IS NOT NULL")
+    .replace("g.period", "g.reference_date")
+    .replace("DENOM_SOCIAL, period", "DENOM_SOCIAL, reference_date")
+)
+ASSEMBLED_FEATURES_SQL = f"""
+WITH g AS (SELECT {_KEYS}, COUNT(DISTINCT CD_ATIVO) AS n_ativos, SUM(COALESCE({_V}, 0)) AS t,
+                  SUM(CASE WHEN {_CREDIT} THEN COALESCE({_V}, 0) ELSE 0 END) AS n
+           {_KEYED} GROUP BY {_KEYS}),
+     p AS ({_ISSUER_POS}),
+     h AS (SELECT {_KEYS}, SUM(position * position) AS s2, SUM(position) AS t FROM p GROUP BY {_KEYS})
+SELECT g.CNPJ_FUNDO_CLASSE, g.DENOM_SOCIAL, g.reference_date, n_ativos, {_SHARE.replace('t <> 0', 'g.t <> 0').replace('n / t', 'n / g.t')} AS credito_share,
+       CASE WHEN h.t IS NULL THEN NULL WHEN h.t <> 0 THEN LEAST(GREATEST(s2 / (h.t * h.t), 0.0), 1.0)
+            WHEN s2 = 0 THEN 0.0 ELSE 1.0 END AS issuer_hhi
+FROM g LEFT JOIN h USING ({_KEYS})"""
+POSITIONS_WITH_KEYS_SQL = f"SELECT * {_KEYED}"
+NUMERIC_VALUES_SQL = f"""
+WITH r AS (SELECT VL_MERC_POS_FINAL AS raw FROM fund_positions UNION SELECT VL_PATRIM_LIQ FROM fund_positions
+           UNION SELECT QT_POS_FINAL FROM fund_positions)
+SELECT raw, {_NUM.format(c='raw')} AS value FROM r WHERE raw IS NOT NULL"""
+ASSET_CLASS_FLAGS_SQL = (
+    f"SELECT TP_APLIC, CAST(CASE WHEN {_CREDIT} THEN 1 ELSE 0 END AS INTEGER) AS flag, COUNT(*) AS n_rows "
+    "FROM fund_positions GROUP BY TP_APLIC"
+)
+RELATED_FLAG_VALUES_SQL = (
+    "SELECT EMISSOR_LIGADO, CAST(CASE WHEN EMISSOR_LIGADO = 'S' THEN 1 ELSE 0 END AS INTEGER) AS flag, "
+    "COUNT(*) AS n_rows FROM fund_positions GROUP BY EMISSOR_LIGADO"
+)
+MEDIAN_POSITION_SQL = f"SELECT {_KEYS}, MEDIAN({_V}) AS median_position {_KEYED} GROUP BY {_KEYS}"
+SHORT_MATURITY_COUNTS_SQL = (
+    f"SELECT {_KEYS}, CAST(SUM(CASE WHEN substr(DT_VENC, 1, 4) IN ('2025', '2026') THEN 1 ELSE 0 END) AS BIGINT) "
+    f"AS n_short_maturity {_KEYED} GROUP BY {_KEYS}"
+)
+LARGEST_ISSUER_SHARE_SQL = f"""
+WITH p AS ({_ISSUER_POS}),
+     h AS (SELECT {_KEYS}, MAX(position) AS mx, SUM(position) AS t FROM p GROUP BY {_KEYS}),
+     g AS (SELECT DISTINCT {_KEYS} {_KEYED})
+SELECT g.CNPJ_FUNDO_CLASSE, g.DENOM_SOCIAL, g.reference_date, CASE WHEN t <> 0 THEN mx / t END AS top_issuer_share
+FROM g LEFT JOIN h USING ({_KEYS})"""

@@ -110,3 +110,50 @@ def conservative_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     df = score_rows(spark, data_dir)
     scored = df.select(*STAGE_KEYS, weighted_score(df, CONSERVATIVE.weights).alias("score_conservative"))
     return approx_percentile_position(scored, "score_conservative", "percentile")
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over tables registered under their names.
+_STAGE = "CNPJ_FUNDO_CLASSE, DENOM_SOCIAL, competencia"
+
+
+def _weighted(weights) -> str:
+    return " + ".join(f"{m} * CAST({w!r} AS DOUBLE)" for m, w in weights)
+
+
+def _dense(score: str, partition: str = "") -> str:
+    part = f"PARTITION BY {partition}, {score} IS NULL" if partition else f"PARTITION BY {score} IS NULL"
+    return f"CASE WHEN {score} IS NULL THEN 0 ELSE DENSE_RANK() OVER ({part} ORDER BY {score} DESC) END"
+
+
+_PROFILES = {p.name: p.weights for p in shipped_profiles()}
+SIZE_SCORE_RANK_SQL = f"SELECT {_STAGE}, size_score, {_dense('size_score')} AS size_rank FROM score_rows"
+FILLED_SCORES_SQL = f"SELECT {_STAGE}, " + ", ".join(f"COALESCE({c}, 0.0) AS {c}" for c in SCORE_COLUMNS) + " FROM score_rows"
+WEIGHTED_PROFILE_SCORES_SQL = (
+    f"SELECT {_STAGE}, {_weighted(_PROFILES['conservative'])} AS score_conservative, 0.0 AS score_empty FROM score_rows"
+)
+PROFILE_RANKS_SQL = (
+    "WITH s AS (SELECT *, "
+    + ", ".join(f"{_weighted(w)} AS score_{p}" for p, w in _PROFILES.items())
+    + f" FROM score_rows) SELECT {_STAGE}, "
+    + ", ".join(f"score_{p}, {_dense('score_' + p)} AS rank_{p}" for p in _PROFILES)
+    + " FROM s"
+)
+RANKED_SCORES_SQL = PROFILE_RANKS_SQL.replace(f"SELECT {_STAGE}, score_conservative", "SELECT * EXCLUDE (score_conservative, score_balanced, score_institutional), score_conservative")
+NORMALIZED_GROWTH_SQL = (
+    "WITH s AS (SELECT *, size_score * 0.5 + credit_risk_score * 0.25 + governance_risk_score * 0.25 AS score_growth "
+    f"FROM score_rows) SELECT {_STAGE}, score_growth, {_dense('score_growth')} AS rank_growth FROM s"
+)
+CONSERVATIVE_TOP_K_SQL = (
+    f"WITH s AS (SELECT {_STAGE}, {_weighted(_PROFILES['conservative'])} AS score_conservative FROM score_rows), "
+    f"r AS (SELECT *, {_dense('score_conservative')} AS rank_conservative FROM s) "
+    f"SELECT * FROM r WHERE rank_conservative > 0 ORDER BY rank_conservative, CNPJ_FUNDO_CLASSE, DENOM_SOCIAL NULLS FIRST, competencia LIMIT 10"
+)
+CONSERVATIVE_RANK_BY_MONTH_SQL = (
+    f"WITH s AS (SELECT {_STAGE}, round({_weighted(_PROFILES['conservative'])}, 9) + 0.0 AS score_conservative FROM score_rows) "
+    f"SELECT *, {_dense('score_conservative', 'competencia')} AS rank FROM s"
+)
+RANK_CHANGES_SQL = (
+    f"WITH r AS ({CONSERVATIVE_RANK_BY_MONTH_SQL}), l AS (SELECT *, LAG(rank) OVER (PARTITION BY CNPJ_FUNDO_CLASSE, DENOM_SOCIAL "
+    f"ORDER BY competencia) AS prev_rank FROM r) SELECT {_STAGE}, rank, prev_rank, "
+    "CASE WHEN prev_rank IS NOT NULL AND prev_rank <> 0 AND rank <> 0 THEN prev_rank - rank END AS rank_change FROM l"
+)

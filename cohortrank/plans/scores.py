@@ -140,3 +140,79 @@ def conservative_top_five(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = profile_ranking(scored_features(spark, data_dir), shipped_profiles(), fill_missing=True)
     report = select_report_columns(ranked, STAGE_KEYS)
     return top_k(report, "rank_conservative", STAGE_KEYS, 5)
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over tables registered under their names.
+def _clean(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+def _clip(x: str) -> str:
+    return f"(CASE WHEN {x} < 0 THEN 0.0 WHEN {x} > 1 THEN 1.0 ELSE {x} + 0.0 END)"
+
+
+def _log(x: str) -> str:
+    return f"(CASE WHEN {x} > -1 THEN ln(1 + {x}) END)"
+
+
+def _zsql(x: str, cohort: str = "competencia", table: str = "feature_rows") -> str:
+    """z(x) over ``table`` within ``cohort`` as a scalar expression using window aggregates."""
+    w = f"OVER (PARTITION BY {cohort})"
+    return (
+        f"(CASE WHEN {x} IS NULL OR {cohort} IS NULL OR COUNT({x}) {w} < 2 THEN NULL "
+        f"WHEN MIN({x}) {w} = MAX({x}) {w} THEN 0.0 "
+        f"ELSE ({x} - AVG({x}) {w}) / (STDDEV_SAMP({x}) {w} + 0.000001) END)"
+    )
+
+
+_STAGE = "CNPJ_FUNDO_CLASSE, DENOM_SOCIAL, competencia"
+_FR = (
+    "SELECT CNPJ_FUNDO_CLASSE, DENOM_SOCIAL, competencia, "
+    + ", ".join(f"{_clean(c)} AS {c}" for c in ("patrimonio_liq", "log_aum", "total_posicao"))
+    + ", CAST(n_ativos AS DOUBLE) AS n_ativos, CAST(n_emissores AS DOUBLE) AS n_emissores, "
+    + ", ".join(f"{_clean(c)} AS {c}" for c in ("credito_share", "related_party_share", "issuer_hhi"))
+    + " FROM feature_rows"
+)
+
+CLIPPED_SHARES_SQL = (
+    f"WITH f AS ({_FR}) SELECT {_STAGE}, {_clip('credito_share')} AS credito_share_clipped, "
+    f"{_clip('related_party_share')} AS related_party_share_clipped, {_clip('issuer_hhi')} AS issuer_hhi_clipped FROM f"
+)
+LOG_FUND_SIZE_SQL = f"WITH f AS ({_FR}) SELECT {_STAGE}, {_log('patrimonio_liq')} AS log_patrimonio FROM f"
+FILLED_CONCENTRATION_SQL = f"WITH f AS ({_FR}) SELECT {_STAGE}, COALESCE(issuer_hhi, 0.0) + 0.0 AS issuer_hhi_filled FROM f"
+ADJUSTMENT_ORDERS_SQL = (
+    f"WITH f AS ({_FR}) SELECT {_STAGE}, {_clip(_log('patrimonio_liq'))} AS log_then_clip, "
+    f"{_log(_clip('patrimonio_liq'))} AS clip_then_log, COALESCE({_clip('issuer_hhi')}, 0.0) AS clip_then_coalesce, "
+    f"{_log('COALESCE(credito_share, 0.0)')} AS coalesce_then_log FROM f"
+)
+CREDIT_SHARE_PERCENT_SQL = f"WITH f AS ({_FR}) SELECT {_STAGE}, {_clip('credito_share')} * 100.0 AS credito_share_pct FROM f"
+SIZE_AND_ASSET_ZSCORES_SQL = (
+    f"WITH f AS ({_FR}) SELECT {_STAGE}, {_zsql('log_aum')} AS size_z, {_zsql('n_ativos')} AS assets_z FROM f"
+)
+INVERTED_RISK_SCORES_SQL = (
+    f"WITH f AS ({_FR}) SELECT {_STAGE}, -{_zsql('credito_share')} AS credit_risk_score, "
+    f"-{_zsql('related_party_share')} AS governance_risk_score FROM f"
+)
+FILLED_RISK_SCORES_SQL = (
+    f"WITH f AS ({_FR}) SELECT {_STAGE}, COALESCE(-{_zsql('issuer_hhi')}, 0.0) AS concentration_risk_score, "
+    "CAST(NULL AS DOUBLE) AS absent_score FROM f"
+)
+_SIX = (
+    f"{_zsql('log_aum')} AS size_score, {_zsql('n_ativos')} AS diversification_score, "
+    f"{_zsql('n_emissores')} AS issuer_diversification_score, -{_zsql('credito_share')} AS credit_risk_score, "
+    f"-{_zsql('related_party_share')} AS governance_risk_score, -{_zsql('issuer_hhi')} AS concentration_risk_score"
+)
+DECLARED_SCORES_SQL = f"WITH f AS ({_FR}) SELECT {_STAGE}, {_SIX}, CAST(NULL AS DOUBLE) AS liquidity_score FROM f"
+SCORED_FEATURES_SQL = f"""
+WITH f AS ({_FR}), s AS (SELECT {_STAGE}, {_SIX} FROM f)
+SELECT r.*, s.size_score, s.diversification_score, s.issuer_diversification_score, s.credit_risk_score,
+       s.governance_risk_score, s.concentration_risk_score
+FROM feature_rows r JOIN s ON r.CNPJ_FUNDO_CLASSE = s.CNPJ_FUNDO_CLASSE
+ AND r.DENOM_SOCIAL IS NOT DISTINCT FROM s.DENOM_SOCIAL AND r.competencia = s.competencia"""
+FEATURE_COHORT_STATS_SQL = " UNION ALL ".join(
+    f"SELECT competencia, '{c}' AS feature, COUNT(x) AS n, AVG(x) AS mean, "
+    f"CASE WHEN COUNT(x) >= 2 THEN STDDEV_SAMP(x) END AS std "
+    f"FROM (SELECT competencia, {_clean(c) if c not in ('n_ativos', 'n_emissores') else f'CAST({c} AS DOUBLE)'} AS x "
+    f"FROM feature_rows) WHERE competencia IS NOT NULL GROUP BY competencia"
+    for c in STAGE_FEATURES
+)
