@@ -45,3 +45,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def ship_with_tasks(*modules) -> None:
+    """Serialise the given modules' functions by value into Python tasks.
+
+    Executors then run the code without the package being installed on them.
+    """
+    from pyspark import cloudpickle
+
+    for m in modules:
+        try:
+            cloudpickle.register_pickle_by_value(m)
+        except ValueError:
+            pass
