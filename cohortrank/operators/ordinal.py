@@ -85,6 +85,8 @@ def dense_rank_desc(
 
     Counted over the whole table, or within ``partition_by``; null scores rank 0.  Ties
     need exact equality (-0.0 equals 0.0, as Spark normalises grouping and join keys).
+    Ranks are joined back on the score value, so ``df`` should be materialised (or be
+    deterministic to the last bit) when its score comes from an aggregate.
     """
     keys = list(partition_by)
     values = (

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortrank.manifest import ProfileSpec
 from cohortrank.operators.ordinal import dense_rank_desc
+from cohortrank.session import cut_lineage
 
 
 def weighted_score(df: DataFrame, weights: Sequence[tuple[str, float]], normalize: bool = False) -> Column:
@@ -86,7 +87,9 @@ def profile_ranking(
             if round_places is not None:
                 s = F.round(s, round_places) + F.lit(0.0)
             scores[f"score_{p.name}"] = s
-        out = out.withColumns(scores)
+        # Fix the score bits once: ranks are joined back on the exact score value, and a
+        # recomputed upstream aggregate may differ in its last bits.
+        out = cut_lineage(out.withColumns(scores))
         for p in layer:
             out = dense_rank_desc(out, f"score_{p.name}", f"rank_{p.name}", partition_by)
     order = list(df.columns)

@@ -54,18 +54,22 @@ def _writer(df: DataFrame, fmt: str):
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Replace the table at ``path`` with ``df`` in the chosen format and return it read back."""
+    """Replace the table at ``path`` with ``df`` in the chosen format and return it read back as written."""
     _writer(df, fmt).save(path)
-    return read_table_by_path(df.sparkSession, path, df.schema, fmt=fmt)
+    return read_table_by_path(df.sparkSession, path, df.schema, fmt=fmt, nan_as_null=False)
 
 
 def read_table_by_path(
-    spark: SparkSession, path: str, schema: StructType | None = None, fmt: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    fmt: str | None = None,
+    nan_as_null: bool = True,
 ) -> DataFrame:
     """Read a stage table: Parquet when ``path`` ends in '.parquet', else text with header.
 
     Text is read with ``schema`` (the stage table's types, so ids keep leading zeros and
-    months stay text); NaN in floating columns is read as null.
+    months stay text); NaN in floating columns is read as null unless ``nan_as_null`` is off.
     """
     fmt = fmt or ("parquet" if path.endswith(".parquet") else "csv")
     if fmt == "parquet":
@@ -74,7 +78,7 @@ def read_table_by_path(
         reader = spark.read.options(**CSV_READ_OPTIONS)
         df = reader.schema(schema).csv(path) if schema is not None else reader.option("inferSchema", "true").csv(path)
     floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
-    if floats:
+    if floats and nan_as_null:
         df = df.withColumns({c: nan_to_null(c) for c in floats})
     return df
 
