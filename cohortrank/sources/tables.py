@@ -31,7 +31,17 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
-CSV_READ_OPTIONS = dict(CSV_OPTIONS, emptyValue="", multiLine="true", mode="FAILFAST")
+# On read, a quoted empty field comes back as a marker (an unquoted empty field is null);
+# the marker is turned back into the empty string after the read.
+EMPTY_MARKER = "\u0000"
+CSV_READ_OPTIONS = dict(CSV_OPTIONS, emptyValue=EMPTY_MARKER, multiLine="true", mode="FAILFAST")
+
+
+def _restore_empty(df: DataFrame) -> DataFrame:
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    if not texts:
+        return df
+    return df.withColumns({c: F.when(F.col(c) == EMPTY_MARKER, F.lit("")).otherwise(F.col(c)) for c in texts})
 
 FORMATS = ("parquet", "csv")
 
@@ -77,6 +87,7 @@ def read_table_by_path(
     else:
         reader = spark.read.options(**CSV_READ_OPTIONS)
         df = reader.schema(schema).csv(path) if schema is not None else reader.option("inferSchema", "true").csv(path)
+        df = _restore_empty(df)
     floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
     if floats and nan_as_null:
         df = df.withColumns({c: nan_to_null(c) for c in floats})
@@ -151,11 +162,13 @@ def read_partitioned(spark: SparkSession, path: str, partition_col: str = "perio
             + [StructField(partition_col, StringType(), True)]
         )
         parts.append(
-            spark.read.options(**CSV_READ_OPTIONS)
-            .option("basePath", base)
-            .option("pathGlobFilter", "*.csv")
-            .schema(schema)
-            .csv(dirs)
+            _restore_empty(
+                spark.read.options(**CSV_READ_OPTIONS)
+                .option("basePath", base)
+                .option("pathGlobFilter", "*.csv")
+                .schema(schema)
+                .csv(dirs)
+            )
         )
     out = parts[0]
     for p in parts[1:]:
@@ -180,7 +193,7 @@ def replace_periods(store: DataFrame, batch: DataFrame, partition_col: str = "pe
     table) drive an anti join, so no store period present in the batch survives.
     """
     periods = batch.select(partition_col).distinct()
-    kept = store.join(periods, on=partition_col, how="left_anti")
+    kept = store.join(periods, on=partition_col, how="left_anti").select(*store.columns)
     return kept.unionByName(batch.select(*store.columns))
 
 
