@@ -36,8 +36,10 @@ def lookthrough_credit_share(
         FUND, period_col, ISSUER, F.coalesce(num("VL_MERC_POS_FINAL"), F.lit(0.0)).alias("v"),
         membership_flag("TP_APLIC", credit_classes).alias("credit"),
     )
-    funds = base.select(F.col(FUND).alias("__held"), period_col).distinct()
-    tagged = base.join(funds, (base[ISSUER] == funds["__held"]) & (base[period_col] == funds[period_col]) & (base[FUND] != funds["__held"]), "left").drop(funds[period_col])
+    # Renamed columns keep the self-join unambiguous.
+    funds = base.select(F.col(FUND).alias("__held"), F.col(period_col).alias("__held_period")).distinct()
+    cond = (F.col(ISSUER) == F.col("__held")) & (F.col(period_col) == F.col("__held_period")) & (F.col(FUND) != F.col("__held"))
+    tagged = base.join(funds, cond, "left").drop("__held_period")
     is_fund = F.col("__held").isNotNull()
     totals = tagged.groupBy(FUND, period_col).agg(
         F.sum("v").alias("t"),
