@@ -28,7 +28,7 @@ def num(c: str | Column) -> Column:
     text form, so NaN and infinities become null there too.
     """
     text = _col(c).cast("string")
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    return F.when(text.rlike(NUMBER_PATTERN), plus_zero(text.try_cast("double")))
 
 
 def nan_to_null(c: str | Column) -> Column:

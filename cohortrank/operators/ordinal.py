@@ -112,6 +112,46 @@ def dense_rank_desc(
     return joined.withColumn(out, F.coalesce(F.col(out), F.lit(0)).cast("long"))
 
 
+def dense_rank_desc_many(
+    df: DataFrame,
+    scores: dict[str, str],
+    partition_by: Sequence[str] = (),
+    local_limit: int = LOCAL_LIMIT,
+) -> DataFrame:
+    """:func:`dense_rank_desc` for several score columns at once (``out -> score``).
+
+    The distinct values of all scores are stacked as (score name, keys, value) and ranked
+    in one distributed pass, then each rank is joined back on its own score column.
+    """
+    keys = list(partition_by)
+    if not scores:
+        return df
+    stacked = None
+    for out, score in scores.items():
+        part = df.where(F.col(score).isNotNull()).select(F.lit(out).alias("__name"), *keys, F.col(score).alias("__v"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    values = cut_lineage(stacked.distinct().withColumn("__one", F.lit(1).cast("long")))
+    n_values = values.count()
+    ranks = running_total(
+        values, ["__name", *keys], "__v", "__one", "__rank", descending=True, local_limit=local_limit, n_rows=n_values
+    ).drop("__one")
+    if n_values > local_limit:
+        ranks = cut_lineage(ranks)
+    out_df = df
+    for out, score in scores.items():
+        one = ranks.where(F.col("__name") == out).drop("__name")
+        if n_values <= local_limit:
+            one = F.broadcast(one)
+        renamed = one.withColumnRenamed("__v", f"__v_{out}").withColumnRenamed("__rank", out)
+        cond = F.col(score) == renamed[f"__v_{out}"]
+        for k in keys:
+            renamed = renamed.withColumnRenamed(k, f"__k_{k}")
+            cond = cond & out_df[k].eqNullSafe(renamed[f"__k_{k}"])
+        out_df = out_df.join(renamed, cond, "left").drop(f"__v_{out}", *[f"__k_{k}" for k in keys])
+        out_df = out_df.withColumn(out, F.coalesce(F.col(out), F.lit(0)).cast("long"))
+    return out_df
+
+
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
     """One row per group of ``keys`` with the median of its non-null ``value`` (mean of the two middle ones).
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortrank.manifest import ProfileSpec
-from cohortrank.operators.ordinal import dense_rank_desc
+from cohortrank.operators.ordinal import dense_rank_desc_many
 from cohortrank.session import cut_lineage
 
 
@@ -90,8 +90,7 @@ def profile_ranking(
         # Fix the score bits once: ranks are joined back on the exact score value, and a
         # recomputed upstream aggregate may differ in its last bits.
         out = cut_lineage(out.withColumns(scores))
-        for p in layer:
-            out = dense_rank_desc(out, f"score_{p.name}", f"rank_{p.name}", partition_by)
+        out = dense_rank_desc_many(out, {f"rank_{p.name}": f"score_{p.name}" for p in layer}, partition_by)
     order = list(df.columns)
     for p in profiles:
         order += [f"score_{p.name}", f"rank_{p.name}"]

@@ -28,8 +28,9 @@ def holdings_validation(spark: SparkSession, data_dir: str, quarantine_path: str
 
     Failing lines are written, with the failed check, to a quarantine table.
     """
-    summary, quarantine = validation_summary(positions(spark, data_dir))
-    path = quarantine_path or f"{run_folder(spark, 'quarantine')}/holdings_quarantine"
+    folder = run_folder(spark, "validation")
+    summary, quarantine = validation_summary(positions(spark, data_dir), folded_path=f"{folder}/distinct_lines")
+    path = quarantine_path or f"{folder}/holdings_quarantine"
     quarantine.write.mode("overwrite").partitionBy("check").parquet(path)
     return summary
 

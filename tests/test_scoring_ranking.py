@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from cohortrank.manifest import ProfileSpec, ScoreSpec, parse_profiles, profile_section
-from cohortrank.operators.ordinal import approx_percentile_position, dense_rank_desc, exact_median
+from cohortrank.operators.ordinal import approx_percentile_position, dense_rank_desc, dense_rank_desc_many, exact_median
 from cohortrank.operators.ranking import profile_ranking, top_k
 from cohortrank.operators.scoring import score_layers, score_table
 
@@ -101,6 +101,10 @@ def test_dense_rank_paths_match_brute_force(spark, local_limit):
     part = {r["id"]: r["r"] for r in dense_rank_desc(df, "s", "r", ["g"], local_limit=local_limit).collect()}
     assert [glob[i] for i in range(len(vals))] == _brute_dense(vals, ["all"] * len(vals))
     assert [part[i] for i in range(len(vals))] == _brute_dense(vals, groups)
+    both = df.withColumn("t", -df["s"])
+    many = {r["id"]: (r["r1"], r["r2"]) for r in dense_rank_desc_many(both, {"r1": "s", "r2": "t"}, ["g"], local_limit=local_limit).collect()}
+    neg = [None if v is None else -v for v in vals]
+    assert [many[i] for i in range(len(vals))] == list(zip(_brute_dense(vals, groups), _brute_dense(neg, groups)))
 
 
 def test_distributed_rank_sorts_values_in_range_partitions(spark):
