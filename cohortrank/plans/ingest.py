@@ -25,6 +25,7 @@ from cohortrank.session import run_folder
 from cohortrank.sources.archives import (
     OK,
     archive_status,
+    dataset_columns,
     decode_archives,
     landed_dataset,
     malformed_lines,
@@ -99,11 +100,10 @@ def land_archives(
     status_out.write.mode("overwrite").parquet(f"{out_dir}/_status")
     malformed_lines(decoded).write.mode("overwrite").parquet(f"{out_dir}/_malformed")
     _log_failures(status)
-    ok_datasets = [r["dataset"] for r in status.where(F.col("status") == OK).select("dataset").distinct().collect()]
     paths = {}
-    for ds in sorted(ok_datasets):
+    for ds, columns in sorted(dataset_columns(decoded).items()):
         path = f"{out_dir}/{ds}"
-        write_partitioned(landed_dataset(decoded, ds, reference_date), path)
+        write_partitioned(landed_dataset(decoded, ds, reference_date, columns=columns), path)
         paths[ds] = path
     return paths
 
@@ -163,9 +163,8 @@ def manifest_statuses(
     out = out_dir or run_folder(spark, "manifest")
     decoded = decode_archives(picked)
     status = archive_status(decoded)
-    ok_datasets = [r["dataset"] for r in status.where(F.col("status") == OK).select("dataset").distinct().collect()]
-    for ds in sorted(ok_datasets):
-        write_partitioned(landed_dataset(decoded, ds, reference_date), f"{out}/{ds}")
+    for ds, columns in sorted(dataset_columns(decoded).items()):
+        write_partitioned(landed_dataset(decoded, ds, reference_date, columns=columns), f"{out}/{ds}")
     _log_failures(status)
     joined = wanted.join(status.select("dataset", "period", "file_name", "status", "n_lines"), ["dataset", "period", "file_name"], "left")
     return joined.select(

@@ -15,6 +15,7 @@ from cohortrank.operators.reports import (
     period_coverage,
     renamed_funds,
     top_issuers,
+    quarantine_lines,
     validation_summary,
 )
 from cohortrank.operators.scoring import score_table
@@ -28,11 +29,10 @@ def holdings_validation(spark: SparkSession, data_dir: str, quarantine_path: str
 
     Failing lines are written, with the failed check, to a quarantine table.
     """
-    folder = run_folder(spark, "validation")
-    summary, quarantine = validation_summary(positions(spark, data_dir), folded_path=f"{folder}/distinct_lines")
-    path = quarantine_path or f"{folder}/holdings_quarantine"
-    quarantine.write.mode("overwrite").partitionBy("check").parquet(path)
-    return summary
+    src = positions(spark, data_dir)
+    path = quarantine_path or f"{run_folder(spark, 'validation')}/holdings_quarantine"
+    quarantine_lines(src).write.mode("overwrite").partitionBy("check").parquet(path)
+    return validation_summary(src, spark.read.parquet(path))
 
 
 def fund_renames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortrank.session import cut_lineage, ship_with_tasks, shuffle_partitions
+from cohortrank.session import cut_lineage, ship_with_tasks
 from cohortrank.sources import delimited
 from cohortrank.sources.delimited import parse_lines
 
@@ -39,6 +39,9 @@ DECODED_SCHEMA = (
 )
 _COLS = [f.split()[0] for f in DECODED_SCHEMA.split(", ")]
 BATCH_RECORDS = 20_000
+MAX_DECODE_TASKS = 100_000
+ARCHIVES_PER_BATCH = 1
+BROADCAST_ARCHIVES = 200_000
 
 OK, UNREADABLE, NO_CSV = "ok", "unreadable", "no_csv"
 
@@ -103,12 +106,27 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def decode_archives(archives: DataFrame, materialise: bool = True) -> DataFrame:
     """Decode every archive into flat records (see module docstring), materialised once."""
+    spark = archives.sparkSession
     src = archives.select("archive_id", "dataset", "period", "file_name", "content")
-    # Spread archives over tasks by id; each task decodes whole archives.
-    src = src.repartition(max(1, shuffle_partitions(archives.sparkSession)), "archive_id")
+    # Archives are large and unsplittable: spread them over about two tasks per core.
+    n_archives = archives.select("archive_id").count()
+    parts = max(1, min(n_archives, 2 * spark.sparkContext.defaultParallelism, MAX_DECODE_TASKS))
+    src = src.repartition(parts, "archive_id")
     ship_with_tasks(delimited, sys.modules[__name__])
     decoded = src.mapInPandas(_decode_batches, DECODED_SCHEMA)
-    return cut_lineage(decoded) if materialise else decoded
+    if not materialise:
+        return decoded
+    # One archive per Arrow batch while the decode runs, so a task holds one archive's bytes at a time.
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, str(ARCHIVES_PER_BATCH))
+    try:
+        return cut_lineage(decoded)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
 
 
 def archive_status(decoded: DataFrame) -> DataFrame:
@@ -148,19 +166,27 @@ def merge_headers(headers: Sequence[Sequence[str]]) -> list[str]:
     return out
 
 
-def header_columns(decoded: DataFrame, dataset: str) -> list[str]:
-    """The union of header names over the ok archives of ``dataset``, in first-appearance order.
+def dataset_columns(decoded: DataFrame) -> dict[str, list[str]]:
+    """Per dataset with an ok archive: the union of header names, in first-appearance order.
 
-    Only the distinct header layouts (a handful) reach the driver.
+    Only the distinct header layouts per dataset (a handful) reach the driver.
     """
-    hdr = decoded.where(F.col("record") == "header").join(_ok_ids(decoded, dataset), "archive_id", "left_semi")
+    hdr = decoded.where(F.col("record") == "header").join(_ok_ids(decoded), "archive_id", "left_semi")
     layouts = (
-        hdr.groupBy("fields")
+        hdr.groupBy("dataset", "fields")
         .agg(F.min(F.struct("period", "archive_id")).alias("first"))
-        .orderBy("first")
+        .orderBy("dataset", "first")
         .collect()
     )
-    return merge_headers([list(r["fields"]) for r in layouts])
+    out: dict[str, list[list[str]]] = {}
+    for r in layouts:
+        out.setdefault(r["dataset"], []).append(list(r["fields"]))
+    return {ds: merge_headers(h) for ds, h in out.items()}
+
+
+def header_columns(decoded: DataFrame, dataset: str) -> list[str]:
+    """The union of header names over the ok archives of ``dataset``, in first-appearance order."""
+    return dataset_columns(decoded).get(dataset, [])
 
 
 def parsed_lines(decoded: DataFrame, dataset: str | None = None, columns: Sequence[str] | None = None) -> DataFrame:
@@ -171,6 +197,9 @@ def parsed_lines(decoded: DataFrame, dataset: str | None = None, columns: Sequen
         .join(ok, "archive_id", "left_semi")
         .select("archive_id", F.col("fields").alias("__header"))
     )
+    # One short row per archive: broadcast it (after checking its size) so lines are not shuffled.
+    if hdr.count() <= BROADCAST_ARCHIVES:
+        hdr = F.broadcast(hdr)
     rows = decoded.where(F.col("record") == "row")
     if dataset is not None:
         rows = rows.where(F.col("dataset") == dataset)
@@ -196,9 +225,15 @@ def stamp_period_reference_date(df: DataFrame, period: str, reference_date: str
     return df.withColumns({"period": F.lit(str(period)), "reference_date": F.lit(run_date(reference_date))})
 
 
-def landed_dataset(decoded: DataFrame, dataset: str, reference_date: str | None = None, periods: Sequence[str] | None = None) -> DataFrame:
+def landed_dataset(
+    decoded: DataFrame,
+    dataset: str,
+    reference_date: str | None = None,
+    periods: Sequence[str] | None = None,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
     """The landed table of ``dataset``: header columns (text), then period and reference_date."""
-    columns = header_columns(decoded, dataset)
+    columns = list(columns) if columns is not None else header_columns(decoded, dataset)
     lines = parsed_lines(decoded, dataset, columns)
     if periods is not None:
         lines = lines.where(F.col("period").isin(list(periods)))
