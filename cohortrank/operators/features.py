@@ -94,11 +94,18 @@ def issuer_positions(df: DataFrame, keys: Sequence[str], issuer_col: str = ISSUE
     )
 
 
-def issuer_concentration(df: DataFrame, keys: Sequence[str], issuer_col: str = ISSUER_COL, value_col: str = VALUE_COL) -> DataFrame:
-    """keys + ``value`` = raw HHI (before adjustments) per group with at least one issuer row."""
+def issuer_concentration(
+    df: DataFrame, keys: Sequence[str], issuer_col: str = ISSUER_COL, value_col: str = VALUE_COL, with_count: bool = False
+) -> DataFrame:
+    """keys + ``value`` = raw HHI (before adjustments) per group with at least one issuer row.
+
+    ``with_count`` adds ``__issuers``, the number of distinct non-null issuers, which
+    equals count(DISTINCT issuer) over the group's lines.
+    """
     pos = issuer_positions(df, keys, issuer_col, value_col)
+    extra = [F.count("*").alias("__issuers")] if with_count else []
     return pos.groupBy(*keys).agg(
-        concentration_index(F.sum(F.col("position") * F.col("position")), F.sum("position")).alias("value")
+        *extra, concentration_index(F.sum(F.col("position") * F.col("position")), F.sum("position")).alias("value")
     )
 
 
@@ -185,26 +192,58 @@ def _aggregate_column(spec: FeatureSpec, method: Method) -> Column:
     return F.coalesce(F.sum(row), F.lit(0)).cast("long")
 
 
+def _issuer_column(spec: FeatureSpec, method: Method) -> str | None:
+    """The issuer column of a built-in concentration feature, else None."""
+    if method.build is issuer_concentration:
+        return spec.args[0] if spec.args else ISSUER_COL
+    return None
+
+
 def feature_table(
     df: DataFrame,
     keys: Sequence[str],
     specs: Sequence[FeatureSpec],
     registry: MethodRegistry = DEFAULT_REGISTRY,
 ) -> DataFrame:
-    """One row per group of ``keys`` with every declared feature, adjusted in listed order."""
+    """One row per group of ``keys`` with every declared feature, adjusted in listed order.
+
+    A distinct count of the issuer column of a concentration feature is read from that
+    feature's issuer-level aggregate instead of adding a second distinct count (and its
+    row expansion) to the grouped aggregate.
+    """
     keys = list(keys)
     registry.check(specs)
     base = drop_null_keys(df, keys)
+    shared_issuer = {
+        _issuer_column(s, registry.method(s.method)): s
+        for s in specs
+        if registry.method(s.method).kind == "table" and _issuer_column(s, registry.method(s.method))
+    }
+    counted: dict[str, FeatureSpec] = {}
+    for s in specs:
+        if s.method == "nunique" and len(s.args) == 1 and s.args[0] in shared_issuer and registry.methods["nunique"] is BUILTIN_METHODS["nunique"]:
+            counted.setdefault(s.args[0], s)
+    counted_names = {s.name for s in counted.values()}
     agg_cols: list[Column] = []
     tables: list[DataFrame] = []
+    late: dict[str, Column] = {}
     for spec in specs:
         method = registry.method(spec.method)
+        if spec.name in counted_names:
+            continue
         if method.kind == "table":
-            t = method.build(base, keys, *spec.args)
-            value = [c for c in t.columns if c not in keys][-1]
-            tables.append(
-                t.select(*keys, apply_adjustments(F.col(value), spec.adjustments, registry.adjustments).alias(spec.name))
-            )
+            issuer = _issuer_column(spec, method)
+            share_count = issuer in counted
+            t = method.build(base, keys, *spec.args, with_count=True) if share_count else method.build(base, keys, *spec.args)
+            value = "value" if share_count else [c for c in t.columns if c not in keys][-1]
+            cols = [apply_adjustments(F.col(value), spec.adjustments, registry.adjustments).alias(spec.name)]
+            if share_count:
+                n = counted[issuer]
+                cols.append(F.col("__issuers").alias(f"__n_{n.name}"))
+                late[n.name] = apply_adjustments(
+                    F.coalesce(F.col(f"__n_{n.name}"), F.lit(0)).cast("long"), n.adjustments, registry.adjustments
+                )
+            tables.append(t.select(*keys, *cols))
         else:
             col = _aggregate_column(spec, method)
             agg_cols.append(apply_adjustments(col, spec.adjustments, registry.adjustments).alias(spec.name))
@@ -214,6 +253,8 @@ def feature_table(
         out = base.select(*keys).distinct()
     for t in tables:
         out = out.join(t, keys, "left")
+    if late:
+        out = out.withColumns(late)
     return out.select(*keys, *[s.name for s in specs])
 
 

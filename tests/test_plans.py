@@ -25,3 +25,8 @@ def test_feature_table_has_no_python_and_prunes_columns(spark, sf01):
 def test_feature_table_aggregates_partially_before_the_shuffle(spark, sf01):
     plan = _plan(feature_table(positions(spark, sf01), FUND_KEYS, list(shipped_features())))
     assert "partial_max" in plan and "partial_sum" in plan
+
+
+def test_issuer_count_reuses_the_concentration_aggregate(spark, sf01):
+    plan = _plan(feature_table(positions(spark, sf01), FUND_KEYS, list(shipped_features())))
+    assert "Expand" not in plan
