@@ -157,3 +157,29 @@ RANK_CHANGES_SQL = (
     f"ORDER BY competencia) AS prev_rank FROM r) SELECT {_STAGE}, rank, prev_rank, "
     "CASE WHEN prev_rank IS NOT NULL AND prev_rank <> 0 AND rank <> 0 THEN prev_rank - rank END AS rank_change FROM l"
 )
+
+
+def rank_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fund and name: months filed, months ranked, best, worst and mean monthly conservative rank and its spread.
+
+    Monthly ranks are those of :func:`conservative_rank_by_month` (0 = unranked, left
+    out of the rank statistics).
+    """
+    monthly = conservative_rank_by_month(spark, data_dir)
+    ranked = F.when(F.col("rank") > 0, F.col("rank"))
+    return monthly.groupBy("CNPJ_FUNDO_CLASSE", "DENOM_SOCIAL").agg(
+        F.count("*").alias("n_months"),
+        F.count(ranked).alias("n_ranked"),
+        F.min(ranked).alias("best_rank"),
+        F.max(ranked).alias("worst_rank"),
+        F.avg(ranked).alias("mean_rank"),
+        F.stddev_samp(ranked).alias("rank_std"),
+    )
+
+
+RANK_STABILITY_SQL = (
+    f"WITH m AS ({CONSERVATIVE_RANK_BY_MONTH_SQL}) SELECT CNPJ_FUNDO_CLASSE, DENOM_SOCIAL, COUNT(*) AS n_months, "
+    "COUNT(CASE WHEN rank > 0 THEN rank END) AS n_ranked, MIN(CASE WHEN rank > 0 THEN rank END) AS best_rank, "
+    "MAX(CASE WHEN rank > 0 THEN rank END) AS worst_rank, AVG(CASE WHEN rank > 0 THEN rank END) AS mean_rank, "
+    "STDDEV_SAMP(CASE WHEN rank > 0 THEN rank END) AS rank_std FROM m GROUP BY ALL"
+)

@@ -43,6 +43,7 @@ CASES = [
     (ranks.normalized_growth_score, ranks.NORMALIZED_GROWTH_SQL),
     (ranks.conservative_rank_by_month, ranks.CONSERVATIVE_RANK_BY_MONTH_SQL),
     (ranks.rank_changes, ranks.RANK_CHANGES_SQL),
+    (ranks.rank_stability, ranks.RANK_STABILITY_SQL),
 ]
 
 
