@@ -22,3 +22,19 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
         cond = c if cond is None else cond & c
     joined = left.join(renamed, cond, how)
     return joined.drop(*[f"__r_{k}" for k in keys])
+
+
+# Small sides up to this many rows (a measured count) are broadcast.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` materialised once and hinted for broadcast when it has at most ``max_rows`` rows.
+
+    Beyond the bound it is returned un-hinted, so the join shuffles both sides (and
+    adaptive execution may still split a skewed partition).
+    """
+    from cohortrank.session import cut_lineage
+
+    df = cut_lineage(df)
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -18,6 +18,7 @@ from cohortrank.functions.adjust import adjust_clip
 from cohortrank.functions.flags import CREDIT_CLASSES, membership_flag
 from cohortrank.functions.numeric import num
 from cohortrank.functions.shares import weighted_share
+from cohortrank.operators.joins import broadcast_if_small
 from cohortrank.session import cut_lineage
 
 FUND = "CNPJ_FUNDO_CLASSE"
@@ -37,7 +38,7 @@ def lookthrough_credit_share(
         membership_flag("TP_APLIC", credit_classes).alias("credit"),
     )
     # Renamed columns keep the self-join unambiguous.
-    funds = base.select(F.col(FUND).alias("__held"), F.col(period_col).alias("__held_period")).distinct()
+    funds = broadcast_if_small(base.select(F.col(FUND).alias("__held"), F.col(period_col).alias("__held_period")).distinct())
     cond = (F.col(ISSUER) == F.col("__held")) & (F.col(period_col) == F.col("__held_period")) & (F.col(FUND) != F.col("__held"))
     tagged = base.join(funds, cond, "left").drop("__held_period")
     is_fund = F.col("__held").isNotNull()

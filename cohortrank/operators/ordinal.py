@@ -18,11 +18,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortrank.operators.joins import null_safe_join
+from cohortrank.operators.joins import broadcast_if_small, null_safe_join
 from cohortrank.session import cut_lineage, shuffle_partitions
 
 # Distinct values up to this count are ranked in one ordered window and broadcast.
 LOCAL_LIMIT = 200_000
+# Salting of the rank join-back: values held by more rows than this (and than a share
+# of the table) are split over SALTS tasks.
+HOT_MIN_ROWS = 10_000
+SALTS = 32
 
 
 def _order(c: str, descending: bool) -> Column:
@@ -88,28 +92,7 @@ def dense_rank_desc(
     Ranks are joined back on the score value, so ``df`` should be materialised (or be
     deterministic to the last bit) when its score comes from an aggregate.
     """
-    keys = list(partition_by)
-    values = (
-        df.where(F.col(score).isNotNull())
-        .select(*keys, F.col(score).alias("__v"))
-        .distinct()
-        .withColumn("__one", F.lit(1).cast("long"))
-    )
-    values = cut_lineage(values)
-    n_values = values.count()
-    ranks = running_total(
-        values, keys, "__v", "__one", out, descending=True, local_limit=local_limit, n_rows=n_values
-    ).drop("__one")
-    if n_values <= local_limit:
-        ranks = F.broadcast(ranks)
-    renamed = ranks.withColumnRenamed("__v", f"__v_{out}")
-    cond = F.col(score) == renamed[f"__v_{out}"]
-    for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"__k_{k}")
-        cond = cond & df[k].eqNullSafe(renamed[f"__k_{k}"])
-    joined = df.join(renamed, cond, "left")
-    joined = joined.drop(f"__v_{out}", *[f"__k_{k}" for k in keys])
-    return joined.withColumn(out, F.coalesce(F.col(out), F.lit(0)).cast("long"))
+    return dense_rank_desc_many(df, {out: score}, partition_by, local_limit)
 
 
 def dense_rank_desc_many(
@@ -120,34 +103,67 @@ def dense_rank_desc_many(
 ) -> DataFrame:
     """:func:`dense_rank_desc` for several score columns at once (``out -> score``).
 
-    The distinct values of all scores are stacked as (score name, keys, value) and ranked
-    in one distributed pass, then each rank is joined back on its own score column.
+    The distinct values of all scores, with the number of rows holding each, are stacked
+    as (score name, keys, value) and ranked in one distributed pass; each rank is then
+    joined back on its own score column.  Up to ``local_limit`` distinct values the rank
+    table is broadcast.  Beyond it the join is a shuffle join, and values held by more
+    than a bounded share of the rows (at most a few per shuffle partition, so a short
+    list) are salted: their rows are spread over ``SALTS`` join tasks and their rank rows
+    replicated once per salt, so a value held by a third of the table is not one task.
     """
     keys = list(partition_by)
     if not scores:
         return df
+    spark = df.sparkSession
     stacked = None
     for out, score in scores.items():
         part = df.where(F.col(score).isNotNull()).select(F.lit(out).alias("__name"), *keys, F.col(score).alias("__v"))
         stacked = part if stacked is None else stacked.unionByName(part)
-    values = cut_lineage(stacked.distinct().withColumn("__one", F.lit(1).cast("long")))
+    counted = stacked.groupBy("__name", *keys, "__v").agg(F.count("*").alias("__rows"))
+    values = cut_lineage(counted.withColumn("__one", F.lit(1).cast("long")))
     n_values = values.count()
     ranks = running_total(
         values, ["__name", *keys], "__v", "__one", "__rank", descending=True, local_limit=local_limit, n_rows=n_values
     ).drop("__one")
-    if n_values > local_limit:
+    small = n_values <= local_limit
+    if not small:
         ranks = cut_lineage(ranks)
+        parts = max(1, shuffle_partitions(spark))
+        total = ranks.agg(F.sum("__rows")).first()[0] or 0
+        threshold = max(HOT_MIN_ROWS, total // (4 * parts))
+        salts = min(SALTS, parts)
+        hot = ranks.where(F.col("__rows") > threshold).select("__name", *keys, "__v")
+        ranks = ranks.withColumn(
+            "__salt", F.explode(F.sequence(F.lit(0), F.when(F.col("__rows") > threshold, F.lit(salts - 1)).otherwise(F.lit(0))))
+        )
     out_df = df
     for out, score in scores.items():
-        one = ranks.where(F.col("__name") == out).drop("__name")
-        if n_values <= local_limit:
+        one = ranks.where(F.col("__name") == out).drop("__name", "__rows")
+        if small:
             one = F.broadcast(one)
         renamed = one.withColumnRenamed("__v", f"__v_{out}").withColumnRenamed("__rank", out)
         cond = F.col(score) == renamed[f"__v_{out}"]
         for k in keys:
             renamed = renamed.withColumnRenamed(k, f"__k_{k}")
             cond = cond & out_df[k].eqNullSafe(renamed[f"__k_{k}"])
-        out_df = out_df.join(renamed, cond, "left").drop(f"__v_{out}", *[f"__k_{k}" for k in keys])
+        drop = [f"__v_{out}", *[f"__k_{k}" for k in keys]]
+        if not small:
+            # Hot values of this score: at most 4 * partitions of them, so the list is broadcast.
+            hot_one = F.broadcast(
+                hot.where(F.col("__name") == out).drop("__name").withColumnRenamed("__v", "__hv").withColumn("__hot", F.lit(True))
+            )
+            hot_cond = F.col(score) == hot_one["__hv"]
+            for k in keys:
+                hot_one = hot_one.withColumnRenamed(k, f"__h_{k}")
+                hot_cond = hot_cond & out_df[k].eqNullSafe(hot_one[f"__h_{k}"])
+            flagged = out_df.join(hot_one, hot_cond, "left").drop("__hv", *[f"__h_{k}" for k in keys])
+            out_df = flagged.withColumn(
+                "__row_salt", F.when(F.col("__hot"), (F.rand(17) * salts).cast("int")).otherwise(F.lit(0))
+            ).drop("__hot")
+            renamed = renamed.withColumnRenamed("__salt", "__r_salt")
+            cond = cond & (out_df["__row_salt"] == renamed["__r_salt"])
+            drop += ["__row_salt", "__r_salt"]
+        out_df = out_df.join(renamed, cond, "left").drop(*drop)
         out_df = out_df.withColumn(out, F.coalesce(F.col(out), F.lit(0)).cast("long"))
     return out_df
 
@@ -165,7 +181,7 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str) -> Da
         .groupBy(*keys, value)
         .agg(F.count("*").alias("__cnt"))
     )
-    totals = counted.groupBy(*keys).agg(F.sum("__cnt").alias("__n"))
+    totals = broadcast_if_small(counted.groupBy(*keys).agg(F.sum("__cnt").alias("__n")))
     cum = running_total(counted, keys, value, "__cnt", "__cum")
     cum = null_safe_join(cum, totals, keys, "inner")
     lo = F.floor((F.col("__n") + 1) / 2)

@@ -22,6 +22,7 @@ from pyspark.sql.types import DoubleType, FloatType
 from cohortrank.functions.adjust import SCORE_ADJUSTMENTS, apply_adjustments
 from cohortrank.functions.numeric import nan_to_null
 from cohortrank.manifest import ScoreSpec
+from cohortrank.operators.joins import broadcast_if_small
 
 EPSILON = 1e-6
 SCORE_TYPES = ("zscore",)
@@ -86,8 +87,8 @@ def zscore_columns(df: DataFrame, cohort: str, columns: dict[str, str]) -> DataF
     feats = list(dict.fromkeys(columns.values()))
     if not feats:
         return df
-    stats = _stats_wide(df, cohort, feats)
-    stat_cols = [c for c in stats.columns if c != cohort]
+    # One row per cohort: broadcast (after counting it), so a giant cohort is never one join task.
+    stats = broadcast_if_small(_stats_wide(df, cohort, feats))
     joined = df.join(stats, on=cohort, how="left")
     idx = {f: i for i, f in enumerate(feats)}
     joined = joined.withColumns({out: _z(clean_value(df, f), idx[f]) for out, f in columns.items()})

@@ -154,12 +154,14 @@ def manifest_statuses(
     wanted = expected_archives(spark, fetch_section)
     table = archives(spark, data_dir)
     # The archive used for a name is the latest fetched row with that exact dataset, period and name.
+    # The manifest's names are a short literal table; broadcasting it keeps archive bytes from shuffling.
     chosen = (
-        table.join(wanted, ["dataset", "period", "file_name"], "left_semi")
+        table.select("archive_id", "dataset", "period", "file_name", "fetched_at")
+        .join(F.broadcast(wanted), ["dataset", "period", "file_name"], "left_semi")
         .groupBy("dataset", "period", "file_name")
         .agg(F.max_by("archive_id", F.struct("fetched_at", "archive_id")).alias("archive_id"))
     )
-    picked = table.join(chosen.select("archive_id"), "archive_id", "left_semi")
+    picked = table.join(F.broadcast(chosen.select("archive_id")), "archive_id", "left_semi")
     out = out_dir or run_folder(spark, "manifest")
     decoded = decode_archives(picked)
     status = archive_status(decoded)

@@ -189,11 +189,16 @@ def union_by_name(frames: Sequence[DataFrame], columns: Sequence[str] | None = N
 def replace_periods(store: DataFrame, batch: DataFrame, partition_col: str = "period") -> DataFrame:
     """Rows of ``store`` whose period is absent from ``batch``, plus every row of ``batch``.
 
-    The logical form of a per-period replace: the batch's distinct periods (a small
-    table) drive an anti join, so no store period present in the batch survives.
+    The logical form of a per-period replace.  The batch's distinct periods (a short
+    list) become a filter, which prunes the store's partitions instead of shuffling the
+    store by period; null periods are kept apart as their own value.
     """
-    periods = batch.select(partition_col).distinct()
-    kept = store.join(periods, on=partition_col, how="left_anti").select(*store.columns)
+    periods = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    values = [p for p in periods if p is not None]
+    drop = F.col(partition_col).isin(values) if values else F.lit(False)
+    if None in periods:
+        drop = drop | F.col(partition_col).isNull()
+    kept = store.where(~F.coalesce(drop, F.lit(False)))
     return kept.unionByName(batch.select(*store.columns))
 
 

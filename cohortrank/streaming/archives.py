@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cohortrank.operators.joins import broadcast_if_small
 from cohortrank.session import run_folder
 from cohortrank.sources.archives import (
     OK,
@@ -46,7 +47,7 @@ def land_archive_stream(spark: SparkSession, stream: DataFrame, root: str, refer
         fresh = batch
         if path_exists(spark, status_path):
             done = spark.read.parquet(status_path).where(F.col("batch") != epoch).select("archive_id")
-            fresh = batch.join(done, "archive_id", "left_anti")
+            fresh = batch.join(broadcast_if_small(done), "archive_id", "left_anti")
         decoded = decode_archives(fresh.orderBy("fetched_at"))
         status = archive_status(decoded)
         headers = decoded.where(F.col("record") == "header").select("archive_id", F.col("fields").alias("header"))

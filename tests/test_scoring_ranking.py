@@ -148,3 +148,19 @@ def test_approx_percentile_within_tolerance(spark):
         else:
             exact = bisect.bisect_left(clean, v) / len(clean)
             assert abs(got[i] - exact) <= 0.01
+
+
+def test_salted_rank_join_matches_brute_force(spark, monkeypatch):
+    import cohortrank.operators.ordinal as ordinal
+
+    monkeypatch.setattr(ordinal, "HOT_MIN_ROWS", 1)
+    rnd = random.Random(5)
+    # Made-up scores where 0.5 holds about a third of the rows.
+    vals = [rnd.choice([0.5, None, round(rnd.uniform(-1, 1), 3), 0.5, 0.5, round(rnd.uniform(-1, 1), 3)]) for _ in range(900)]
+    groups = [rnd.choice(["m1", "m2"]) for _ in vals]
+    df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(zip(groups, vals))], "id long, g string, s double")
+    out = ordinal.dense_rank_desc(df, "s", "r", ["g"], local_limit=0)
+    got = {r["id"]: r["r"] for r in out.collect()}
+    assert len(got) == len(vals)
+    assert [got[i] for i in range(len(vals))] == _brute_dense(vals, groups)
+    assert "__salt" not in " ".join(out.columns)
