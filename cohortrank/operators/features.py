@@ -22,8 +22,11 @@ the declaration order and a group missing from a table feature gets null there.
 Callers extend the engine with a :class:`MethodRegistry`: ``aggregation`` builders
 map a column to an aggregate ``Column``; ``row_operation`` builders map a column and
 a value list to a per-row 0/1 (or numeric) ``Column`` that is summed per group;
-``table`` functions map (DataFrame, keys, *args) to one row per group; ``adjustment``
-builders map a finished feature ``Column`` to a new one.
+``table`` functions map (DataFrame, keys, *args) to one row per group;
+``python_aggregation`` builders return an opaque aggregate (a grouped-aggregate
+``pandas_udf``), run in a grouped aggregate of their own; ``adjustment`` builders map
+a finished feature ``Column`` to a new one.  Prefer Column builders: they stay inside
+the JVM and share the single aggregate.
 """
 
 from __future__ import annotations
@@ -46,7 +49,7 @@ CLASS_COL = "TP_APLIC"
 RELATED_COL = "EMISSOR_LIGADO"
 ISSUER_COL = "CPF_CNPJ_EMISSOR"
 
-METHOD_KINDS = ("aggregation", "row_operation", "table")
+METHOD_KINDS = ("aggregation", "row_operation", "table", "python_aggregation")
 
 
 @dataclass(frozen=True)
@@ -142,6 +145,11 @@ class MethodRegistry:
         self.methods[name] = Method("row_operation", fn)
         return self
 
+    def register_python_aggregation(self, name: str, fn: Callable[..., Column]) -> "MethodRegistry":
+        """An opaque aggregate, such as a grouped-aggregate ``pandas_udf``; it runs in its own grouped aggregate."""
+        self.methods[name] = Method("python_aggregation", fn)
+        return self
+
     def register_table(self, name: str, fn: Callable[..., DataFrame]) -> "MethodRegistry":
         self.methods[name] = Method("table", fn)
         return self
@@ -231,7 +239,11 @@ def feature_table(
         method = registry.method(spec.method)
         if spec.name in counted_names:
             continue
-        if method.kind == "table":
+        if method.kind == "python_aggregation":
+            # Python aggregates cannot share an aggregate with JVM ones: group separately, join on the keys.
+            t = base.groupBy(*keys).agg(method.build(*spec.args).alias("__value"))
+            tables.append(t.select(*keys, apply_adjustments(F.col("__value"), spec.adjustments, registry.adjustments).alias(spec.name)))
+        elif method.kind == "table":
             issuer = _issuer_column(spec, method)
             share_count = issuer in counted
             t = method.build(base, keys, *spec.args, with_count=True) if share_count else method.build(base, keys, *spec.args)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortrank.functions.adjust import SCORE_ADJUSTMENTS
 from cohortrank.manifest import SHIPPED_MANIFEST, parse_features, parse_profiles, parse_scores, profile_section
-from cohortrank.operators.features import DEFAULT_REGISTRY, MethodRegistry
+from cohortrank.operators.features import DEFAULT_REGISTRY, METHOD_KINDS, MethodRegistry
 from cohortrank.operators.scoring import SCORE_TYPES, score_layers
 from cohortrank.plans.common import read_table
 
@@ -31,7 +31,7 @@ def validate_manifest(cfg: Mapping, registry: MethodRegistry = DEFAULT_REGISTRY)
             m = registry.methods.get(spec.method)
             out.append(("feature", f"{ds}.{spec.name}", "method_known", m is not None, spec.method))
             if m is not None:
-                out.append(("feature", f"{ds}.{spec.name}", "method_type_known", m.kind in ("aggregation", "row_operation", "table"), m.kind))
+                out.append(("feature", f"{ds}.{spec.name}", "method_type_known", m.kind in METHOD_KINDS, m.kind))
             for adj in spec.adjustments:
                 out.append(("feature", f"{ds}.{spec.name}", "adjustment_known", adj in registry.adjustments, adj))
             dup = spec.name in names
