@@ -23,6 +23,7 @@ from cohortrank.functions.adjust import SCORE_ADJUSTMENTS, apply_adjustments
 from cohortrank.functions.numeric import nan_to_null
 from cohortrank.manifest import ScoreSpec
 from cohortrank.operators.joins import broadcast_if_small
+from cohortrank.session import cut_lineage
 
 EPSILON = 1e-6
 SCORE_TYPES = ("zscore",)
@@ -125,15 +126,17 @@ def score_layers(specs: Sequence[ScoreSpec], columns: Sequence[str]) -> list[lis
     return layers
 
 
-def score_table(df: DataFrame, specs: Sequence[ScoreSpec], cohort: str = "reference_date") -> DataFrame:
+def score_table(df: DataFrame, specs: Sequence[ScoreSpec], cohort: str = "reference_date", materialise: bool = False) -> DataFrame:
     """Append every declared score, standardised within ``cohort``, layer by layer.
 
     Score adjustments (``invert``, then ``coalesce``) apply in listed order; unknown
     ones are ignored.  A score on a feature that is not a column is null everywhere,
-    whatever its adjustments.
+    whatever its adjustments.  With ``materialise`` the input (a freshly aggregated
+    feature table, one row per group) is written once, since the statistics and the
+    join-back both read it; a stored table needs no such step.
     """
     check_scores(specs)
-    out = df
+    out = cut_lineage(df) if materialise else df
     for layer in score_layers(specs, df.columns):
         present = {s.name: s.feature for s in layer if s.feature in out.columns}
         out = zscore_columns(out, cohort, present)

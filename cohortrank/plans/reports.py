@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortrank.manifest import FeatureSpec, shipped_features, shipped_profiles, shipped_scores
 from cohortrank.operators.features import combine_datasets, feature_table
@@ -63,7 +62,7 @@ def nav_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_fund_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features per fund and filing month, z-scores within the month, profile ranks within the month."""
     feats = feature_table(positions(spark, data_dir), MONTH_KEYS, list(shipped_features()))
-    scored = score_table(feats, shipped_scores(), cohort="period")
+    scored = score_table(feats, shipped_scores(), cohort="period", materialise=True)
     ranked = profile_ranking(scored, shipped_profiles(), partition_by=["period"])
     cols = [c for p in shipped_profiles() for c in (f"score_{p.name}", f"rank_{p.name}")]
     return ranked.select(*MONTH_KEYS, *cols)
