@@ -197,3 +197,28 @@ def _monthly_ranking_sql() -> str:
 
 
 MONTHLY_FUND_RANKING_SQL = _monthly_ranking_sql()
+
+
+def holdings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct holdings lines failing a check, one row per failed check, with the number of copies concerned."""
+    return quarantine_lines(positions(spark, data_dir))
+
+
+def _quarantine_sql() -> str:
+    cols = (
+        "CNPJ_FUNDO_CLASSE, TP_FUNDO_CLASSE, DENOM_SOCIAL, DT_COMPTC, TP_APLIC, TP_ATIVO, EMISSOR_LIGADO, TP_NEGOC, "
+        "QT_POS_FINAL, VL_MERC_POS_FINAL, VL_CUSTO_POS_FINAL, VL_PATRIM_LIQ, CD_ATIVO, DS_ATIVO, DT_VENC, PF_PJ_EMISSOR, "
+        "CPF_CNPJ_EMISSOR, EMISSOR, period, reference_date"
+    )
+    checks = {
+        "null_key": "CNPJ_FUNDO_CLASSE IS NULL OR DENOM_SOCIAL IS NULL OR reference_date IS NULL",
+        "bad_value": f"VL_MERC_POS_FINAL IS NOT NULL AND {_NUM.format(c='VL_MERC_POS_FINAL')} IS NULL",
+        "bad_nav": f"VL_PATRIM_LIQ IS NOT NULL AND {_NUM.format(c='VL_PATRIM_LIQ')} IS NULL",
+        "late": "DT_COMPTC IS NULL OR replace(substr(DT_COMPTC, 1, 7), '-', '') <> period",
+    }
+    parts = [f"SELECT {cols}, '{name}' AS \"check\", c AS copies FROM f WHERE {cond}" for name, cond in checks.items()]
+    parts.append(f"SELECT {cols}, 'repeated' AS \"check\", c - 1 AS copies FROM f WHERE c > 1")
+    return "WITH f AS (SELECT *, COUNT(*) AS c FROM fund_positions GROUP BY ALL) " + " UNION ALL ".join(parts)
+
+
+HOLDINGS_QUARANTINE_SQL = _quarantine_sql()

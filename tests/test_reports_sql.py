@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows
 
 CASES = [
     (reports.holdings_validation, reports.HOLDINGS_VALIDATION_SQL),
+    (reports.holdings_quarantine, reports.HOLDINGS_QUARANTINE_SQL),
     (reports.fund_renames, reports.FUND_RENAMES_SQL),
     (reports.fund_coverage, reports.FUND_COVERAGE_SQL),
     (reports.asset_class_exposure, reports.ASSET_CLASS_EXPOSURE_SQL),
