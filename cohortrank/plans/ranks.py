@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortrank.manifest import SCORE_COLUMNS, ProfileSpec, parse_profiles, profile_section, shipped_profiles, SHIPPED_MANIFEST
+from cohortrank.operators.joins import null_safe_join
 from cohortrank.operators.ordinal import approx_percentile_position, dense_rank_desc
 from cohortrank.operators.ranking import fill_missing_scores, profile_ranking, top_k, weighted_score
 from cohortrank.plans.common import STAGE_KEYS, score_rows
@@ -84,8 +85,11 @@ def conservative_rank_by_month(spark: SparkSession, data_dir: str, places: int =
 def rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's monthly conservative rank, its rank in the previous filing month and the move."""
     ranked = conservative_rank_by_month(spark, data_dir)
+    # Previous month over distinct fund-months, so copies of a row never count as each other's past.
+    months = ranked.select("CNPJ_FUNDO_CLASSE", "DENOM_SOCIAL", "competencia", "rank").distinct()
     w = Window.partitionBy("CNPJ_FUNDO_CLASSE", "DENOM_SOCIAL").orderBy("competencia")
-    out = ranked.withColumn("prev_rank", F.lag("rank").over(w))
+    prev = months.withColumn("prev_rank", F.lag("rank").over(w)).drop("rank")
+    out = null_safe_join(ranked, prev, list(STAGE_KEYS), "left")
     change = F.when(
         F.col("prev_rank").isNotNull() & (F.col("prev_rank") != 0) & (F.col("rank") != 0),
         F.col("prev_rank") - F.col("rank"),
@@ -153,8 +157,11 @@ CONSERVATIVE_RANK_BY_MONTH_SQL = (
     f"SELECT *, {_dense('score_conservative', 'competencia')} AS rank FROM s"
 )
 RANK_CHANGES_SQL = (
-    f"WITH r AS ({CONSERVATIVE_RANK_BY_MONTH_SQL}), l AS (SELECT *, LAG(rank) OVER (PARTITION BY CNPJ_FUNDO_CLASSE, DENOM_SOCIAL "
-    f"ORDER BY competencia) AS prev_rank FROM r) SELECT {_STAGE}, rank, prev_rank, "
+    f"WITH r AS ({CONSERVATIVE_RANK_BY_MONTH_SQL}), d AS (SELECT DISTINCT {_STAGE}, rank FROM r), "
+    "p AS (SELECT *, LAG(rank) OVER (PARTITION BY CNPJ_FUNDO_CLASSE, DENOM_SOCIAL ORDER BY competencia) AS prev_rank FROM d), "
+    "l AS (SELECT r.*, p.prev_rank FROM r LEFT JOIN p ON r.CNPJ_FUNDO_CLASSE = p.CNPJ_FUNDO_CLASSE "
+    "AND r.DENOM_SOCIAL IS NOT DISTINCT FROM p.DENOM_SOCIAL AND r.competencia = p.competencia) "
+    f"SELECT {_STAGE}, rank, prev_rank, "
     "CASE WHEN prev_rank IS NOT NULL AND prev_rank <> 0 AND rank <> 0 THEN prev_rank - rank END AS rank_change FROM l"
 )
 

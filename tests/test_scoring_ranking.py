@@ -164,3 +164,21 @@ def test_salted_rank_join_matches_brute_force(spark, monkeypatch):
     assert len(got) == len(vals)
     assert [got[i] for i in range(len(vals))] == _brute_dense(vals, groups)
     assert "__salt" not in " ".join(out.columns)
+
+
+def test_previous_month_rank_ignores_copies(spark, tmp_path):
+    from cohortrank.plans import ranks
+
+    cols = "CNPJ_FUNDO_CLASSE string, DENOM_SOCIAL string, competencia string, size_score double, diversification_score double, issuer_diversification_score double, credit_risk_score double, governance_risk_score double, concentration_risk_score double"
+    # Made-up score rows: fund A in two months, its second month filed twice (a copy); fund B once per month.
+    rows = [
+        ("A", "a", "202501", 1.0, 1, 1, 1, 1, 1), ("A", "a", "202502", 0.0, 0, 0, 0, 0, 0), ("A", "a", "202502", 0.0, 0, 0, 0, 0, 0),
+        ("B", "b", "202501", 2.0, 2, 2, 2, 2, 2), ("B", "b", "202502", 3.0, 3, 3, 3, 3, 3),
+    ]
+    rows = [tuple(float(v) if i >= 3 else v for i, v in enumerate(r)) for r in rows]
+    spark.createDataFrame(rows, cols).write.parquet(str(tmp_path / "score_rows.parquet"))
+    got = sorted(tuple(r) for r in ranks.rank_changes(spark, str(tmp_path)).collect())
+    assert got == [
+        ("A", "a", "202501", 2, None, None), ("A", "a", "202502", 2, 2, 0), ("A", "a", "202502", 2, 2, 0),
+        ("B", "b", "202501", 1, None, None), ("B", "b", "202502", 1, 1, 0),
+    ]
