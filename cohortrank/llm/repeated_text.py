@@ -4,7 +4,7 @@ A window is 20 consecutive words. A word is removed when a window that covers it
 words as a window that starts earlier: in a document with a smaller id, or before it in the
 same document. The steps:
 
-1. Each window is filed under an anchor, the five-word sequence in it with the smallest
+1. Each window is filed under an anchor, the eight-word sequence in it with the smallest
    fingerprint. Equal windows have equal anchors, and neighbouring windows mostly share one.
 2. Anchors that occur only once are dropped. The others name the recurring passages.
 3. The passages are dealt to shards by anchor. A shard compiles its windows to Aho-Corasick
@@ -23,14 +23,13 @@ from itertools import groupby
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from cohortrank.llm.words import chunks, signed
 from cohortrank.plans.common import read_table
-from cohortrank.session import cut_lineage
 
 WINDOW = 20
-ANCHOR_WORDS = 5
+ANCHOR_WORDS = 8
 PLACES = WINDOW - ANCHOR_WORDS + 1
 #: Occurrences of one anchor that go to the same shard.
 SHARD_OCCURRENCES = 4000
@@ -74,6 +73,7 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of every listed run, cut from its text."""
     names = ["doc_id", "text_hash", "anchor", "shard", "shards", "start", "words"]
     for batch in batches:
+        batch = batch.filter(batch.column(3).is_valid())
         runs = batch.column(3)
         edges = np.asarray(runs.offsets)
         inner = runs.flatten()
@@ -94,6 +94,15 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+class Letters(dict):
+    """A letter of its own for every word."""
+
+    def __missing__(self, word: bytes) -> str:
+        n = len(self) + 1
+        self[word] = letter = chr(n if n < 0xD800 else n + 0x800)
+        return letter
+
+
 def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
     """Whole anchors, collected until their windows fill one automaton."""
     lot, windows = [], 0
@@ -117,17 +126,15 @@ def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     windows that are first here are listed too, with a digest of their words.
     """
     for lot in _lots(batches):
-        letters: dict[bytes, str] = {}
-        for row in lot:
-            for word in row[6]:
-                if word not in letters:
-                    n = len(letters) + 1
-                    letters[word] = chr(n if n < 0xD800 else n + 0x800)
+        letters = Letters()
         automaton = ahocorasick.Automaton()
-        lines = []
+        lines, hits = [], {}
         for doc_id, _, _, _, _, start, words in lot:
-            line = "".join([letters[w] for w in words])
+            line = "".join(map(letters.__getitem__, words))
             lines.append(line)
+            if line in hits:
+                continue
+            hits[line] = None
             for i in range(len(line) - WINDOW + 1):
                 window = line[i : i + WINDOW]
                 if window not in automaton:
@@ -136,7 +143,9 @@ def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for (doc_id, text_hash, _, _, shards, start, words), line in zip(lot, lines):
             begin = end = -1
-            for last, first in automaton.iter(line):
+            if hits[line] is None:
+                hits[line] = list(automaton.iter(line))
+            for last, first in hits[line]:
                 here = start + last - WINDOW + 1
                 if first < (doc_id, here):
                     if here != end:
@@ -183,10 +192,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def repeated_stretches(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, stretches``: windows (from start up to stop) of a text that start earlier elsewhere."""
-    texts = docs.where("doc_id is not null").select("doc_id", F.hash("text").alias("text_hash"), "text")
-    runs = texts.mapInArrow(_anchors, _RUN)
+def repeated_stretches(texts: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, stretches``: windows (from start up to stop) of a text that start earlier elsewhere.
+
+    ``texts`` has the columns doc_id, text_hash, text and row. The join with the listed runs
+    reads the same columns and rows as the join in ``without_repeats``, so that Spark shuffles
+    the texts once for both.
+    """
+    runs = texts.where("doc_id is not null").select("doc_id", "text_hash", "text").mapInArrow(_anchors, _RUN)
     common = runs.groupBy("anchor").count().where("count > 1")
     shards = F.ceil(F.col("count") / SHARD_OCCURRENCES).cast("int")
     listed = (
@@ -195,15 +208,14 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set("run").alias("runs"))
     )
-    passages = texts.join(listed, ["doc_id", "text_hash"]).select("doc_id", "text_hash", "text", "runs").mapInArrow(_passages, _PASSAGE)
+    passages = texts.join(listed, ["doc_id", "text_hash"], "left").select("doc_id", "text_hash", "text", "runs", "row").mapInArrow(_passages, _PASSAGE)
     dealt = passages.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard", "doc_id", "start")
-    found = cut_lineage(dealt.mapInArrow(_locate, _FOUND))
-    heads = found.where("window is not null")
-    place = F.struct("doc_id", "start")
-    earliest = heads.groupBy("window").agg(F.min(place).alias("earliest"))
-    later = heads.join(earliest, "window").where(place > F.col("earliest"))
-    columns = ["doc_id", "text_hash", F.struct("start", "stop").alias("stretch")]
-    return found.where("window is null").select(*columns).union(later.select(*columns)).groupBy("doc_id", "text_hash").agg(F.collect_list("stretch").alias("stretches"))
+    found = dealt.mapInArrow(_locate, _FOUND)
+    # Stretches without a window are final; a window listed by several shards stays where it is earliest.
+    final = F.col("window").isNull()
+    same = Window.partitionBy("window", F.when(final, F.col("doc_id")), F.when(final, F.col("start"))).orderBy("doc_id", "start")
+    late = found.withColumn("place", F.rank().over(same)).where(final | (F.col("place") > 1))
+    return late.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "stop")).alias("stretches"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -215,11 +227,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     id is left whole and is compared with nothing. An empty table gives an empty result.
     """
     names = [c for c in docs.columns if c != "text"]
-    texts = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    stretches = repeated_stretches(texts.select("doc_id", "text"))
-    joined = texts.withColumn("text_hash", F.hash("text")).join(stretches, ["doc_id", "text_hash"], "left")
-    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row")).schema["row"].dataType.simpleString()
-    return joined.select("row", "text", "stretches").mapInArrow(_cut, f"row {row}, text string, n_words bigint, n_removed bigint")
+    texts = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")
+    ).withColumn("text_hash", F.hash("text"))
+    row = texts.schema["row"].dataType.simpleString()
+    return texts.join(repeated_stretches(texts), ["doc_id", "text_hash"], "left").select("row", "text", "stretches").mapInArrow(_cut, f"row {row}, text string, n_words bigint, n_removed bigint")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
