@@ -18,22 +18,27 @@ def encoder(tokenizer_json: str) -> Callable[[pa.Array], Iterator[np.ndarray]]:
 
     Most words of a corpus repeat. If the tokenizer treats words apart, as it does when white
     space leaves no trace in the ids, each distinct word is encoded once and the texts are put
-    together from their words' ids. Otherwise texts are encoded whole.
+    together from their words' ids. Words are folded further if the tokenizer ignores case or
+    keeps final marks apart. Otherwise texts are encoded whole.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def alike(text: str, *parts: str) -> bool:
+        return encode(text) == sum(map(encode, parts), [])
 
-    parts = ["Ab", "c,", "é9"]
-    if encode([" \n".join(parts)])[0] != sum(encode(parts), []):
-        return lambda texts: (np.array(encode([t.as_py() or ""])[0], np.uint32) for t in texts)
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    if not alike("Ab \n c, é9", "Ab", "c,", "é9"):
+        return lambda texts: (np.array(encode(t.as_py() or ""), np.uint32) for t in texts)
+    lower = alike("ABCxyz Éa", "abcxyz", "Éa")
+    marks = alike("ab, cd.Ef g.)", "ab", ",", "cd", ".Ef", "g", ".)")
     known: dict[int, np.ndarray] = {}
 
     def by_word(texts: pa.Array) -> Iterator[np.ndarray]:
-        for c in chunks(texts):
+        for c in chunks(texts, lower, marks):
             distinct, first, number = np.unique(c.hashes, return_index=True, return_inverse=True)
             keys = distinct.tolist()
             if len(known) > KNOWN_WORDS:
@@ -42,8 +47,7 @@ def encoder(tokenizer_json: str) -> Callable[[pa.Array], Iterator[np.ndarray]]:
             data = c.data.tobytes()
             at = first[new]
             unseen = [data[a:b].decode(errors="replace") for a, b in zip(c.begin[at].tolist(), c.end[at].tolist())]
-            for i, ids in zip(new, encode(unseen)):
-                known[keys[i]] = np.array(ids, np.uint32)
+            known.update(zip(distinct[new].tolist(), _word_ids(tokenizer, unseen)))
             table = [known[key] for key in keys]
             length = np.array([len(x) for x in table], np.int64)
             flat = np.concatenate(table) if table else np.zeros(0, np.uint32)
@@ -56,3 +60,13 @@ def encoder(tokenizer_json: str) -> Callable[[pa.Array], Iterator[np.ndarray]]:
                 yield ids[a:b]
 
     return by_word
+
+
+def _word_ids(tokenizer, words: list[str]) -> list[np.ndarray]:
+    """Ids of each word, from one call for all of them."""
+    found = tokenizer.encode(" ".join(words), add_special_tokens=False)
+    ids = np.array(found.ids, np.uint32)
+    place = np.fromiter((a for a, _ in found.offsets), np.int64, len(ids))
+    begin = np.cumsum([0, *(len(w) + 1 for w in words)])
+    cuts = np.searchsorted(place, begin).tolist()
+    return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]

@@ -20,6 +20,10 @@ SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+LETTERS = np.zeros(256, bool)
+LETTERS[65:91] = LETTERS[97:123] = True
+MARKS = np.zeros(256, bool)
+MARKS[list(b".,")] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -75,8 +79,12 @@ class Chunk:
         return mix(total), row[:n] == row[k - 1 :]
 
 
-def chunks(texts: pa.Array, lower: bool = False) -> Iterator[Chunk]:
-    """All texts of an Arrow column, in order, in chunks of bounded size. A null text has no words."""
+def chunks(texts: pa.Array, lower: bool = False, marks: bool = False) -> Iterator[Chunk]:
+    """All texts of an Arrow column, in order, in chunks of bounded size. A null text has no words.
+
+    ``lower`` turns A to Z into lower case. With ``marks``, a full stop or comma after one of
+    these letters begins a new word.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -92,15 +100,17 @@ def chunks(texts: pa.Array, lower: bool = False) -> Iterator[Chunk]:
         if len(up) <= len(part):
             size = max(len(part), min(CHUNK_BYTES, len(data))) + 1
             up, down = _powers(BASE, size), _powers(pow(BASE, -1, 1 << 64), size)
-        yield _words(first, LOWER[part] if lower else part, edges, up, down)
+        yield _words(first, LOWER[part] if lower else part, edges, up, down, marks)
         first = last
 
 
-def _words(first: int, part: np.ndarray, edges: np.ndarray, up: np.ndarray, down: np.ndarray) -> Chunk:
+def _words(first: int, part: np.ndarray, edges: np.ndarray, up: np.ndarray, down: np.ndarray, marks: bool) -> Chunk:
     n, texts = len(part), len(edges) - 1
     inside = ~SPACE[part]
     cut = np.zeros(n + 1, bool)
     cut[edges] = True
+    if marks:
+        cut[1:n] |= MARKS[part[1:]] & LETTERS[part[:-1]]
     before = np.ones(n + 1, bool)
     before[1:] = ~inside
     begin = np.flatnonzero(inside & (before[:-1] | cut[:-1]))
