@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits with optional '.' and fraction or '.' and digits, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -25,10 +25,12 @@ def num(c: str | Column) -> Column:
     """``c`` as a double when it is well-formed decimal text, else null.
 
     Works on string and numeric columns alike: numbers are compared through their
-    text form, so NaN and infinities become null there too.
+    text form, so NaN and infinities become null there too.  So
+    does text beyond the range of a double.
     """
     text = _col(c).cast("string")
-    return F.when(text.rlike(NUMBER_PATTERN), plus_zero(text.try_cast("double")))
+    value = text.try_cast("double")
+    return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(value) < float("inf")), plus_zero(value))
 
 
 def nan_to_null(c: str | Column) -> Column:

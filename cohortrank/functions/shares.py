@@ -26,11 +26,11 @@ def weighted_share(part: Column, total: Column) -> Column:
 def concentration_index(sum_sq: Column, total: Column) -> Column:
     """Herfindahl-Hirschman index from the sum of squared parts and their total.
 
-    sum_i (p_i / T)^2 = (sum_i p_i^2) / T^2.  With T = 0 it is 0 when every part is 0
+    sum_i (p_i / T)^2 = (sum_i p_i^2) / T / T, divided twice as T^2 may be too small for a double.  With T = 0 it is 0 when every part is 0
     and +inf otherwise (parts that cancel out).
     """
     return (
-        F.when(total != 0, sum_sq / (total * total))
+        F.when(total != 0, sum_sq / total / total)
         .when(sum_sq == 0, F.lit(0.0))
         .otherwise(F.lit(_INF))
     )

@@ -245,7 +245,7 @@ def feature_table(
             tables.append(t.select(*keys, apply_adjustments(F.col("__value"), spec.adjustments, registry.adjustments).alias(spec.name)))
         elif method.kind == "table":
             issuer = _issuer_column(spec, method)
-            share_count = issuer in counted
+            share_count = issuer in counted and counted[issuer].name not in late
             t = method.build(base, keys, *spec.args, with_count=True) if share_count else method.build(base, keys, *spec.args)
             value = "value" if share_count else [c for c in t.columns if c not in keys][-1]
             cols = [apply_adjustments(F.col(value), spec.adjustments, registry.adjustments).alias(spec.name)]

@@ -5,7 +5,7 @@ position in another fund filed in the same month, the position value times that
 fund's look-through credit share.  Shares are found by fixed-point iteration:
 start from the direct shares, propagate one hop per iteration along the
 holding edges (a join and a grouped sum), and stop when no share moves by more than
-``tolerance`` (or after ``max_iterations``).  Each iteration's shares are
+``tolerance``, however long the chain of funds is.  Each iteration's shares are
 checkpointed, so the plan does not grow with the number of hops.
 """
 
@@ -29,7 +29,6 @@ def lookthrough_credit_share(
     positions: DataFrame,
     credit_classes=CREDIT_CLASSES,
     period_col: str = "period",
-    max_iterations: int = 30,
     tolerance: float = 1e-9,
 ) -> DataFrame:
     """Per fund and month: direct and look-through credit shares, and the share held in other funds."""
@@ -53,7 +52,9 @@ def lookthrough_credit_share(
     )
     share = cut_lineage(totals.select(FUND, period_col, adjust_clip(weighted_share(F.col("c"), F.col("t"))).alias("s")))
     direct = share.withColumnRenamed("s", "direct_credit_share")
-    for _ in range(max_iterations):
+    # A chain of funds settles within as many hops as it has funds; a ring changes less with every hop.
+    funds_held, least, stalled = edges.count(), float("inf"), 0
+    while True:
         held = share.select(F.col(FUND).alias("__held"), period_col, F.col("s").alias("__s"))
         inflow = (
             edges.join(held, ["__held", period_col], "left")
@@ -72,6 +73,9 @@ def lookthrough_credit_share(
         share = nxt
         if delta is None or delta <= tolerance:
             break
+        least, stalled = (delta, 0) if delta < least else (least, stalled + 1)
+        if stalled > funds_held:
+            raise ValueError(f"look-through shares do not settle: they still change by {delta}")
     out = totals.join(direct, [FUND, period_col]).join(share.withColumnRenamed("s", "lookthrough_credit_share"), [FUND, period_col])
     return out.select(
         FUND, period_col, "direct_credit_share", "lookthrough_credit_share",

@@ -23,6 +23,7 @@ from cohortrank.manifest import parse_fetch
 from cohortrank.plans.common import read_table
 from cohortrank.session import run_folder
 from cohortrank.sources.archives import (
+    run_date,
     OK,
     archive_status,
     dataset_columns,
@@ -64,6 +65,7 @@ def dropped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archive: 'ok', 'unreadable' or 'no_csv', and the surviving line count of ok ones."""
     status = archive_status(decode_archives(archives(spark, data_dir)))
+    _log_failures(status)
     return status.select("archive_id", "dataset", "period", "status", "n_lines")
 
 
@@ -85,6 +87,7 @@ def land_archives(
     Returns the path of each landed dataset.  Failed archives are logged and recorded in
     ``_status`` with their reason; dropped lines are recorded in ``_malformed``.
     """
+    reference_date = run_date(reference_date)
     if periods is not None:
         archive_table = archive_table.where(F.col("period").isin(list(periods)))
     if datasets is not None:
@@ -97,7 +100,8 @@ def land_archives(
             "reason": F.when(F.col("status") != OK, F.col("status")),
         }
     )
-    status_out.write.mode("overwrite").parquet(f"{out_dir}/_status")
+    by_period = status_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset", "period")
+    by_period.parquet(f"{out_dir}/_status")
     malformed_lines(decoded).write.mode("overwrite").parquet(f"{out_dir}/_malformed")
     _log_failures(status)
     paths = {}

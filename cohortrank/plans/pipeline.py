@@ -86,7 +86,7 @@ def run_ranking(
     archive_table: DataFrame,
     out_dir: str,
     cfg: Mapping = SHIPPED_MANIFEST,
-    reference_date: str | None = DEFAULT_REFERENCE_DATE,
+    reference_date: str | None = None,
     cohort: str = "reference_date",
     stop_after: str | None = None,
     registry: MethodRegistry = DEFAULT_REGISTRY,
@@ -113,7 +113,7 @@ def run_ranking(
 def fund_ranking_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole monthly run over the downloaded archives, with one cohort per fetch date."""
     out = out_dir or run_folder(spark, "ranking_run")
-    return run_ranking(spark, read_table(spark, data_dir, "filing_archives"), out)
+    return run_ranking(spark, read_table(spark, data_dir, "filing_archives"), out, reference_date=DEFAULT_REFERENCE_DATE)
 
 
 def holdings_feature_build(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:

@@ -30,8 +30,10 @@ def holdings_validation(spark: SparkSession, data_dir: str, quarantine_path: str
     """
     src = positions(spark, data_dir)
     path = quarantine_path or f"{run_folder(spark, 'validation')}/holdings_quarantine"
-    quarantine_lines(src).write.mode("overwrite").partitionBy("check").parquet(path)
-    return validation_summary(src, spark.read.parquet(path))
+    failing = quarantine_lines(src)
+    failing.write.mode("overwrite").partitionBy("check").parquet(path)
+    # Without a failing line the table has no file to take the columns from.
+    return validation_summary(src, spark.read.schema(failing.schema).parquet(path))
 
 
 def fund_renames(spark: SparkSession, data_dir: str) -> DataFrame:

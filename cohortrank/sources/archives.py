@@ -21,7 +21,9 @@ from __future__ import annotations
 import datetime as _dt
 import sys
 import io
+import lzma
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -54,13 +56,17 @@ def first_csv_member(z: zipfile.ZipFile) -> zipfile.ZipInfo | None:
     return None
 
 
+#: What reading a truncated, damaged, encrypted or oddly compressed archive raises.
+BAD_ARCHIVE = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, lzma.LZMAError, RuntimeError, ValueError, OSError, EOFError)
+
+
 def _decode_one(archive_id, dataset, period, file_name, content) -> Iterator[dict]:
     base = dict.fromkeys(_COLS)
     base.update(archive_id=archive_id, dataset=dataset, period=period, file_name=file_name)
     summary = dict(base, record="archive", readable=False, status=UNREADABLE)
     try:
         z = zipfile.ZipFile(io.BytesIO(content or b""))
-    except (zipfile.BadZipFile, ValueError, OSError, EOFError):
+    except BAD_ARCHIVE:
         yield summary
         return
     summary["readable"] = True
@@ -83,7 +89,7 @@ def _decode_one(archive_id, dataset, period, file_name, content) -> Iterator[dic
                 else:
                     n_drops += 1
                     yield dict(base, record="drop", line_no=no, reason=payload)
-    except (zipfile.BadZipFile, ValueError, OSError, EOFError, zipfile.LargeZipFile):
+    except BAD_ARCHIVE:
         summary["status"] = UNREADABLE
         yield summary
         return

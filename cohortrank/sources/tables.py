@@ -144,23 +144,26 @@ def read_partitioned(spark: SparkSession, path: str, partition_col: str = "perio
     A partition holding both formats is read once, from Parquet.  The partition column
     is text, as written.  CSV columns are text.  A missing or empty folder raises.
     """
-    pq_df, pq_files = _files(spark, path, "parquet")
-    csv_df, csv_files = _files(spark, path, "csv")
+    _, pq_files = _files(spark, path, "parquet")
+    _, csv_files = _files(spark, path, "csv")
     if not pq_files and not csv_files:
         raise FileNotFoundError(f"no Parquet or CSV data under {path}")
     parts: list[DataFrame] = []
     pq_periods = _partition_values(pq_files, partition_col)
     if pq_files:
-        schema = _force_string(pq_df.schema, partition_col)
-        parts.append(spark.read.schema(schema).option("mergeSchema", "true").option("pathGlobFilter", "*.parquet").parquet(path))
+        # The columns of all periods, so that one added later is null before.
+        merged = spark.read.option("mergeSchema", "true").option("pathGlobFilter", "*.parquet").parquet(path).schema
+        parts.append(spark.read.schema(_force_string(merged, partition_col)).option("pathGlobFilter", "*.parquet").parquet(path))
     csv_only = sorted(_partition_values(csv_files, partition_col) - pq_periods)
-    if csv_only:
-        base = path.rstrip("/")
-        dirs = [f"{base}/{partition_col}={p}" for p in csv_only]
-        schema = StructType(
-            [StructField(f.name, StringType(), True) for f in csv_df.schema.fields if f.name != partition_col]
-            + [StructField(partition_col, StringType(), True)]
-        )
+    base = path.rstrip("/")
+    headers: dict[tuple[str, ...], list[str]] = {}
+    for p in csv_only:
+        folder = f"{base}/{partition_col}={p}"
+        names = spark.read.options(**CSV_READ_OPTIONS).option("pathGlobFilter", "*.csv").csv(folder).columns
+        headers.setdefault(tuple(names), []).append(folder)
+    # Text columns are read by position, so periods are read together only if their headers are equal.
+    for names, dirs in headers.items():
+        schema = StructType([StructField(c, StringType(), True) for c in (*names, partition_col)])
         parts.append(
             _restore_empty(
                 spark.read.options(**CSV_READ_OPTIONS)

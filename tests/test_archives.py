@@ -71,3 +71,19 @@ def test_decode_statuses_and_landing(spark):
     assert sorted(map(tuple, landed.collect())) == [("1", None, "2", "202501", "2026-01-12"), ("6", "w", "7", "202507", "2026-01-12")]
     lines = parsed_lines(decoded, "cda")
     assert sorted((r["archive_id"], r["line_no"]) for r in lines.collect()) == [(1, 2), (2, 2)]
+
+
+def test_damaged_and_encrypted_archives_do_not_stop_the_others(spark):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("a.csv", "X;Y\n" + "".join(f"{i};{i * i}\n" for i in range(2000)))
+    # Deliberately corrupted for the test: bytes in the compressed data, and the flag for encryption.
+    damaged = bytearray(buf.getvalue())
+    damaged[60:90] = b"\xff" * 30
+    locked = bytearray(_zip([("a.csv", "X;Y\n1;2\n")]))
+    locked[6] |= 1
+    locked[locked.index(b"PK\x01\x02") + 8] |= 1
+    rows = [(1, bytes(damaged)), (2, bytes(locked)), (3, _zip([("a.csv", "X;Y\n1;2\n")]))]
+    table = spark.createDataFrame([(i, "cda", "202501", f"{i}.zip", dt.datetime(2025, 2, 1), c) for i, c in rows],
+                                  "archive_id bigint, dataset string, period string, file_name string, fetched_at timestamp, content binary")
+    assert {r["archive_id"]: r["status"] for r in archive_status(decode_archives(table)).collect()} == {1: "unreadable", 2: "unreadable", 3: "ok"}

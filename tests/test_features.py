@@ -9,11 +9,12 @@ from cohortrank.operators.features import MethodRegistry, combine_datasets, feat
 KEYS = ["CNPJ_FUNDO_CLASSE", "DENOM_SOCIAL", "competencia"]
 COLS = "CNPJ_FUNDO_CLASSE string, DENOM_SOCIAL string, competencia string, VL_PATRIM_LIQ {t}, VL_MERC_POS_FINAL {t}, CD_ATIVO string, CPF_CNPJ_EMISSOR string, TP_APLIC string, EMISSOR_LIGADO string"
 
-# Made-up funds F1 and F2 with three position lines.
+# Made-up funds F1 and F2 with four position lines.
 ROWS = [
-    ("F1", "Fund A", "202501", 1000.0, 1000.0, "A1", "E1", "Debêntures", "N"),
-    ("F1", "Fund A", "202501", 1000.0, 0.0, "A2", "E2", "Tesouro", "S"),
-    ("F2", "Fund B", "202501", 500.0, 500.0, "A3", "E1", "CRI", "N"),
+    ("F1", "Aurora", "202504", 2500.0, 600.0, "LF22", "BANK", "Debêntures", "N"),
+    ("F1", "Aurora", "202504", 2500.0, 150.0, "CRI7", "ROAD", "CRI", "S"),
+    ("F1", "Aurora", "202504", 2500.0, 250.0, "ACAO", "MINE", "Ações", "N"),
+    ("F2", "Boreal", "202504", 80.0, 40.0, "ACAO", "MINE", "Ações", "S"),
 ]
 
 
@@ -28,11 +29,11 @@ def test_shipped_features_on_small_holdings(spark, typ):
     out = feature_table(_table(spark, ROWS, typ), KEYS, list(shipped_features()))
     got = {r["CNPJ_FUNDO_CLASSE"]: r.asDict() for r in out.collect()}
     f1, f2 = got["F1"], got["F2"]
-    assert (f1["patrimonio_liq"], f1["total_posicao"], f1["n_ativos"], f1["n_emissores"]) == (1000.0, 1000.0, 2, 2)
-    assert f1["log_aum"] == pytest.approx(6.908755, abs=1e-6)
-    assert (f1["credito_share"], f1["related_party_share"], f1["issuer_hhi"]) == (1.0, 0.0, 1.0)
-    assert f2["log_aum"] == pytest.approx(6.216606, abs=1e-6)
-    assert (f2["credito_share"], f2["related_party_share"], f2["issuer_hhi"]) == (1.0, 0.0, 1.0)
+    assert (f1["patrimonio_liq"], f1["total_posicao"], f1["n_ativos"], f1["n_emissores"]) == (2500.0, 1000.0, 3, 3)
+    assert f1["log_aum"] == pytest.approx(7.824446, abs=1e-6)
+    assert (f1["credito_share"], f1["related_party_share"], f1["issuer_hhi"]) == pytest.approx((0.75, 0.15, 0.445))
+    assert f2["log_aum"] == pytest.approx(4.394449, abs=1e-6)
+    assert (f2["credito_share"], f2["related_party_share"], f2["issuer_hhi"]) == (0.0, 1.0, 1.0)
 
 
 def test_edge_cases(spark):
@@ -89,10 +90,10 @@ def test_user_methods(spark):
     )
     specs = [
         FeatureSpec("lines", "count_lines", ("CD_ATIVO",), ("double",)),
-        FeatureSpec("a1", "is_asset", ("CD_ATIVO", ["A1"])),
+        FeatureSpec("a1", "is_asset", ("CD_ATIVO", ["CRI7"])),
     ]
     got = {r[0]: (r["lines"], r["a1"]) for r in feature_table(_table(spark, ROWS), KEYS, specs, reg).collect()}
-    assert got == {"F1": (4, 1), "F2": (2, 0)}
+    assert got == {"F1": (6, 1), "F2": (2, 0)}
 
 
 def test_dataset_join_rules(spark):
@@ -130,4 +131,10 @@ def test_python_aggregate_runs_in_its_own_aggregate(spark):
     reg = MethodRegistry().register_python_aggregation("spread", lambda c: spread(F.col(c).cast("double")))
     specs = [FeatureSpec("value_spread", "spread", ("VL_MERC_POS_FINAL",)), FeatureSpec("n_ativos", "nunique", ("CD_ATIVO",))]
     got = {r[0]: (r["value_spread"], r["n_ativos"]) for r in feature_table(_table(spark, ROWS), KEYS, specs, reg).collect()}
-    assert got == {"F1": (1000.0, 2), "F2": (0.0, 1)}
+    assert got == {"F1": (450.0, 3), "F2": (0.0, 1)}
+
+
+def test_two_concentration_features_and_an_issuer_count(spark):
+    specs = [FeatureSpec("hhi", "issuer_hhi"), FeatureSpec("hhi_again", "issuer_hhi"), FeatureSpec("issuers", "nunique", ("CPF_CNPJ_EMISSOR",))]
+    got = {r[0]: tuple(r)[3:] for r in feature_table(_table(spark, ROWS), KEYS, specs).collect()}
+    assert got["F1"] == pytest.approx((0.445, 0.445, 3)) and got["F2"] == (1.0, 1.0, 1)

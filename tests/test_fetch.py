@@ -14,24 +14,24 @@ def test_download_and_land_local_archives(spark):
     folder = tempfile.mkdtemp()
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
-        z.writestr("data.csv", "col1;col2\n1;2\n")  # made-up one-line file
-    with open(os.path.join(folder, "file_202501.zip"), "wb") as fh:
+        z.writestr("holdings.csv", "fund;value\nF7;12.5\n")  # made-up one-line file
+    with open(os.path.join(folder, "lot-202503.zip"), "wb") as fh:
         fh.write(buf.getvalue())
-    section = {"myds": {"base_url": f"file://{folder}/", "periods": ["202501", "202502"], "filename_template": "file_{period}.zip"}}
+    section = {"filings": {"base_url": f"file://{folder}/", "periods": ["202503", "202504"], "filename_template": "lot-{period}.zip"}}
     table = download_archives(spark, section, retries=0)
     got = {r["period"]: r for r in table.collect()}
-    assert got["202501"]["error"] is None and got["202501"]["content"]
-    assert got["202502"]["content"] is None and got["202502"]["error"]
+    assert got["202503"]["error"] is None and got["202503"]["content"]
+    assert got["202504"]["content"] is None and got["202504"]["error"]
     out = tempfile.mkdtemp()
     paths = land_archives(spark, table, out, "2026-01-12")
-    rows = [tuple(r) for r in read_partitioned(spark, paths["myds"]).select("col1", "col2", "period", "reference_date").collect()]
-    assert rows == [("1", "2", "202501", "2026-01-12")]
-    assert sorted(os.listdir(paths["myds"]))[-1] == "period=202501"
+    rows = [tuple(r) for r in read_partitioned(spark, paths["filings"]).select("fund", "value", "period", "reference_date").collect()]
+    assert rows == [("F7", "12.5", "202503", "2026-01-12")]
+    assert sorted(os.listdir(paths["filings"]))[-1] == "period=202503"
 
 
 def test_no_success_means_no_dataset_folder(spark):
-    section = {"myds": {"base_url": "file:///nonexistent-folder/", "periods": ["202501"], "filename_template": "file_{period}.zip"}}
+    section = {"filings": {"base_url": "file:///nonexistent-folder/", "periods": ["202503"], "filename_template": "lot-{period}.zip"}}
     table = download_archives(spark, section, retries=0)
     out = tempfile.mkdtemp()
     assert land_archives(spark, table, out, "2026-01-12") == {}
-    assert not os.path.exists(os.path.join(out, "myds"))
+    assert not os.path.exists(os.path.join(out, "filings"))

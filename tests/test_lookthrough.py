@@ -39,7 +39,7 @@ def test_lookthrough_matches_fixed_point(spark):
         ("B", "202502", "C", "40", "Cotas"), ("B", "202502", "E1", "60", "Ações"),
     ]
     df = spark.createDataFrame(rows, COLS)
-    got = {(r[0], r[1]): r for r in lookthrough_credit_share(df, ("CRI", "Debêntures"), max_iterations=100, tolerance=1e-12).collect()}
+    got = {(r[0], r[1]): r for r in lookthrough_credit_share(df, ("CRI", "Debêntures"), tolerance=1e-12).collect()}
     want = _brute(rows)
     for k, v in want.items():
         assert got[k]["lookthrough_credit_share"] == pytest.approx(v, abs=1e-9), k

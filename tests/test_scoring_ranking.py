@@ -14,20 +14,17 @@ FEATS = "CNPJ_FUNDO_CLASSE string, DENOM_SOCIAL string, competencia string, log_
 
 
 def _features(spark):
-    # Made-up funds: two in 202501, one alone in 202502.
-    rows = [("F1", "Fund A", "202501", 10.0, 5, 0.8), ("F2", "Fund B", "202501", 8.0, 3, 0.1), ("F3", "Fund C", "202502", 12.0, 10, 0.2)]
+    # Made-up funds: three in 202506, one alone in 202507.
+    rows = [("P", "Pine", "202506", 1.0, 4, 0.2), ("Q", "Quartz", "202506", 2.0, 9, 0.4), ("R", "River", "202506", 6.0, 2, 0.9), ("S", "Stone", "202507", 3.0, 1, 0.5)]
     return spark.createDataFrame(rows, FEATS)
 
 
 def test_zscores_of_small_cohorts(spark):
     specs = [ScoreSpec("size_score", "log_aum"), ScoreSpec("credit_risk_score", "credito_share", adjustments=("invert",))]
     got = {r[0]: r for r in score_table(_features(spark), specs, "competencia").collect()}
-    assert got["F1"]["size_score"] == pytest.approx(0.707106, abs=1e-6)
-    assert got["F2"]["size_score"] == pytest.approx(-0.707106, abs=1e-6)
-    assert got["F3"]["size_score"] is None
-    assert got["F1"]["credit_risk_score"] == pytest.approx(-0.707105, abs=1e-6)
-    assert got["F2"]["credit_risk_score"] == pytest.approx(0.707105, abs=1e-6)
-    assert got["F3"]["credit_risk_score"] is None
+    assert [got[f]["size_score"] for f in "PQR"] == pytest.approx([-0.755929, -0.377964, 1.133893], abs=1e-5)
+    assert [got[f]["credit_risk_score"] for f in "PQR"] == pytest.approx([0.832050, 0.277350, -1.109400], abs=1e-5)
+    assert got["S"]["size_score"] is None and got["S"]["credit_risk_score"] is None
 
 
 def test_constant_cohort_is_zero_and_absent_feature_is_null(spark):
@@ -54,16 +51,16 @@ SCORES = "CNPJ_FUNDO_CLASSE string, DENOM_SOCIAL string, competencia string, siz
 
 
 def test_profile_scores_and_global_ranks(spark):
-    rows = [("F1", "Fund A", "202501", 1.0, 0.5), ("F2", "Fund B", "202501", 2.0, 0.2), ("F3", "Fund C", "202502", 1.5, 0.8)]
+    rows = [("U", "Umber", "202506", 3.0, -1.0), ("V", "Violet", "202506", 0.0, 2.0), ("W", "White", "202507", 1.0, 1.0)]
     df = spark.createDataFrame(rows, SCORES)
-    cfg = {"conservative": {"size_score": 0.25, "diversification_score": 0.75}, "balanced": {"size_score": 0.5, "diversification_score": 0.5}}
+    cfg = {"large": {"size_score": 0.6, "diversification_score": 0.4}, "spread": {"size_score": 0.1, "diversification_score": 0.9}}
     for section in ("profile", "profiles"):
         profiles = parse_profiles(profile_section({section: cfg}))
         got = {r[0]: r for r in profile_ranking(df, profiles).collect()}
-        assert [got[f]["score_conservative"] for f in ("F1", "F2", "F3")] == pytest.approx([0.625, 0.65, 0.975])
-        assert [got[f]["rank_conservative"] for f in ("F1", "F2", "F3")] == [3, 2, 1]
-        assert [got[f]["score_balanced"] for f in ("F1", "F2", "F3")] == pytest.approx([0.75, 1.1, 1.15])
-        assert [got[f]["rank_balanced"] for f in ("F1", "F2", "F3")] == [3, 2, 1]
+        assert [got[f]["score_large"] for f in "UVW"] == pytest.approx([1.4, 0.8, 1.0])
+        assert [got[f]["rank_large"] for f in "UVW"] == [1, 3, 2]
+        assert [got[f]["score_spread"] for f in "UVW"] == pytest.approx([-0.6, 1.8, 1.0])
+        assert [got[f]["rank_spread"] for f in "UVW"] == [3, 1, 2]
 
 
 def test_null_metric_ranks_zero_and_missing_metrics_score_zero(spark):

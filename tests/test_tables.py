@@ -85,3 +85,12 @@ def test_union_by_name_fills_missing(spark):
     b = spark.createDataFrame([("y", "2", "z")], "b string, a string, c string")
     out = union_by_name([a, b], ["a", "b", "c"])
     assert [tuple(r) for r in out.collect()] == [("1", "x", None), ("2", "y", "z")]
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_columns_are_matched_by_name_across_periods(spark, fmt):
+    path = os.path.join(tempfile.mkdtemp(), "ds")
+    write_partitioned(spark.createDataFrame([("a", "1", "202501")], SCHEMA), path, fmt)
+    write_partitioned(spark.createDataFrame([("2", "new", "b", "202502")], "v string, extra string, k string, period string"), path, fmt)
+    back = read_partitioned(spark, path).select("k", "v", "extra", "period")
+    assert _multiset(back.fillna("-")) == [("a", "1", "-", "202501"), ("b", "2", "new", "202502")]
