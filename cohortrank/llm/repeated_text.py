@@ -4,7 +4,7 @@ A window is 20 consecutive words. A word is removed when a window that covers it
 words as a window that starts earlier: in a document with a smaller id, or before it in the
 same document. The steps:
 
-1. Each window is filed under an anchor, the eight-word sequence in it with the smallest
+1. Each window is filed under an anchor, the five-word sequence in it with the smallest
    fingerprint. Equal windows have equal anchors, and neighbouring windows mostly share one.
 2. Anchors that occur only once are dropped. The others name the recurring passages.
 3. The passages are dealt to shards by anchor. A shard compiles its windows to Aho-Corasick
@@ -23,13 +23,14 @@ from itertools import groupby
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from cohortrank.llm.words import chunks, signed
 from cohortrank.plans.common import read_table
 
 WINDOW = 20
-ANCHOR_WORDS = 8
+ANCHOR_WORDS = 5
 PLACES = WINDOW - ANCHOR_WORDS + 1
 #: Occurrences of one anchor that go to the same shard.
 SHARD_OCCURRENCES = 4000
@@ -69,6 +70,19 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], ["doc_id", "text_hash", "anchor", "run"])
 
 
+def _squeezed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last column, the text, compressed for the shuffle."""
+    press = zstandard.ZstdCompressor()
+    for batch in batches:
+        texts = [None if text is None else press.compress(text.encode()) for text in batch.columns[-1].to_pylist()]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.binary())], batch.schema.names)
+
+
+def _unsqueezed(texts: pa.Array) -> pa.Array:
+    press = zstandard.ZstdDecompressor()
+    return pa.array([None if text is None else press.decompress(text) for text in texts.to_pylist()], pa.large_binary())
+
+
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of every listed run, cut from its text."""
     names = ["doc_id", "text_hash", "anchor", "shard", "shards", "start", "words"]
@@ -79,7 +93,7 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inner = runs.flatten()
         anchor, run, shard, shards = (np.asarray(inner.field(i)) for i in range(4))
         edges = edges - edges[0]
-        for c in chunks(batch.column(2)):
+        for c in chunks(_unsqueezed(batch.column(2))):
             a, b = edges[c.first], edges[c.first + c.texts]
             text = np.repeat(np.arange(c.texts), np.diff(edges[c.first : c.first + c.texts + 1]))
             start = run[a:b] // PLACES
@@ -168,11 +182,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, counts, removed = [], [], []
         stretches = batch.column(2).to_pylist()
-        for c in chunks(batch.column(1)):
+        whole = _unsqueezed(batch.column(1))
+        for c in chunks(whole):
             data = c.data.tobytes()
             for i in range(c.texts):
                 a, b = c.bounds[i], c.bounds[i + 1]
-                text, counted = batch.column(1)[c.first + i].as_py(), 0
+                text, counted = whole[c.first + i].as_py(), 0
                 if stretches[c.first + i]:
                     change = np.zeros(b - a + 1, np.int64)
                     for start, stop in {(s["start"], s["stop"]) for s in stretches[c.first + i]}:
@@ -182,22 +197,22 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     counted = int(gone.sum())
                     edges = np.flatnonzero(np.diff(np.concatenate([[True], gone, [True]]).astype(np.int8)))
                     kept = [data[c.begin[a + s] : c.begin[a + e] if e < b - a else c.end[b - 1]] for s, e in zip(edges[::2], edges[1::2])]
-                    text = b"".join(kept).decode()
+                    text = b"".join(kept)
                 texts.append(text)
                 counts.append(int(b - a))
                 removed.append(counted)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())],
+            [batch.column(0), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())],
             ["row", "text", "n_words", "n_removed"],
         )
 
 
-def repeated_stretches(texts: DataFrame) -> DataFrame:
+def repeated_stretches(texts: DataFrame, squeezed: DataFrame) -> DataFrame:
     """``doc_id, text_hash, stretches``: windows (from start up to stop) of a text that start earlier elsewhere.
 
-    ``texts`` has the columns doc_id, text_hash, text and row. The join with the listed runs
-    reads the same columns and rows as the join in ``without_repeats``, so that Spark shuffles
-    the texts once for both.
+    ``texts`` has the columns doc_id, text_hash and text; ``squeezed`` has them too, with row and
+    the text compressed. Its join with the listed runs reads the same columns and rows as the
+    join in ``without_repeats``, so that Spark shuffles the texts once for both.
     """
     runs = texts.where("doc_id is not null").select("doc_id", "text_hash", "text").mapInArrow(_anchors, _RUN)
     common = runs.groupBy("anchor").count().where("count > 1")
@@ -208,7 +223,7 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set("run").alias("runs"))
     )
-    passages = texts.join(listed, ["doc_id", "text_hash"], "left").select("doc_id", "text_hash", "text", "runs", "row").mapInArrow(_passages, _PASSAGE)
+    passages = squeezed.join(listed, ["doc_id", "text_hash"], "left").select("doc_id", "text_hash", "text", "runs", "row").mapInArrow(_passages, _PASSAGE)
     dealt = passages.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard", "doc_id", "start")
     found = dealt.mapInArrow(_locate, _FOUND)
     # Stretches without a window are final; a window listed by several shards stays where it is earliest.
@@ -231,7 +246,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")
     ).withColumn("text_hash", F.hash("text"))
     row = texts.schema["row"].dataType.simpleString()
-    return texts.join(repeated_stretches(texts), ["doc_id", "text_hash"], "left").select("row", "text", "stretches").mapInArrow(_cut, f"row {row}, text string, n_words bigint, n_removed bigint")
+    squeezed = texts.select("row", "doc_id", "text_hash", "text").mapInArrow(_squeezed, f"row {row}, doc_id bigint, text_hash int, text binary")
+    return squeezed.join(repeated_stretches(texts, squeezed), ["doc_id", "text_hash"], "left").select("row", "text", "stretches").mapInArrow(_cut, f"row {row}, text string, n_words bigint, n_removed bigint")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
