@@ -35,26 +35,28 @@ def encoder(tokenizer_json: str) -> Callable[[pa.Array], Iterator[np.ndarray]]:
         return lambda texts: (np.array(encode(t.as_py() or ""), np.uint32) for t in texts)
     lower = alike("ABCxyz Éa", "abcxyz", "Éa")
     marks = alike("ab, cd.Ef g.)", "ab", ",", "cd", ".Ef", "g", ".)")
-    known: dict[int, np.ndarray] = {}
+    # Known words, sorted by fingerprint, with the place of their ids in one array.
+    known, begin, size, flat = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def by_word(texts: pa.Array) -> Iterator[np.ndarray]:
+        nonlocal known, begin, size, flat
         for c in chunks(texts, lower, marks):
             distinct, first, number = np.unique(c.hashes, return_index=True, return_inverse=True)
-            keys = distinct.tolist()
             if len(known) > KNOWN_WORDS:
-                known.clear()
-            new = [i for i, key in enumerate(keys) if key not in known]
+                known, begin, size, flat = known[:0], begin[:0], size[:0], flat[:0]
+            at = np.searchsorted(known, distinct)
+            new = np.flatnonzero(np.searchsorted(known, distinct, "right") == at)
             data = c.data.tobytes()
-            at = first[new]
-            unseen = [data[a:b].decode(errors="replace") for a, b in zip(c.begin[at].tolist(), c.end[at].tolist())]
-            known.update(zip(distinct[new].tolist(), _word_ids(tokenizer, unseen)))
-            table = [known[key] for key in keys]
-            length = np.array([len(x) for x in table], np.int64)
-            flat = np.concatenate(table) if table else np.zeros(0, np.uint32)
-            start = np.cumsum(length) - length
-            each = length[number]
+            unseen = [data[a:b].decode(errors="replace") for a, b in zip(c.begin[first[new]].tolist(), c.end[first[new]].tolist())]
+            ids, cuts = _word_ids(tokenizer, unseen)
+            known = np.insert(known, at[new], distinct[new])
+            begin = np.insert(begin, at[new], len(flat) + cuts[:-1])
+            size = np.insert(size, at[new], np.diff(cuts))
+            flat = np.concatenate([flat, ids])
+            at = np.searchsorted(known, distinct)[number]
+            each = size[at]
             stop = np.cumsum(each)
-            ids = flat[np.arange(each.sum()) + np.repeat(start[number] - stop + each, each)]
+            ids = flat[np.arange(each.sum()) + np.repeat(begin[at] - stop + each, each)]
             edges = np.concatenate([[0], stop])[c.bounds]
             for a, b in zip(edges[:-1], edges[1:]):
                 yield ids[a:b]
@@ -62,11 +64,9 @@ def encoder(tokenizer_json: str) -> Callable[[pa.Array], Iterator[np.ndarray]]:
     return by_word
 
 
-def _word_ids(tokenizer, words: list[str]) -> list[np.ndarray]:
-    """Ids of each word, from one call for all of them."""
+def _word_ids(tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words, from one call, and the edges between the words' ids."""
     found = tokenizer.encode(" ".join(words), add_special_tokens=False)
     ids = np.array(found.ids, np.uint32)
     place = np.fromiter((a for a, _ in found.offsets), np.int64, len(ids))
-    begin = np.cumsum([0, *(len(w) + 1 for w in words)])
-    cuts = np.searchsorted(place, begin).tolist()
-    return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+    return ids, np.searchsorted(place, np.cumsum([0, *(len(w) + 1 for w in words)]))
