@@ -24,7 +24,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from cohortrank.llm.words import chunks, signed
 from cohortrank.plans.common import read_table
@@ -245,9 +245,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")
     ).withColumn("text_hash", F.hash("text"))
-    row = texts.schema["row"].dataType.simpleString()
-    squeezed = texts.select("row", "doc_id", "text_hash", "text").mapInArrow(_squeezed, f"row {row}, doc_id bigint, text_hash int, text binary")
-    return squeezed.join(repeated_stretches(texts, squeezed), ["doc_id", "text_hash"], "left").select("row", "text", "stretches").mapInArrow(_cut, f"row {row}, text string, n_words bigint, n_removed bigint")
+    row = texts.schema["row"]
+    pressed = T.StructType([row, T.StructField("doc_id", T.LongType()), T.StructField("text_hash", T.IntegerType()), T.StructField("text", T.BinaryType())])
+    cut = T.StructType([row, T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
+    squeezed = texts.select("row", "doc_id", "text_hash", "text").mapInArrow(_squeezed, pressed)
+    return squeezed.join(repeated_stretches(texts, squeezed), ["doc_id", "text_hash"], "left").select("row", "text", "stretches").mapInArrow(_cut, cut)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,3 +76,8 @@ def test_repeats_of_very_common_anchors(spark, monkeypatch):
     monkeypatch.setattr(repeated_text, "SHARD_OCCURRENCES", 2)
     monkeypatch.setattr(repeated_text, "AUTOMATON_WINDOWS", 5)
     check_repeats(spark)
+
+
+def test_repeats_keep_columns_with_any_name(spark):
+    docs = table(spark, documents()[:3]).selectExpr("*", "1 as `a b-c`")
+    assert {r["row"]["a b-c"] for r in repeated_text.without_repeats(docs).collect()} == {1}
