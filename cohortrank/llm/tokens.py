@@ -11,6 +11,8 @@ from cohortrank.llm.words import chunks
 
 #: Words whose ids a task remembers.
 KNOWN_WORDS = 1_000_000
+#: New words that go to the tokenizer in one call.
+LOT_WORDS = 300
 
 
 def encoder(tokenizer_json: str) -> Callable[[pa.Array], Iterator[np.ndarray]]:
@@ -65,8 +67,12 @@ def encoder(tokenizer_json: str) -> Callable[[pa.Array], Iterator[np.ndarray]]:
 
 
 def _word_ids(tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all words, from one call, and the edges between the words' ids."""
-    found = tokenizer.encode(" ".join(words), add_special_tokens=False)
-    ids = np.array(found.ids, np.uint32)
-    place = np.fromiter((a for a, _ in found.offsets), np.int64, len(ids))
-    return ids, np.searchsorted(place, np.cumsum([0, *(len(w) + 1 for w in words)]))
+    """Ids of all words, and the edges between the words' ids. Calls with a few hundred words cost least."""
+    ids, cuts = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
+    for i in range(0, len(words), LOT_WORDS):
+        lot = words[i : i + LOT_WORDS]
+        found = tokenizer.encode(" ".join(lot), add_special_tokens=False)
+        place = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.offsets))
+        cuts.append(cuts[-1][-1] + np.searchsorted(place, np.cumsum([len(w) + 1 for w in lot])))
+        ids.append(np.array(found.ids, np.uint32))
+    return np.concatenate(ids), np.concatenate(cuts)
