@@ -42,6 +42,11 @@ def _profiles(cfg):
     return profiles
 
 
+def _text_columns(cfg) -> list[str]:
+    """Columns of a stage table that are text even if they look like numbers."""
+    return [*((cfg.get("feature") or {}).get("group_keys") or []), "period", "competencia", "reference_date"]
+
+
 def run(argv: Sequence[str]) -> int:
     p = argparse.ArgumentParser(prog="cohortrank")
     sub = p.add_subparsers(dest="command", required=True)
@@ -64,6 +69,7 @@ def run(argv: Sequence[str]) -> int:
         s = sub.add_parser(name)
         s.add_argument("--manifest", required=True)
         s.add_argument("--input", required=True)
+        s.add_argument("--input-format", help="parquet or csv; by default the input's name decides")
         s.add_argument("--output", required=True)
         s.add_argument("--format")
         if name == "score":
@@ -99,14 +105,14 @@ def run(argv: Sequence[str]) -> int:
             from cohortrank.operators.scoring import score_table
             from cohortrank.sources.tables import read_table_by_path, write_table
 
-            df = read_table_by_path(spark, args.input)
+            df = read_table_by_path(spark, args.input, fmt=args.input_format, text_columns=_text_columns(cfg))
             write_table(score_table(df, parse_scores(cfg.get("score") or {}), args.cohort), args.output, _fmt(args.output, args.format))
         elif args.command == "profile-score":
             from cohortrank.operators.ranking import profile_ranking
             from cohortrank.sources.tables import read_table_by_path, write_table
 
             profiles = _profiles(cfg)
-            df = read_table_by_path(spark, args.input)
+            df = read_table_by_path(spark, args.input, fmt=args.input_format, text_columns=_text_columns(cfg))
             write_table(profile_ranking(df, profiles), args.output, _fmt(args.output, args.format))
     except Exception:
         log.exception("%s failed", args.command)

@@ -7,8 +7,8 @@ by a third of all rows costs one row per task), compute running totals inside ea
 range partition, and add the totals of earlier partitions.  Only one small row per
 (partition, group) is combined across partitions.
 
-When the number of distinct values is below ``local_limit`` the distinct table is
-small enough, by that measured bound, to rank in one ordered window and broadcast.
+The same steps run at every size; only the join of ranks back to their rows is a
+broadcast when the counted ranks number at most ``local_limit``.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cohortrank.operators.joins import broadcast_if_small, null_safe_join
 from cohortrank.session import cut_lineage, shuffle_partitions
 
-# Distinct values up to this count are ranked in one ordered window and broadcast.
+# Rank tables up to this count of rows are broadcast.
 LOCAL_LIMIT = 200_000
 # Salting of the rank join-back: values held by more rows than this (and than a share
 # of the table) are split over SALTS tasks.
@@ -40,25 +40,13 @@ def running_total(
     weight_col: str,
     out: str,
     descending: bool = False,
-    local_limit: int = LOCAL_LIMIT,
-    n_rows: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = sum of ``weight_col`` over rows of the same ``keys`` ordered at or before each row.
 
-    ``(keys, order_col)`` must be unique in ``df`` and ``order_col`` non-null.  Pass
-    ``n_rows`` when ``df`` is already materialised and counted.
+    ``(keys, order_col)`` must be unique in ``df`` and ``order_col`` non-null.
     """
     keys = list(keys)
     spark = df.sparkSession
-    if n_rows is None:
-        df = cut_lineage(df)
-        n_rows = df.count()
-    if n_rows <= local_limit:
-        w = Window.partitionBy(*keys).orderBy(_order(order_col, descending)).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        return df.withColumn(out, F.sum(weight_col).over(w))
-
     parts = max(2, shuffle_partitions(spark))
     ranged = df.repartitionByRange(
         parts, *[F.col(k).asc_nulls_first() for k in keys], _order(order_col, descending)
@@ -122,9 +110,7 @@ def dense_rank_desc_many(
     counted = stacked.groupBy("__name", *keys, "__v").agg(F.count("*").alias("__rows"))
     values = cut_lineage(counted.withColumn("__one", F.lit(1).cast("long")))
     n_values = values.count()
-    ranks = running_total(
-        values, ["__name", *keys], "__v", "__one", "__rank", descending=True, local_limit=local_limit, n_rows=n_values
-    ).drop("__one")
+    ranks = running_total(values, ["__name", *keys], "__v", "__one", "__rank", descending=True).drop("__one")
     small = n_values <= local_limit
     if not small:
         ranks = cut_lineage(ranks)

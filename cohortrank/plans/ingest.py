@@ -4,7 +4,8 @@ Landed layout under an output folder::
 
     <out>/<dataset>/period=<YYYYMM>/part-*.parquet   all-string rows, period and reference_date
     <out>/_status/                                     one row per archive: ok, or failed with reason
-    <out>/_malformed/                                  one row per dropped line with its reason
+    <out>/_malformed/                                  one row per dropped line with its reason;
+                                                       a row without line number for an archive with none
 
 Landing writes each dataset in dynamic partition-overwrite mode, so a run replaces only
 the periods it fetched, a re-run replaces them again instead of appending, and a
@@ -102,12 +103,22 @@ def land_archives(
     )
     by_period = status_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset", "period")
     by_period.parquet(f"{out_dir}/_status")
-    malformed_lines(decoded).write.mode("overwrite").parquet(f"{out_dir}/_malformed")
+    # Every archive has a row, so that each fetched period replaces its earlier ones.
+    dropped = status.select("archive_id", "dataset", "period").join(malformed_lines(decoded), "archive_id", "left")
+    by_period = dropped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset", "period")
+    by_period.parquet(f"{out_dir}/_malformed")
     _log_failures(status)
+    # Bounded by the fetched periods: those whose archives opened but hold no line.
+    lines = status.where(F.col("status") == OK).groupBy("dataset", "period").agg(F.sum("n_lines").alias("n"))
+    emptied = lines.where("coalesce(n, 0) = 0 and period is not null").collect()
     paths = {}
     for ds, columns in sorted(dataset_columns(decoded).items()):
         path = f"{out_dir}/{ds}"
-        write_partitioned(landed_dataset(decoded, ds, reference_date, columns=columns), path)
+        rows = landed_dataset(decoded, ds, reference_date, columns=columns)
+        write_partitioned(rows, path)
+        for r in emptied:
+            if r["dataset"] == ds:
+                rows.drop("period").limit(0).write.mode("overwrite").parquet(f"{path}/period={r['period']}")
         paths[ds] = path
     return paths
 

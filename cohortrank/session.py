@@ -12,7 +12,8 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting points at storage every executor can reach.  Only when
-    it is unset (a local test session) is a fresh temporary folder taken and set.
+    it is unset in a local session is a fresh temporary folder taken and set; on a
+    cluster that raises, as executors do not see each other's temporary folders.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -20,6 +21,8 @@ def work_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="cohortrank-")
         sc.setCheckpointDir(root)
     elif not sc.getCheckpointDir():

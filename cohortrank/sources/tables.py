@@ -75,18 +75,23 @@ def read_table_by_path(
     schema: StructType | None = None,
     fmt: str | None = None,
     nan_as_null: bool = True,
+    text_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Read a stage table: Parquet when ``path`` ends in '.parquet', else text with header.
 
     Text is read with ``schema`` (the stage table's types, so ids keep leading zeros and
-    months stay text); NaN in floating columns is read as null unless ``nan_as_null`` is off.
+    months stay text). Without one the types are inferred, except that ``text_columns`` stay text. NaN in floating columns is read as null unless ``nan_as_null`` is off.
     """
     fmt = fmt or ("parquet" if path.endswith(".parquet") else "csv")
     if fmt == "parquet":
         df = spark.read.parquet(path)
     else:
         reader = spark.read.options(**CSV_READ_OPTIONS)
-        df = reader.schema(schema).csv(path) if schema is not None else reader.option("inferSchema", "true").csv(path)
+        if schema is None:
+            schema = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(path).schema
+            for c in text_columns:
+                schema = _force_string(schema, c)
+        df = reader.schema(schema).csv(path)
         df = _restore_empty(df)
     floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
     if floats and nan_as_null:

@@ -7,7 +7,7 @@ import zipfile
 
 from cohortrank.plans.ingest import land_archives
 from cohortrank.sources.fetch import download_archives
-from cohortrank.sources.tables import read_partitioned
+from cohortrank.sources.tables import read_partitioned, read_table_by_path, write_table
 
 
 def test_download_and_land_local_archives(spark):
@@ -35,3 +35,28 @@ def test_no_success_means_no_dataset_folder(spark):
     out = tempfile.mkdtemp()
     assert land_archives(spark, table, out, "2026-01-12") == {}
     assert not os.path.exists(os.path.join(out, "filings"))
+
+
+def test_a_later_delivery_without_lines_empties_its_period_only(spark):
+    def table(*lots):
+        rows = []
+        for i, (period, text) in enumerate(lots):
+            buf = io.BytesIO()
+            with zipfile.ZipFile(buf, "w") as z:
+                z.writestr("holdings.csv", text)  # made-up files
+            rows.append((i, "filings", period, f"lot-{period}.zip", buf.getvalue()))
+        return spark.createDataFrame(rows, "archive_id long, dataset string, period string, file_name string, content binary")
+
+    out = tempfile.mkdtemp()
+    land_archives(spark, table(("202501", 'fund;value\nF1;1\n"x"y;2\n'), ("202502", 'fund;value\nF2;2\n"x"y;2\n')), out, "2026-01-12")
+    paths = land_archives(spark, table(("202502", "fund;value\n")), out, "2026-01-13")
+    rows = [tuple(r) for r in read_partitioned(spark, paths["filings"]).select("fund", "value", "period").collect()]
+    assert rows == [("F1", "1", "202501")]
+    dropped = spark.read.parquet(f"{out}/_malformed").where("line_no is not null")
+    assert [str(r["period"]) for r in dropped.collect()] == ["202501"]
+
+
+def test_ids_and_months_in_text_tables_stay_text(spark):
+    path = f"{tempfile.mkdtemp()}/scores.csv"
+    write_table(spark.createDataFrame([("007", "202501", 0.5)], "fund string, period string, score double"), path, "csv")
+    assert [tuple(r) for r in read_table_by_path(spark, path, text_columns=["fund", "period"]).collect()] == [("007", "202501", 0.5)]
