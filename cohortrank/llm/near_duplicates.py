@@ -13,6 +13,10 @@ that links connect. The steps:
    links. Families are cut into parts of bounded size. The members that are most often
    others' nearest neighbour, the hubs, go to every part of their family.
 4. Within a part, links are confirmed on the full sets; parts are joined through their hubs.
+5. A divided family may hold further links between its parts. Members outside the family's
+   largest group visit every other part that holds one of their rarest shingles, and are
+   compared there on the full sets. Two linked sets always share such a shingle, so no link
+   within a family is missed.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from cohortrank.llm.graph import components
-from cohortrank.llm.words import ORDER_VALUES, chunks, constants, mix
+from cohortrank.llm.words import ORDER_VALUES, chunks, constants, mix, signed
 from cohortrank.plans.common import read_table
 from cohortrank.session import cut_lineage
 
@@ -39,6 +43,10 @@ FAMILY_AGREEMENT = 0.6
 PART_DOCUMENTS = 1000
 PART_SHINGLES = 1_000_000
 HUBS = 64
+#: Members whose shingles are counted to tell rare from common ones. Any order of shingles
+#: finds all links; a good one saves visits.
+COUNTED_DOCUMENTS = 20_000
+COUNTERS = 1 << 18
 
 _MULTIPLIERS = (constants(SIGNATURE, 5) | np.uint64(1)).astype(np.uint32) | np.uint32(1)
 _OFFSETS = constants(SIGNATURE, 7).astype(np.uint32)
@@ -134,6 +142,59 @@ def _confirm(table: pa.Table) -> pa.Table:
     return pa.table({"a": ids[linked], "b": ids[group[linked]]}, schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for s in shingle_sets(batch.column(0)):
+            np.add.at(total, (s % np.uint64(COUNTERS)).astype(np.int64), 1)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+
+def _rarest(common: np.ndarray):
+    """The shingles of each set of which a linked set must hold one.
+
+    In a fixed order of all shingles, the first one that two linked sets share is among the
+    first quarter of either set, and among the first seventh of the smaller one (``early``).
+    """
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, early, rows = [np.zeros(0, np.uint64)], [np.zeros(0, bool)], []
+            for s in shingle_sets(batch.column("text")):
+                n = len(s) - -(-3 * len(s) // 4) + 1 if len(s) else 0
+                found.append(s[np.lexsort((s, common[(s % np.uint64(COUNTERS)).astype(np.int64)]))[:n]])
+                early.append(np.arange(n) <= len(s) - -(-6 * len(s) // 7))
+                rows.append(n)
+            at = pa.array(np.repeat(np.arange(len(rows)), rows))
+            columns = [batch.column(c).take(at) for c in ("doc_id", "family", "part", "root")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(signed(np.concatenate(found))), pa.array(np.concatenate(early))], ["doc_id", "family", "part", "root", "shingle", "early"])
+
+    return rarest
+
+
+def _compare_visitors(table: pa.Table) -> pa.Table:
+    """Pairs of groups linked by a visitor and a member of the part, from exact similarities of the full sets."""
+    root, visits = np.asarray(table.column("root")), np.asarray(table.column("visits"))
+    sets = list(shingle_sets(table.column("text")))
+    size = np.array([len(s) for s in sets], np.int64)
+    hosts = np.flatnonzero(~visits)
+    values, number = np.unique(np.concatenate([np.zeros(0, np.uint64), *(sets[i] for i in hosts)]), return_inverse=True)
+    holders = np.repeat(np.arange(len(hosts)), size[hosts])[np.argsort(number, kind="stable")]
+    start = np.concatenate([[0], np.cumsum(np.bincount(number, minlength=len(values)))])
+    pairs = set()
+    for i in np.flatnonzero(visits):
+        at = np.searchsorted(values, sets[i])
+        mine = at[values[np.minimum(at, len(values) - 1)] == sets[i]] if len(values) else at[:0]
+        length = start[mine + 1] - start[mine]
+        places = np.arange(length.sum()) + np.repeat(start[mine] - np.cumsum(length) + length, length)
+        shared = np.bincount(holders[places], minlength=len(hosts))
+        linked = (100 * shared >= 75 * (size[hosts] + size[i] - shared)) & (size[hosts] > 0)
+        pairs.update((int(root[i]), int(r)) for r in np.unique(root[hosts[linked]]) if r != root[i])
+    a, b = zip(*pairs) if pairs else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs(doc_id, text)``.
 
@@ -157,10 +218,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
     ranged = orders.repartitionByRange("tree", "row_order").sortWithinPartitions("tree", "row_order")
     near = cut_lineage(ranged.mapInArrow(_nearest, "a bigint, b bigint").groupBy("a", "b").count())
-    parts = _parts(components(near), near, folded)
+    parts = cut_lineage(_parts(components(near), near, folded))
     texts = parts.join(docs, "doc_id").select("family", "part", "doc_id", "text")
     links = texts.groupBy("family", "part").applyInArrow(_confirm, "a bigint, b bigint")
-    roots = components(links).withColumnRenamed("node", "first_id")
+    roots = _joined_across_parts(components(links), parts, docs).withColumnRenamed("node", "first_id")
     groups = folded.select("set_key", "first_id").join(roots, "first_id", "left")
     found = F.coalesce("root", "first_id", "doc_id")
     return marks.join(groups, "set_key", "left").select(
@@ -169,21 +230,67 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def _parts(families: DataFrame, near: DataFrame, folded: DataFrame) -> DataFrame:
-    """``doc_id, family, part``: each member once, and the hubs of a divided family in all its parts."""
+    """``doc_id, family, part, parts, home, n_shingles``: each member in its home part, and the hubs of a divided family also in all others."""
     members = cut_lineage(
         families.join(folded.select(F.col("first_id").alias("node"), "n_shingles"), "node").join(
             near.groupBy(F.col("b").alias("node")).agg(F.sum("count").alias("chosen")), "node", "left"
         )
     )
-    sizes = members.groupBy("root").agg(
-        F.ceil(F.greatest(F.count("*") / PART_DOCUMENTS, F.sum("n_shingles") / PART_SHINGLES)).cast("int").alias("parts")
-    )
-    placed = members.join(sizes, "root")
+    sizes = members.groupBy("root").agg(_tasks().alias("parts"))
+    placed = members.join(sizes, "root").withColumn("own", F.expr("int(pmod(xxhash64(node), parts))"))
     rank = F.row_number().over(Window.partitionBy("root").orderBy(F.desc_nulls_last("chosen"), "node"))
     hubs = placed.where("parts > 1").withColumn("rank", rank).where(F.col("rank") <= HUBS)
-    own = placed.select(F.col("node").alias("doc_id"), F.col("root").alias("family"), F.expr("int(pmod(xxhash64(node), parts))").alias("part"))
-    everywhere = hubs.select(F.col("node").alias("doc_id"), F.col("root").alias("family"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    return own.union(everywhere).distinct()
+    row = lambda part, home: [F.col("node").alias("doc_id"), F.col("root").alias("family"), part.alias("part"), "parts", F.lit(home).alias("home"), "n_shingles"]
+    elsewhere = hubs.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("part <> own")
+    return placed.select(row(F.col("own"), True)).union(elsewhere.select(row(F.col("part"), False)))
+
+
+def _tasks():
+    """Into how many tasks of bounded size a group of documents is cut."""
+    return F.ceil(F.greatest(F.count("*") / PART_DOCUMENTS, F.sum("n_shingles") / PART_SHINGLES)).cast("int")
+
+
+def _joined_across_parts(roots: DataFrame, parts: DataFrame, docs: DataFrame) -> DataFrame:
+    """``roots(node, root)`` after also following the links between different parts of a family.
+
+    Of two linked members in different groups, one at least is outside the family's largest
+    group, so only such members are sent to other parts.
+    """
+    divided = parts.where("home and parts > 1").select("doc_id", "family", "part", "n_shingles")
+    if divided.isEmpty():
+        return roots
+    roots = cut_lineage(roots)
+    divided = divided.join(roots.withColumnRenamed("node", "doc_id"), "doc_id")
+    largest = divided.groupBy("family", "root").count().groupBy("family").agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("groups"))
+    members = cut_lineage(divided.join(largest.where("groups > 1").drop("groups"), "family"))
+    n = members.count()
+    if not n:
+        return roots
+    texts = members.join(docs, "doc_id")
+    common = np.zeros(COUNTERS, np.int64)
+    counted = texts.select("text").sample(min(1.0, COUNTED_DOCUMENTS / n), seed=3).mapInArrow(_counted, "counter bigint, n bigint")
+    counts = counted.groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    common[np.asarray(counts.column("counter")).astype(np.int64)] = np.asarray(counts.column("n"))
+    schema = "doc_id bigint, family bigint, part int, root bigint, shingle bigint, early boolean"
+    rarest = lambda rows: rows.select("doc_id", "family", "part", "root", "text").mapInArrow(_rarest(common), schema)
+    held = rarest(texts).groupBy("family", "shingle", F.col("part").alias("host")).agg(
+        F.max("early").alias("host_early"), F.min("root").alias("least"), F.max("root").alias("most")
+    )
+    visits = (
+        rarest(texts.where("root <> largest"))
+        .join(held, ["family", "shingle"])
+        .where("part <> host and (early or host_early) and (least <> root or most <> root)")
+        .select("doc_id", "family", F.col("host").alias("part"))
+        .distinct()
+    )
+    visits = cut_lineage(visits.join(members.select("doc_id", "root", "n_shingles"), "doc_id"))
+    lots = visits.groupBy("family", "part").agg(_tasks().alias("lots"))
+    row = lambda lot, visiting: ["doc_id", "family", "part", "root", lot.alias("lot"), F.lit(visiting).alias("visits")]
+    guests = visits.join(lots, ["family", "part"]).select(row(F.expr("int(pmod(xxhash64(doc_id, 1), lots))"), True))
+    hosts = members.join(lots, ["family", "part"]).select(row(F.explode(F.sequence(F.lit(0), F.col("lots") - 1)), False))
+    met = guests.union(hosts).join(docs, "doc_id").select("family", "part", "lot", "root", "visits", "text")
+    joined = components(met.groupBy("family", "part", "lot").applyInArrow(_compare_visitors, "a bigint, b bigint"))
+    return roots.join(joined.select(F.col("node").alias("root"), F.col("root").alias("joined")), "root", "left").select("node", F.coalesce("joined", "root").alias("root"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,17 @@ def test_divided_families_are_joined_through_hubs(spark, monkeypatch):
     assert {r["component_id"] for r in got} == {0} and sum(r["kept"] for r in got) == 1
 
 
+def test_links_between_parts_without_a_hub(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART_DOCUMENTS", 5)
+    monkeypatch.setattr(near_duplicates, "HUBS", 1)
+    frame = sentence(5, 160)
+    rows = [(i, edited(f"{frame} {sentence(1000 + i // 2, 40)}", i, i % 2)) for i in range(40)]
+    want = expected_groups(rows)
+    assert len(set(want.values())) == 20
+    got = near_duplicates.near_duplicate_groups(table(spark, rows)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == want
+
+
 def test_empty_tables(spark):
     assert near_duplicates.near_duplicate_groups(table(spark, [])).count() == 0
     assert repeated_text.without_repeats(table(spark, [])).count() == 0
