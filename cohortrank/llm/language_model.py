@@ -1,8 +1,8 @@
 """Log-likelihood of whole texts under a language model learnt from the corpus.
 
 The probability of a word is that of its class after all earlier words of the text, times
-the word's share of the class. Classes follow from how a word is written (its last letters,
-a capital, a punctuation mark), so no table of words is needed to find them. A gated recurrent
+the word's share of the class. Words are read with A to Z in lower case. Classes follow from how a
+word is written (its last letters, a punctuation mark), so no table of words is needed to find them. A gated recurrent
 network gives the classes' probabilities; word counts over all training texts give the shares.
 
 Word counts do not fit into one task. Documents are dealt to blocks of bounded size, and each
@@ -37,19 +37,18 @@ _ENDINGS[list(b".,;:!?")] = True
 
 
 def word_classes(c: Chunk) -> np.ndarray:
-    """A class from 1 up for each word, from its last two letters, a first capital and a final mark."""
+    """A class from 1 up for each word, from its last two letters and a final mark."""
     mark = _ENDINGS[c.data[c.end - 1]]
     last = np.maximum(c.end - 1 - mark, c.begin)
     code = c.data[last].astype(np.uint64) | c.data[np.maximum(last - 1, c.begin)].astype(np.uint64) << np.uint64(8)
-    capital = (c.data[c.begin] >= 65) & (c.data[c.begin] <= 90)
-    code |= mark.astype(np.uint64) << np.uint64(16) | capital.astype(np.uint64) << np.uint64(17)
+    code |= mark.astype(np.uint64) << np.uint64(16)
     return (mix(code) % np.uint64(recurrent.CLASSES - 1)).astype(np.int64) + 1
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Fingerprints and classes of all tokens, and the texts' edges. Each text ends with END."""
     words, classes, edges, total = [], [], [np.zeros(1, np.int64)], 0
-    for c in chunks(texts):
+    for c in chunks(texts, lower=True):
         words.append(np.insert(c.hashes, c.bounds[1:], END))
         classes.append(np.insert(word_classes(c), c.bounds[1:], 0))
         edges.append(total + c.bounds[1:] + np.arange(1, c.texts + 1))

@@ -67,7 +67,7 @@ def test_scores_of_small_texts(spark):
     rows = documents()
     docs = table(spark, rows)
     got = language_model.scores(docs.select("doc_id", "text"), docs.where("doc_id < 40").select("text")).collect()
-    tokens = lambda text: [*(text or "").encode().split(), None]
+    tokens = lambda text: [*(text or "").encode().lower().split(), None]
     counts = Counter(t for i, text in rows if i is not None and i < 40 for t in tokens(text))
     n, v = sum(counts.values()), len(counts)
     texts = dict(rows)
