@@ -53,12 +53,11 @@ def closest(item: str, text: str) -> tuple[int, int]:
     return best, end
 
 
-def _search(items: list[tuple[int, str]]):
+def _search(items: list[tuple[int | None, str]]):
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = dict(items)
-        allowed = {k: len(item) // CHARACTERS_PER_EDIT for k, item in items}
+        allowed = [len(item) // CHARACTERS_PER_EDIT for _, item in items]
         owners: dict[str, list[tuple[int, int]]] = defaultdict(list)
-        for k, item in items:
+        for k, (_, item) in enumerate(items):
             for place, piece in pieces(item, allowed[k]):
                 owners[piece].append((k, place + len(piece) - 1))
         automaton = ahocorasick.Automaton()
@@ -74,7 +73,7 @@ def _search(items: list[tuple[int, str]]):
                     for k, place in owner:
                         starts[k].add(last - place)
                 for k, where in starts.items():
-                    item, edits, checked, hits = texts[k], allowed[k], -1, []
+                    (item_id, item), edits, checked, hits = items[k], allowed[k], -1, []
                     for start in sorted(where):
                         if start <= checked:
                             continue
@@ -84,7 +83,7 @@ def _search(items: list[tuple[int, str]]):
                         if distance <= edits:
                             hits.append((distance, begin + end))
                     if hits:
-                        rows.append((doc_id, k, len(hits), *min(hits)))
+                        rows.append((doc_id, item_id, len(hits), *min(hits)))
             names = ["doc_id", "item", "places", "distance", "stop"]
             columns = zip(*rows) if rows else [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], names)
@@ -98,14 +97,16 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``places`` counts the stretches that match, ``distance`` is the least number of edits, and
     ``stop`` the end of the closest stretch in the text with single spaces. Items are read in
     blocks of bounded size, and all documents pass each block. Null and empty texts hold
-    nothing, and null or empty items are in nothing; a repeated document gives its rows again,
-    repeated items count once. Other columns are not read.
+    nothing, and items with a null or empty text are in nothing; a repeated document gives its
+    rows again. Items may share an id or have none: each distinct text of an id is an item of its
+    own, and repeated items count once. Other columns are not read.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = "doc_id bigint, item bigint, places bigint, distance bigint, stop bigint"
-    result, block, size = texts.sparkSession.createDataFrame([], schema), [], 0
-    for item_id, text in benchmark.where("item_id is not null").select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).distinct().toLocalIterator():
-        if item := plain(text):
+    result, block, size, seen = texts.sparkSession.createDataFrame([], schema), [], 0, set()
+    for item_id, text in benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).distinct().toLocalIterator():
+        if (item := plain(text)) and (item_id, item) not in seen:
+            seen.add((item_id, item))
             if size + len(item) > BLOCK_CHARACTERS and block:
                 result = result.union(texts.mapInArrow(_search(block), schema))
                 block, size = [], 0

@@ -67,6 +67,14 @@ def test_closest_stretch():
         assert decontamination.closest(item, text)[0] == distance(item, text)
 
 
+def test_items_with_a_shared_or_missing_id(spark):
+    items = [(1, sentence(80, 20)), (1, sentence(81, 20)), (1, sentence(81, 20).upper()), (None, sentence(82, 20))]
+    rows = [(i, f"before {text} after") for i, (_, text) in enumerate(items)] + [(9, sentence(83, 50))]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    got = decontamination.leaked_items(table(spark, rows), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"] or 0) for r in got) == [(0, 1), (1, 1), (2, 1), (3, 0)]
+
+
 def test_leaks_with_edits(spark):
     item = sentence(77, 30)
     changed = item[:20] + "?" + item[21:60] + item[63:]
