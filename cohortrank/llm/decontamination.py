@@ -14,6 +14,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from cohortrank.llm.keys import document_key
 from cohortrank.plans.common import read_table
 
 #: One edit is allowed for so many characters of an item.
@@ -119,8 +120,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, unchanged."""
-    leaks = leaked_items(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("document_key", document_key())
+    leaks = leaked_items(keyed.select(F.col("document_key").alias("doc_id"), "text"), benchmark)
+    return keyed.join(leaks.select(F.col("doc_id").alias("document_key")).distinct(), "document_key", "left_anti").select(docs.columns)
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

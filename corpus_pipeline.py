@@ -12,6 +12,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cohortrank.llm.decontamination import clean_documents
+from cohortrank.llm.keys import document_key
 from cohortrank.llm.near_duplicates import near_duplicate_groups
 from cohortrank.llm.packing import pack, word_tokenizer
 from cohortrank.llm.quality_rules import good_documents
@@ -26,9 +27,10 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, and one of several rows with the same id."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept.withColumnRenamed("doc_id", "kept_id"), F.col("doc_id").eqNullSafe(F.col("kept_id"))).select(docs.columns).dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates, and one of several rows with the same id. Rows without an id count as documents by their text."""
+    keyed = docs.withColumn("document_key", document_key())
+    kept = near_duplicate_groups(keyed.select(F.col("document_key").alias("doc_id"), "text")).where("kept")
+    return keyed.join(kept.select(F.col("doc_id").alias("document_key")).distinct(), "document_key").dropDuplicates(["document_key"]).select(docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
