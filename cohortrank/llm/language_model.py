@@ -26,9 +26,8 @@ from cohortrank.session import cut_lineage
 #: The end of a text, among the fingerprints of words.
 END = np.uint64(1)
 #: The network is first trained on about so many documents by one task, then in parallel on
-#: one in TRAINING_SHARE of all, which grows with the corpus, and averaged.
+#: all training texts, and averaged.
 FIRST_DOCUMENTS = 300
-TRAINING_SHARE = 16
 FIRST_UPDATES = 400
 UPDATES = 50
 
@@ -72,8 +71,11 @@ def _requested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), block)), pa.array(signed(words))], ["block", "word"])
 
 
-def train_network(texts: DataFrame, share: int = TRAINING_SHARE) -> recurrent.Weights:
-    """Network weights from a table with the column ``text``; those of an untrained network if it has no rows."""
+def train_network(texts: DataFrame) -> tuple[recurrent.Weights, int]:
+    """Network weights from a table with the column ``text``, and the number of tokens that the parallel pass read.
+
+    Without rows, the weights are those of an untrained network.
+    """
 
     def trainer(weights: np.ndarray, updates: int):
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,16 +87,17 @@ def train_network(texts: DataFrame, share: int = TRAINING_SHARE) -> recurrent.We
 
         return train
 
-    def averaged(sample: DataFrame, start: np.ndarray, updates: int) -> np.ndarray:
+    def averaged(sample: DataFrame, start: np.ndarray, updates: int) -> tuple[np.ndarray, int]:
         found = sample.mapInArrow(trainer(start, updates), "weights array<double>, tokens double")
-        value = found.select("tokens", F.posexplode("weights").alias("i", "value")).groupBy("i").agg(F.sum(F.col("value") * F.col("tokens")) / F.sum("tokens"))
+        value = found.select("tokens", F.posexplode("weights").alias("i", "value")).groupBy("i").agg((F.sum(F.col("value") * F.col("tokens")) / F.sum("tokens")).alias("value"), F.sum("tokens").alias("tokens"))
         rows = value.toArrow().sort_by("i")
-        return np.asarray(rows.column(1)) if len(rows) else start
+        return (np.asarray(rows.column("value")), int(rows.column("tokens")[0].as_py())) if len(rows) else (start, 0)
 
     rows = texts.count()
     first = texts.sample(min(1.0, FIRST_DOCUMENTS / max(rows, 1)), seed=3).repartition(1)
-    weights = averaged(first, recurrent.flat(recurrent.fresh()), FIRST_UPDATES)
-    return recurrent.shaped(averaged(texts.sample(1 / share, seed=5), weights, UPDATES))
+    weights, _ = averaged(first, recurrent.flat(recurrent.fresh()), FIRST_UPDATES)
+    weights, tokens = averaged(texts, weights, UPDATES)
+    return recurrent.shaped(weights), tokens
 
 
 def scores(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -110,7 +113,7 @@ def scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     mass = np.full(recurrent.CLASSES, 0.5)
     for r in sizes:
         mass[r["class"]] += r["n"] + 0.5 * r["words"]
-    weights = train_network(training)
+    weights, _ = train_network(training)
 
     def score(rows: pa.Table, counts: pa.Table) -> pa.Table:
         listed = np.asarray(counts.column("word")).astype(np.int64)

@@ -63,6 +63,12 @@ def test_gradients_equal_differences():
         assert np.isclose(found[name][at], (losses[0] - losses[1]) / 2e-5, rtol=1e-3, atol=1e-8)
 
 
+def test_network_reads_all_training_texts(spark):
+    texts = [text for _, text in documents()]
+    _, tokens = language_model.train_network(table(spark).select("text"))
+    assert tokens == sum(len((text or "").encode().split()) + 1 for text in texts)
+
+
 def test_scores_of_small_texts(spark):
     rows = documents()
     docs = table(spark, rows)
