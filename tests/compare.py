@@ -48,10 +48,10 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def assert_same_rows(spark_df, data_dir: str, sql: str, ordered: bool = False):
+def assert_same_rows(spark_df, data_dir: str, sql: str, ordered: bool = False, tables=PROJECT_TABLES):
     cols = spark_df.columns
     got = [tuple(r[c] for c in cols) for r in spark_df.collect()]
-    dcols, want = duck(data_dir, sql)
+    dcols, want = duck(data_dir, sql, tables)
     assert [c.lower() for c in dcols] == [c.lower() for c in cols], (dcols, cols)
     assert len(got) == len(want), (len(got), len(want))
     if not ordered:
