@@ -5,10 +5,11 @@
     python -m cohortrank.cli build    --manifest M --input-dir D --output F [--format parquet|csv]
     python -m cohortrank.cli score    --manifest M --input F --output F2 [--cohort COLUMN]
     python -m cohortrank.cli profile-score --manifest M --input F2 --output F3
-    python -m cohortrank.cli run      --manifest M --archives A --output-dir D [--reference-date YYYY-MM-DD]
+    python -m cohortrank.cli run      --manifest M --output-dir D [--archives A] [--reference-date YYYY-MM-DD]
 
-``fetch`` lands archives from a table of downloaded archives; ``download`` fetches the
-manifest's URLs first.  Every command exits with status 1 on a read or compute error.
+``run`` does everything from the manifest to the ranking. ``download`` only fetches the manifest's
+URLs; ``fetch`` lands archives from the table it leaves. Both, and ``run --archives``, land only
+the datasets and periods that the manifest names.  Every command exits with status 1 on a read or compute error.
 """
 
 from __future__ import annotations
@@ -53,7 +54,7 @@ def run(argv: Sequence[str]) -> int:
     for name in ("fetch", "run"):
         s = sub.add_parser(name)
         s.add_argument("--manifest", required=True)
-        s.add_argument("--archives", required=True, help="Parquet table of downloaded archives")
+        s.add_argument("--archives", required=name == "fetch", help="Parquet table of downloaded archives")
         s.add_argument("--output-dir", required=True)
         s.add_argument("--reference-date")
         s.add_argument("--cohort", default="reference_date")
@@ -87,12 +88,16 @@ def run(argv: Sequence[str]) -> int:
             download_archives(spark, cfg.get("fetch") or {}, staging=f"{args.output_dir}/archives")
         elif args.command == "fetch":
             from cohortrank.plans.ingest import land_archives
+            from cohortrank.plans.pipeline import listed_archives
 
-            land_archives(spark, spark.read.parquet(args.archives), args.output_dir, args.reference_date)
+            land_archives(spark, listed_archives(spark.read.parquet(args.archives), cfg), args.output_dir, args.reference_date)
         elif args.command == "run":
-            from cohortrank.plans.pipeline import run_ranking
+            from cohortrank.plans.pipeline import run_manifest, run_ranking
 
-            run_ranking(spark, spark.read.parquet(args.archives), args.output_dir, cfg, args.reference_date, args.cohort)
+            if args.archives:
+                run_ranking(spark, spark.read.parquet(args.archives), args.output_dir, cfg, args.reference_date, args.cohort)
+            else:
+                run_manifest(spark, cfg, args.output_dir, args.reference_date, cohort=args.cohort)
         elif args.command == "build":
             from cohortrank.plans.pipeline import build_features, validate_run
             from cohortrank.sources.tables import write_table
@@ -103,9 +108,10 @@ def run(argv: Sequence[str]) -> int:
             write_table(build_features(spark, landed, cfg), args.output, _fmt(args.output, args.format))
         elif args.command == "score":
             from cohortrank.operators.scoring import score_table
-            from cohortrank.sources.tables import read_table_by_path, write_table
+            from cohortrank.sources.tables import write_table
+            from cohortrank.sources.versions import read_stage_input
 
-            df = read_table_by_path(spark, args.input, fmt=args.input_format, text_columns=_text_columns(cfg))
+            df = read_stage_input(spark, args.input, fmt=args.input_format, text_columns=_text_columns(cfg))
             write_table(score_table(df, parse_scores(cfg.get("score") or {}), args.cohort), args.output, _fmt(args.output, args.format))
         elif args.command == "profile-score":
             from cohortrank.operators.ranking import profile_ranking

@@ -12,6 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INF = float("inf")
+#: A total this small beside the sum of its parts' sizes is what rounding leaves of parts that cancel out.
+ROUNDING = 1e-12
+
+
+def settled_total(values: Column) -> Column:
+    """The sum of ``values``, exactly 0 where they cancel out up to rounding."""
+    total = F.sum(values)
+    return F.when(F.abs(total) <= F.sum(F.abs(values)) * ROUNDING, F.lit(0.0)).otherwise(total)
 
 
 def weighted_share(part: Column, total: Column) -> Column:

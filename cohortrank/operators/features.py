@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from cohortrank.functions.adjust import FEATURE_ADJUSTMENTS, Adjustment, apply_adjustments
 from cohortrank.functions.flags import CREDIT_CLASSES, equality_flag, membership_flag
 from cohortrank.functions.numeric import num
-from cohortrank.functions.shares import concentration_index, weighted_share
+from cohortrank.functions.shares import concentration_index, settled_total, weighted_share
 from cohortrank.manifest import FeatureSpec
 
 # Default column names of the holdings dataset; every method takes them as arguments.
@@ -76,16 +76,12 @@ def _row_isin(col: str, values: Sequence[str]) -> Column:
 
 def _credit_share(values: Sequence[str] = CREDIT_CLASSES, class_col: str = CLASS_COL, value_col: str = VALUE_COL) -> Column:
     v = F.coalesce(num(value_col), F.lit(0.0))
-    part = F.sum(v * membership_flag(class_col, values))
-    total = F.sum(v)
-    return weighted_share(part, total)
+    return weighted_share(settled_total(v * membership_flag(class_col, values)), settled_total(v))
 
 
 def _related_share(flag_col: str = RELATED_COL, value_col: str = VALUE_COL, flag_value: str = "S") -> Column:
     v = F.coalesce(num(value_col), F.lit(0.0))
-    part = F.sum(v * equality_flag(flag_col, flag_value))
-    total = F.sum(v)
-    return weighted_share(part, total)
+    return weighted_share(settled_total(v * equality_flag(flag_col, flag_value)), settled_total(v))
 
 
 def issuer_positions(df: DataFrame, keys: Sequence[str], issuer_col: str = ISSUER_COL, value_col: str = VALUE_COL) -> DataFrame:
@@ -108,7 +104,7 @@ def issuer_concentration(
     pos = issuer_positions(df, keys, issuer_col, value_col)
     extra = [F.count("*").alias("__issuers")] if with_count else []
     return pos.groupBy(*keys).agg(
-        *extra, concentration_index(F.sum(F.col("position") * F.col("position")), F.sum("position")).alias("value")
+        *extra, concentration_index(F.sum(F.col("position") * F.col("position")), settled_total(F.col("position"))).alias("value")
     )
 
 
@@ -221,7 +217,9 @@ def feature_table(
     """
     keys = list(keys)
     registry.check(specs)
-    base = drop_null_keys(df, keys)
+    # Filings of some datasets have no asset class or related-party column: no line counts as either.
+    absent = [c for c in (CLASS_COL, RELATED_COL) if c not in df.columns]
+    base = drop_null_keys(df.withColumns({c: F.lit(None).cast("string") for c in absent}), keys)
     shared_issuer = {
         _issuer_column(s, registry.method(s.method)): s
         for s in specs
@@ -312,7 +310,7 @@ def issuer_weights(df: DataFrame, keys: Sequence[str], issuer_col: str = ISSUER_
     """
     keys = list(keys)
     pos = issuer_positions(drop_null_keys(df, keys), keys, issuer_col, value_col)
-    totals = pos.groupBy(*keys).agg(F.sum("position").alias("__total"))
+    totals = pos.groupBy(*keys).agg(settled_total(F.col("position")).alias("__total"))
     out = pos.join(totals, keys, "inner")
     return out.select(
         *keys,
@@ -325,5 +323,5 @@ def issuer_weights(df: DataFrame, keys: Sequence[str], issuer_col: str = ISSUER_
 def largest_issuer_share(df: DataFrame, keys: Sequence[str], issuer_col: str = ISSUER_COL, value_col: str = VALUE_COL) -> DataFrame:
     """keys + ``top_issuer_share`` = largest issuer position / total of issuer positions."""
     pos = issuer_positions(df, keys, issuer_col, value_col)
-    agg = pos.groupBy(*keys).agg(F.max("position").alias("__mx"), F.sum("position").alias("__t"))
+    agg = pos.groupBy(*keys).agg(F.max("position").alias("__mx"), settled_total(F.col("position")).alias("__t"))
     return agg.select(*keys, F.when(F.col("__t") != 0, F.col("__mx") / F.col("__t")).alias("top_issuer_share"))

@@ -4,8 +4,7 @@ Landed layout under an output folder::
 
     <out>/<dataset>/period=<YYYYMM>/part-*.parquet   all-string rows, period and reference_date
     <out>/_status/                                     one row per archive: ok, or failed with reason
-    <out>/_malformed/                                  one row per dropped line with its reason;
-                                                       a row without line number for an archive with none
+    <out>/_malformed/                                  one row per dropped line with its reason
 
 Landing writes each dataset in dynamic partition-overwrite mode, so a run replaces only
 the periods it fetched, a re-run replaces them again instead of appending, and a
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cohortrank.manifest import parse_fetch
 from cohortrank.plans.common import read_table
-from cohortrank.session import run_folder
+from cohortrank.session import path_exists, run_folder
 from cohortrank.sources.archives import (
     run_date,
     OK,
@@ -71,7 +70,7 @@ def ingest_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _log_failures(status: DataFrame) -> None:
-    for r in status.where(F.col("status") != OK).select("archive_id", "dataset", "period", "status").collect():
+    for r in status.where(F.col("status") != OK).select("archive_id", "dataset", "period", "status").toLocalIterator():
         log.warning("skipped archive %s (%s %s): %s", r["archive_id"], r["dataset"], r["period"], r["status"])
 
 
@@ -103,10 +102,14 @@ def land_archives(
     )
     by_period = status_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset", "period")
     by_period.parquet(f"{out_dir}/_status")
-    # Every archive has a row, so that each fetched period replaces its earlier ones.
-    dropped = status.select("archive_id", "dataset", "period").join(malformed_lines(decoded), "archive_id", "left")
+    dropped = status.select("archive_id", "dataset", "period").join(malformed_lines(decoded), "archive_id")
     by_period = dropped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset", "period")
     by_period.parquet(f"{out_dir}/_malformed")
+    # Fetched again without a dropped line: the earlier run's report of the period is emptied.
+    for r in status.groupBy("dataset", "period").agg(F.sum("n_dropped").alias("n")).where("coalesce(n, 0) = 0").collect():
+        folder = f"{out_dir}/_malformed/dataset={r['dataset']}/period={r['period']}"
+        if path_exists(spark, folder):
+            dropped.drop("dataset", "period").limit(0).write.mode("overwrite").parquet(folder)
     _log_failures(status)
     # Bounded by the fetched periods: those whose archives opened but hold no line.
     lines = status.where(F.col("status") == OK).groupBy("dataset", "period").agg(F.sum("n_lines").alias("n"))

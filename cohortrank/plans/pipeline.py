@@ -7,24 +7,18 @@ Stage tables under the output folder::
     features_scored/                 plus one z-score column per declared score
     features_profile_scored/         plus score_<profile> and rank_<profile>
 
-Each stage writes its table in replace mode and is read back by the next stage only
-after the write committed (Spark writes ``_SUCCESS`` last; a stage refuses an input
-without it).  A restarted run recomputes every stage from the landed data and
-replaces each table whole, so it ends identical to an uninterrupted run; landing
-replaces periods instead of appending to them.
-
-Run from the command line::
-
-    python -m cohortrank.plans.pipeline MANIFEST.yaml ARCHIVES_PARQUET OUT_DIR [REFERENCE_DATE]
+Each stage writes its table as a new version that is put in force only when it is complete, and
+the next stage reads the version in force. A stop part-way leaves the earlier table readable. A
+restarted run recomputes every stage from the landed data, so it ends identical to an
+uninterrupted run; landing replaces periods instead of appending to them.
 """
 
 from __future__ import annotations
 
 import logging
-import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cohortrank.manifest import SHIPPED_MANIFEST, parse_features, parse_profiles, parse_scores, profile_section
 from cohortrank.operators.features import DEFAULT_REGISTRY, MethodRegistry, combine_datasets, feature_table
@@ -33,27 +27,15 @@ from cohortrank.operators.scoring import check_scores, score_table
 from cohortrank.plans.common import read_table
 from cohortrank.plans.ingest import DEFAULT_REFERENCE_DATE, land_archives
 from cohortrank.session import run_folder
-from cohortrank.sources.tables import read_partitioned, read_table_by_path, write_table
+from cohortrank.sources.fetch import download_archives, expand_fetch
+from cohortrank.sources.tables import read_partitioned, write_table
+from cohortrank.sources.versions import publish, read_published
 
 log = logging.getLogger(__name__)
 
 STAGES = ("land", "features", "scores", "ranks")
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a table at ``path`` finished writing (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def read_stage(spark: SparkSession, path: str) -> DataFrame:
-    if not committed(spark, path):
-        raise RuntimeError(f"stage table {path} is missing or was not completely written")
-    return read_table_by_path(spark, path, fmt="parquet")
-
-
 def validate_run(cfg: Mapping, registry: MethodRegistry = DEFAULT_REGISTRY) -> None:
     """Fail before reading data on an unknown method, adjustment or score type, or an empty profile section."""
     feature = cfg.get("feature") or {}
@@ -90,24 +72,51 @@ def run_ranking(
     cohort: str = "reference_date",
     stop_after: str | None = None,
     registry: MethodRegistry = DEFAULT_REGISTRY,
+    round_places: int | None = None,
 ) -> DataFrame | None:
-    """Run every stage (or up to ``stop_after``) and return the ranked table read back."""
+    """Run every stage (or up to ``stop_after``) and return the ranked table read back.
+
+    If the manifest has a fetch section, only archives of its datasets and periods are landed.
+    ``round_places`` rounds profile scores before they are ranked.
+    """
     validate_run(cfg, registry)
+    archive_table = listed_archives(archive_table, cfg)
     landed = land_archives(spark, archive_table, f"{out_dir}/landed", reference_date)
     if stop_after == "land":
         return None
     features_path = f"{out_dir}/features"
-    write_table(build_features(spark, landed, cfg, registry), features_path)
+    publish(build_features(spark, landed, cfg, registry), features_path)
     if stop_after == "features":
         return None
     scored_path = f"{out_dir}/features_scored"
-    write_table(score_table(read_stage(spark, features_path), parse_scores(cfg["score"]), cohort), scored_path)
+    publish(score_table(read_published(spark, features_path), parse_scores(cfg["score"]), cohort), scored_path)
     if stop_after == "scores":
         return None
     ranked_path = f"{out_dir}/features_profile_scored"
     profiles = parse_profiles(profile_section({k: v for k, v in cfg.items() if k in ("profile", "profiles")}))
-    write_table(profile_ranking(read_stage(spark, scored_path), profiles), ranked_path)
-    return read_stage(spark, ranked_path)
+    return publish(profile_ranking(read_published(spark, scored_path), profiles, round_places=round_places), ranked_path)
+
+
+def listed_archives(archive_table: DataFrame, cfg: Mapping) -> DataFrame:
+    """The archives whose dataset and period the manifest's fetch section names; all if it has none."""
+    if not cfg.get("fetch"):
+        return archive_table
+    named = expand_fetch(archive_table.sparkSession, cfg["fetch"]).select("dataset", "period").distinct()
+    # As short as the manifest itself, so that archive bytes are not shuffled.
+    return archive_table.join(F.broadcast(named), ["dataset", "period"], "left_semi")
+
+
+def run_manifest(spark: SparkSession, cfg: Mapping, out_dir: str, reference_date: str | None = None, **options) -> DataFrame | None:
+    """The whole run from nothing but a manifest: download its archives, then :func:`run_ranking` on them.
+
+    A faulty manifest fails before anything is fetched. Archives that can't be fetched are logged
+    and skipped. ``options`` are those of :func:`run_ranking`.
+    """
+    validate_run(cfg, options.get("registry", DEFAULT_REGISTRY))
+    fetched = download_archives(spark, cfg.get("fetch") or {}, staging=f"{run_folder(spark, 'downloads')}/archives")
+    for r in fetched.where("content is null").select("url", "error").toLocalIterator():
+        log.warning("could not fetch %s: %s", r["url"], r["error"])
+    return run_ranking(spark, fetched.where("content is not null"), out_dir, cfg, reference_date, **options)
 
 
 def fund_ranking_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -124,27 +133,3 @@ def holdings_feature_build(spark: SparkSession, data_dir: str, out_path: str | N
     path = out_path or f"{run_folder(spark, 'features')}/features"
     DEFAULT_REGISTRY.check(shipped_features())
     return write_table(feature_table(positions(spark, data_dir), FUND_KEYS, list(shipped_features())), path)
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    argv = list(sys.argv[1:] if argv is None else argv)
-    if len(argv) < 3:
-        print(__doc__)
-        return 2
-    manifest_path, archives_path, out_dir = argv[:3]
-    reference_date = argv[3] if len(argv) > 3 else None
-    logging.basicConfig(level=logging.INFO)
-    try:
-        from cohortrank.manifest import load_manifest
-
-        cfg = load_manifest(manifest_path)
-        spark = SparkSession.builder.appName("cohortrank-ranking").getOrCreate()
-        run_ranking(spark, spark.read.parquet(archives_path), out_dir, cfg, reference_date)
-    except Exception:
-        log.exception("ranking run failed")
-        return 1
-    return 0
-
-
-if __name__ == "__main__":
-    sys.exit(main())

@@ -10,8 +10,8 @@ the first member whose name ends in '.csv' in any case, parse its lines with
 ``drop``     a dropped line with its reason
 
 Records are emitted in bounded batches, so an archive never has to fit in memory as a
-table.  The decoded records are materialised once (a checkpoint in the shared folder),
-and every report and landed dataset is then a plain DataFrame query over them: rows
+table.  The decoded records are written once to the shared folder, with a folder for each
+kind of record, so that looking up statuses or headers reads no data line.  Every report and landed dataset is then a plain DataFrame query over them: rows
 are mapped to columns by header name with JVM expressions, and rows of an archive that
 failed part-way are removed by a join with the ``ok`` statuses.
 """
@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortrank.session import cut_lineage, ship_with_tasks
+from cohortrank.session import run_folder, ship_with_tasks
 from cohortrank.sources import delimited
 from cohortrank.sources.delimited import parse_lines
 
@@ -41,7 +41,6 @@ DECODED_SCHEMA = (
 )
 _COLS = [f.split()[0] for f in DECODED_SCHEMA.split(", ")]
 BATCH_RECORDS = 20_000
-MAX_DECODE_TASKS = 100_000
 ARCHIVES_PER_BATCH = 1
 BROADCAST_ARCHIVES = 200_000
 
@@ -116,7 +115,7 @@ def decode_archives(archives: DataFrame, materialise: bool = True) -> DataFrame:
     src = archives.select("archive_id", "dataset", "period", "file_name", "content")
     # Archives are large and unsplittable: spread them over about two tasks per core.
     n_archives = archives.select("archive_id").count()
-    parts = max(1, min(n_archives, 2 * spark.sparkContext.defaultParallelism, MAX_DECODE_TASKS))
+    parts = max(1, min(n_archives, 2 * spark.sparkContext.defaultParallelism))
     src = src.repartition(parts, "archive_id")
     ship_with_tasks(delimited, sys.modules[__name__])
     decoded = src.mapInPandas(_decode_batches, DECODED_SCHEMA)
@@ -126,13 +125,15 @@ def decode_archives(archives: DataFrame, materialise: bool = True) -> DataFrame:
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     previous = spark.conf.get(key, None)
     spark.conf.set(key, str(ARCHIVES_PER_BATCH))
+    path = run_folder(spark, "decoded")
     try:
-        return cut_lineage(decoded)
+        decoded.write.partitionBy("record").parquet(path)
     finally:
         if previous is None:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, previous)
+    return spark.read.schema(decoded.schema).parquet(path)
 
 
 def archive_status(decoded: DataFrame) -> DataFrame:
