@@ -36,18 +36,35 @@ REACH = 8
 #: Entries of the flag tables that tasks receive, one byte each.
 MOST_FLAGS = 1 << 25
 #: Phrases held by a task before equal ones are folded.
-HELD = 1 << 20
+HELD = 1 << 19
+COPIED_ROWS = 256
 
 FREQUENT, GROWING, REPORTABLE = 1, 2, 4
 
 #: Marks and line ends close a piece; all are read as line feeds.
-_PIECES = LOWER.copy()
-_PIECES[list(b".,;:!?\x0b\x0c\r")] = 10
+_PIECES = LOWER.tobytes().translate(bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9))
 
 
-def _joined(head: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Fingerprints of phrases from those of all words but the last, and of the last."""
-    return mix(head * np.uint64(0x9E3779B97F4A7C15) + last)
+# The multipliers of xxHash, and where Spark's xxhash64 starts.
+_P1, _P2, _P3, _P4, _P5 = (np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+_START = np.uint64(42)
+
+
+def _turned(x: np.ndarray, bits: int) -> np.ndarray:
+    return x << np.uint64(bits) | x >> np.uint64(64 - bits)
+
+
+def _hashed(value: np.ndarray, seed: np.ndarray | np.uint64) -> np.ndarray:
+    """xxHash of one 64-bit value for each seed."""
+    x = _turned((seed + _P5 + np.uint64(8)) ^ _turned(value * _P2, 31) * _P1, 27) * _P1 + _P4
+    x = (x ^ x >> np.uint64(33)) * _P2
+    x = (x ^ x >> np.uint64(29)) * _P3
+    return x ^ x >> np.uint64(32)
+
+
+def _joined(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    """Fingerprints of phrases from those without their last and without their first word, as Spark's xxhash64 of both."""
+    return _hashed(tail, _hashed(head, _START))
 
 
 class Phrases:
@@ -63,7 +80,7 @@ class Phrases:
         words = mix(chunk.hashes ^ self.language.view(np.uint64))
         self.of = {1: words}
         for m in range(2, LONGEST + 1):
-            self.of[m] = _joined(self.of[m - 1][:-1], words[m - 1 :]) if len(words) >= m else words[:0]
+            self.of[m] = _joined(self.of[m - 1][:-1], self.of[m - 1][1:])
 
     def whole(self, m: int) -> np.ndarray:
         """Which runs of ``m`` words lie within one piece."""
@@ -71,12 +88,17 @@ class Phrases:
 
 
 def _phrases(batch: pa.RecordBatch) -> Iterator[Phrases]:
-    """The phrases of a batch of ``language, text``."""
+    """The phrases of a batch of ``language, text``, a few rows at a time, as texts are copied on the way."""
+    for first in range(0, len(batch), COPIED_ROWS):
+        yield from _phrases_of_rows(batch.slice(first, COPIED_ROWS))
+
+
+def _phrases_of_rows(batch: pa.RecordBatch) -> Iterator[Phrases]:
     languages = np.asarray(batch.column(0))
     texts = batch.column(1).cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]] if len(texts) else np.zeros(0, np.uint8)
-    plain = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets - offsets[0]), pa.py_buffer(_PIECES[data])])
+    data = memoryview(texts.buffers()[2] or b"")[offsets[0] : offsets[-1]] if len(texts) else b""
+    plain = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets - offsets[0]), pa.py_buffer(bytes(data).translate(_PIECES))])
     for chunk in chunks(plain):
         yield Phrases(chunk, languages[chunk.first : chunk.first + chunk.texts])
 
@@ -94,15 +116,15 @@ def _folded(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
     return [phrase[at], head[at], tail[at], np.add.reduceat(count[order], first) if len(first) else count]
 
 
-def _counted(texts: DataFrame, m: int, wanted) -> DataFrame:
+def _counted(texts: DataFrame, m: int, wanted, least_count: int = 1) -> DataFrame:
     """``phrase, head, tail, n`` of the phrases of ``m`` words that ``wanted`` picks: head lacks the last word, tail the first.
 
-    A single word has its language as head.
+    A single word has its language as head and itself as tail.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        row = lambda columns: pa.RecordBatch.from_arrays([pa.array(signed(c)) for c in columns], ["phrase", "head", "tail", "n"])
+        row = lambda columns: pa.RecordBatch.from_arrays([pa.array(signed(c)) for c in columns[1:]], ["head", "tail", "n"])
         for batch in batches:
             for p in _phrases(batch):
                 at = np.flatnonzero(p.whole(m) & wanted(p))
@@ -118,8 +140,10 @@ def _counted(texts: DataFrame, m: int, wanted) -> DataFrame:
         if held:
             yield row(_folded(held))
 
-    rows = texts.mapInArrow(count, "phrase bigint, head bigint, tail bigint, n bigint")
-    return rows.groupBy("phrase").agg(F.sum("n").alias("n"), F.first("head").alias("head"), F.first("tail").alias("tail"))
+    # Tasks have added up what they can, so rows are shuffled before Spark adds up the rest.
+    rows = texts.mapInArrow(count, "head bigint, tail bigint, n bigint").repartition("head", "tail")
+    total = rows.groupBy("head", "tail").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+    return total.withColumn("phrase", F.col("tail") if m == 1 else F.xxhash64("head", "tail"))
 
 
 def _flags(marked: DataFrame, spread: int = 8) -> np.ndarray:
@@ -182,7 +206,7 @@ def _grown(texts: DataFrame, m: int, pair_flags: np.ndarray, shorter_flags: np.n
             keep &= frequent[k : k + n]
         return keep
 
-    return _counted(texts, m, wanted).where(F.col("n") >= least_count)
+    return _counted(texts, m, wanted, least_count)
 
 
 def _search(texts: DataFrame, pairs: DataFrame, bars: DataFrame, least_count: int) -> DataFrame:
@@ -195,8 +219,9 @@ def _search(texts: DataFrame, pairs: DataFrame, bars: DataFrame, least_count: in
     open_ends = scored.where("n_head is not null and n_tail is null").join(bars, "language").where(_score("n", "first", "n") >= F.col("bar"))
     missing = cut_lineage(open_ends.select(F.col("tail").alias("phrase"), F.lit(FREQUENT).alias("flag")).distinct())
     if not missing.isEmpty():
-        flags = _flags(missing)
-        ends = _counted(texts, 3, lambda p: _flagged(flags, p.of[3]) > 0).join(missing.select("phrase"), "phrase")
+        flags = _flags(missing, spread=64)
+        # As parts of frequent phrases they are frequent themselves.
+        ends = _counted(texts, 3, lambda p: _flagged(flags, p.of[3]) > 0, least_count).join(missing.select("phrase"), "phrase")
         scored = cut_lineage(_with_parts(fours, triples.unionByName(_with_parts(ends, pairs, 3)), 4))
     longer = triples.unionByName(scored)
     around = longer.select(F.explode(F.array("head", "tail")).alias("phrase"), "n").groupBy("phrase").agg(F.max("n").alias("around"))
@@ -253,7 +278,7 @@ def collocations(docs: DataFrame, least_count: int = LEAST_COUNT, reported: int
         known = _flagged(word_flags, p.of[1]) > 0
         return known[:-1] & known[1:]
 
-    pairs = cut_lineage(_with_parts(_counted(texts, 2, pair).where(F.col("n") >= least_count), frequent, 2))
+    pairs = cut_lineage(_with_parts(_counted(texts, 2, pair, least_count), frequent, 2))
     reach = REACH * reported
     bars = cut_lineage(_bars(pairs, reach))
     while True:
