@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cohortrank.llm.words import chunks
@@ -35,21 +36,28 @@ _LETTER[97:123] = np.arange(97, 123)
 
 
 def ngram_counts(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Rows of n-gram counts, for some texts at a time and in their order."""
-    for c in chunks(texts):
+    """Rows of n-gram counts, for some texts at a time and in their order.
+
+    Texts lie end to end in a chunk. Two spaces after each keep its n-grams from reaching into the
+    next text; those that begin in these spaces are not counted.
+    """
+    plain = texts.cast(pa.large_string()).fill_null("")
+    apart = pc.binary_join_element_wise(plain, *(pa.scalar(s, pa.large_string()) for s in ("  ", "")))
+    lengths = np.asarray(pc.binary_length(apart))
+    for c in chunks(apart):
         letters = np.append(_LETTER[c.data], np.uint32(32))
         grams = [letters[:-1], letters[:-1] << 8 | letters[1:], letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:]]
-        ends = np.concatenate([c.end[c.bounds[1:] - 1] if len(c.end) else np.zeros(c.texts, np.int64)])
-        ends = np.maximum.accumulate(np.where(np.diff(c.bounds) > 0, ends, 0))
+        ends = np.cumsum(lengths[c.first : c.first + c.texts])
         for a in range(0, c.texts, 512):
             b = min(a + 512, c.texts)
-            low, high = (0 if a == 0 else int(ends[a - 1])), int(ends[b - 1])
-            row = np.searchsorted(ends[a:b], np.arange(low, high), "right")
+            at = np.arange(0 if a == 0 else ends[a - 1], ends[b - 1])
+            row = np.searchsorted(ends[a:b], at, "right")
+            own = at < ends[a:b][row] - 2
+            at, row = at[own], row[own]
             total = np.zeros((b - a) * DIMENSIONS, np.float32)
             for g in grams:
-                g = g[low:high]
-                slot = (g * np.uint32(0x9E3779B1)) >> np.uint32(20)
-                total += np.bincount(row[: len(g)] * DIMENSIONS + slot, minlength=len(total))
+                slot = (g[at] * np.uint32(0x9E3779B1)) >> np.uint32(20)
+                total += np.bincount(row * DIMENSIONS + slot, minlength=len(total))
             yield total.reshape(b - a, DIMENSIONS)
 
 

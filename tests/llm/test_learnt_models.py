@@ -17,6 +17,15 @@ def test_held_out_languages(spark, sf01):
     assert sum(r["lang"] == r["lang_pred"] for r in held) >= 0.95 * len(held) and all(0 <= r["score"] <= 1 for r in held)
 
 
+def test_a_language_does_not_depend_on_the_next_text(spark):
+    texts = [("a", "en"), ("the house", "en"), ("", None), ("la maison", "fr"), (None, None), ("ü", "de"), ("das Haus\n", "de")]
+    docs = spark.createDataFrame([(i, t, lang) for i, (t, lang) in enumerate(texts)], "row int, text string, lang string")
+    model = language_id.learn(docs)
+    one = {r["row"]: tuple(r) for r in language_id.predict(docs.coalesce(1).sort("row"), model).collect()}
+    other = {r["row"]: tuple(r) for r in language_id.predict(docs.coalesce(1).sort(F.desc("row")), model).collect()}
+    assert one == other
+
+
 def test_odd_texts_have_no_language(spark):
     rows = [("a", "bonjour le monde", "fr"), ("b", "hello the world", "en"), ("c", "12 34", None), ("d", None, "en"), ("e", "", "fr")]
     docs = spark.createDataFrame(rows, "row string, text string, lang string")
