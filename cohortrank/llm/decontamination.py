@@ -3,6 +3,9 @@
 A text that holds an item with at most k edits holds at least one of any k + 1 pieces of it
 unchanged. All pieces are searched for at once in every document; around each hit, the edit
 distance between item and text is computed bit-parallel after Myers.
+
+An item too short for any edit must also stand between word borders, or `yes no` would be found in
+`eyes now`. Items below SHORTEST characters are no evidence of a leak, as any text may hold them.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from cohortrank.plans.common import read_table
 
 #: One edit is allowed for so many characters of an item.
 CHARACTERS_PER_EDIT = 20
+#: Characters from which an item counts as a sign of the benchmark.
+SHORTEST = 12
 #: Characters of items that are searched for in one pass over the documents.
 BLOCK_CHARACTERS = 2_000_000
 
@@ -54,6 +59,11 @@ def closest(item: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def _within_words(text: str, start: int, end: int) -> bool:
+    """Whether a stretch of ``text`` begins or ends inside a word."""
+    return any(text[i - 1 : i + 1].isalnum() and i for i in (start, end) if i < len(text))
+
+
 def _search(items: list[tuple[int | None, str]]):
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         allowed = [len(item) // CHARACTERS_PER_EDIT for _, item in items]
@@ -76,7 +86,7 @@ def _search(items: list[tuple[int | None, str]]):
                 for k, where in starts.items():
                     (item_id, item), edits, checked, hits = items[k], allowed[k], -1, []
                     for start in sorted(where):
-                        if start <= checked:
+                        if start <= checked or (not edits and _within_words(text, start, start + len(item))):
                             continue
                         checked = start + edits
                         begin = max(0, start - edits)
@@ -98,7 +108,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``places`` counts the stretches that match, ``distance`` is the least number of edits, and
     ``stop`` the end of the closest stretch in the text with single spaces. Items are read in
     blocks of bounded size, and all documents pass each block. Null and empty texts hold
-    nothing, and items with a null or empty text are in nothing; a repeated document gives its
+    nothing, and items with a null, empty or very short text are in nothing; a repeated document gives its
     rows again. Items may share an id or have none: each distinct text of an id is an item of its
     own, and repeated items count once. Other columns are not read.
     """
@@ -106,7 +116,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     schema = "doc_id bigint, item bigint, places bigint, distance bigint, stop bigint"
     result, block, size, seen = texts.sparkSession.createDataFrame([], schema), [], 0, set()
     for item_id, text in benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).distinct().toLocalIterator():
-        if (item := plain(text)) and (item_id, item) not in seen:
+        if len(item := plain(text)) >= SHORTEST and (item_id, item) not in seen:
             seen.add((item_id, item))
             if size + len(item) > BLOCK_CHARACTERS and block:
                 result = result.union(texts.mapInArrow(_search(block), schema))

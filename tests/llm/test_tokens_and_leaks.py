@@ -75,6 +75,13 @@ def test_items_with_a_shared_or_missing_id(spark):
     assert sorted((r["doc_id"], r["item_id"] or 0) for r in got) == [(0, 1), (1, 1), (2, 1), (3, 0)]
 
 
+def test_short_items_are_whole_words_or_nothing(spark):
+    rows = [(1, "eyes now see 42"), (2, "he said: Yes now see 4!"), (3, "yes now see 4"), (4, "yes"), (5, "yes now see"), (6, "eyes now see 4, yes now see 4")]
+    benchmark = spark.createDataFrame([(1, "yes now see 4"), (2, "yes")], "item_id bigint, text string")
+    got = decontamination.leaked_items(table(spark, rows), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(2, 1), (3, 1), (6, 1)]
+
+
 def test_leaks_with_edits(spark):
     item = sentence(77, 30)
     changed = item[:20] + "?" + item[21:60] + item[63:]
