@@ -27,17 +27,23 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, and one of several rows with the same id. Rows without an id count as documents by their text."""
-    keyed = docs.withColumn("document_key", document_key())
-    kept = near_duplicate_groups(keyed.select(F.col("document_key").alias("doc_id"), "text")).where("kept")
-    return keyed.join(kept.select(F.col("doc_id").alias("document_key")).distinct(), "document_key").dropDuplicates(["document_key"]).select(docs.columns)
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Ids may be missing or used twice: rows count as one document only if id and text are equal.
+    """
+    keyed = docs.withColumn("document_key", F.xxhash64("doc_id", F.col("text").cast("string")))
+    groups = near_duplicate_groups(keyed.select(F.col("document_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("document_key"), "component_id")
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "document_key")
+    kept = keyed.select("document_key", "doc_id").join(groups.distinct(), "document_key").groupBy("component_id").agg(F.min_by("document_key", first).alias("document_key"))
+    return keyed.join(kept.select("document_key"), "document_key").dropDuplicates(["document_key"]).select(docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier one holds. ``n_chars`` follows the new text; emptied ones go."""
-    cut = without_repeats(docs).where("n_removed < n_words")
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("given")
+    cut = without_repeats(docs.select(document_key().alias("doc_id"), rest, "text")).where("n_removed < n_words")
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
-    return cut.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+    return cut.select(*[new.get(c, F.col(f"row.given.`{c}`")).alias(c) for c in docs.columns])
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
