@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from cohortrank.llm.graph import components
 from cohortrank.llm.words import ORDER_VALUES, chunks, constants, mix, signed
 from cohortrank.plans.common import read_table
-from cohortrank.session import cut_lineage
+from cohortrank.session import cut_lineage, run_folder
 
 SHINGLE_WORDS = 5
 SIGNATURE = 96
@@ -47,6 +47,8 @@ HUBS = 64
 #: finds all links; a good one saves visits.
 COUNTED_DOCUMENTS = 20_000
 COUNTERS = 1 << 18
+#: Tables of ids and parts up to so many rows are broadcast, so that texts need not be shuffled to find theirs.
+BROADCAST_ROWS = 500_000
 
 _MULTIPLIERS = (constants(SIGNATURE, 5) | np.uint64(1)).astype(np.uint32) | np.uint32(1)
 _OFFSETS = constants(SIGNATURE, 7).astype(np.uint32)
@@ -219,9 +221,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     ranged = orders.repartitionByRange("tree", "row_order").sortWithinPartitions("tree", "row_order")
     near = cut_lineage(ranged.mapInArrow(_nearest, "a bigint, b bigint").groupBy("a", "b").count())
     parts = cut_lineage(_parts(components(near), near, folded))
-    texts = parts.join(docs, "doc_id").select("family", "part", "doc_id", "text")
+    members = _member_texts(parts, docs)
+    texts = _with_texts(parts, members).select("family", "part", "doc_id", "text")
     links = texts.groupBy("family", "part").applyInArrow(_confirm, "a bigint, b bigint")
-    roots = _joined_across_parts(components(links), parts, docs).withColumnRenamed("node", "first_id")
+    roots = _joined_across_parts(components(links), parts, members).withColumnRenamed("node", "first_id")
     groups = folded.select("set_key", "first_id").join(roots, "first_id", "left")
     found = F.coalesce("root", "first_id", "doc_id")
     return marks.join(groups, "set_key", "left").select(
@@ -229,6 +232,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
 
 
+def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """``rows``, which hold ids and numbers only, with the texts of their documents."""
+    return texts.join(F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows, "doc_id")
+
+
+def _member_texts(parts: DataFrame, docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` of the documents in families, written once as they are read several times."""
+    folder = run_folder(docs.sparkSession, "families")
+    _with_texts(parts.where("home").select("doc_id"), docs).write.option("compression", "zstd").parquet(folder)
+    return docs.sparkSession.read.schema("doc_id bigint, text string").parquet(folder)
+
+
 def _parts(families: DataFrame, near: DataFrame, folded: DataFrame) -> DataFrame:
     """``doc_id, family, part, parts, home, n_shingles``: each member in its home part, and the hubs of a divided family also in all others."""
     members = cut_lineage(
@@ -266,7 +281,7 @@ def _joined_across_parts(roots: DataFrame, parts: DataFrame, docs: DataFrame) ->
     n = members.count()
     if not n:
         return roots
-    texts = members.join(docs, "doc_id")
+    texts = _with_texts(members, docs)
     common = np.zeros(COUNTERS, np.int64)
     counted = texts.select("text").sample(min(1.0, COUNTED_DOCUMENTS / n), seed=3).mapInArrow(_counted, "counter bigint, n bigint")
     counts = counted.groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
@@ -288,7 +303,7 @@ def _joined_across_parts(roots: DataFrame, parts: DataFrame, docs: DataFrame) ->
     row = lambda lot, visiting: ["doc_id", "family", "part", "root", lot.alias("lot"), F.lit(visiting).alias("visits")]
     guests = visits.join(lots, ["family", "part"]).select(row(F.expr("int(pmod(xxhash64(doc_id, 1), lots))"), True))
     hosts = members.join(lots, ["family", "part"]).select(row(F.explode(F.sequence(F.lit(0), F.col("lots") - 1)), False))
-    met = guests.union(hosts).join(docs, "doc_id").select("family", "part", "lot", "root", "visits", "text")
+    met = _with_texts(guests.union(hosts), docs).select("family", "part", "lot", "root", "visits", "text")
     joined = components(met.groupBy("family", "part", "lot").applyInArrow(_compare_visitors, "a bigint, b bigint"))
     return roots.join(joined.select(F.col("node").alias("root"), F.col("root").alias("joined")), "root", "left").select("node", F.coalesce("joined", "root").alias("root"))
 
