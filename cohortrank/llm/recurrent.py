@@ -12,7 +12,7 @@ import numpy as np
 CLASSES = 128
 STATE = 32
 WINDOW = 32
-STREAMS = 32
+STREAMS = 128
 RATE = 4e-3
 
 Weights = dict[str, np.ndarray]
@@ -61,33 +61,40 @@ def gradients(w: Weights, h: np.ndarray, before: np.ndarray, window: np.ndarray)
     """Gradients of the mean loss over a window of classes (steps x streams), the last state, and the loss.
 
     ``before`` has the class before the window in each stream; the window starts at state
-    ``h``, and nothing flows back beyond it.
+    ``h``, and nothing flows back beyond it. Only what depends on the previous step is done step
+    by step; classes are read and predicted for the whole window at once.
     """
-    steps, loss = [], 0.0
-    g = {k: np.zeros_like(v) for k, v in w.items()}
     inputs = np.vstack([before, window[:-1]])
-    scale = 1 / window.size
-    for x, y in zip(inputs, window):
+    steps, states = [], [h]
+    for x in inputs:
         after, *rest = step(w, h, x)
-        logs = log_chances(w, after)
-        loss -= float(logs[np.arange(len(y)), y].sum()) * scale
-        wrong = np.exp(logs)
-        wrong[np.arange(len(y)), y] -= 1
-        steps.append((h, x, after, wrong * scale, *rest))
+        steps.append(rest)
+        states.append(after)
         h = after
-    back = np.zeros_like(h)
-    for old, x, after, wrong, keep, reset, new, b in reversed(steps):
-        g["output"] += after.T @ wrong
-        g["bias"] += wrong.sum(axis=0)
-        back = back + wrong @ w["output"].T
+    after = np.concatenate(states[1:])
+    logs, at = log_chances(w, after), (np.arange(window.size), window.ravel())
+    loss = -float(logs[at].sum()) / window.size
+    wrong = np.exp(logs)
+    wrong[at] -= 1
+    wrong /= window.size
+    from_output = (wrong @ w["output"].T).reshape(*window.shape, STATE)
+    back, to_input, to_state = np.zeros_like(h), [], []
+    for t in range(len(window) - 1, -1, -1):
+        keep, reset, new, b = steps[t]
+        back = back + from_output[t]
         d_new = back * (1 - keep) * (1 - new * new)
-        d_keep = back * (old - new) * keep * (1 - keep)
+        d_keep = back * (states[t] - new) * keep * (1 - keep)
         d_reset = d_new * b * reset * (1 - reset)
-        np.add.at(g["input"], x, np.hstack([d_keep, d_reset, d_new]))
-        d_state = np.hstack([d_keep, d_reset, d_new * reset])
-        g["state"] += old.T @ d_state
-        back = back * keep + d_state @ w["state"].T
-    return g, h, loss
+        to_input.append(np.hstack([d_keep, d_reset, d_new]))
+        to_state.append(np.hstack([d_keep, d_reset, d_new * reset]))
+        back = back * keep + to_state[-1] @ w["state"].T
+    read = inputs[::-1].ravel()
+    order = np.argsort(read, kind="stable")
+    first = np.flatnonzero(np.diff(read[order], prepend=-1))
+    by_class = np.zeros_like(w["input"])
+    by_class[read[order[first]]] = np.add.reduceat(np.concatenate(to_input)[order], first)
+    state = np.concatenate(states[-2::-1]).T @ np.concatenate(to_state)
+    return {"input": by_class, "state": state, "output": after.T @ wrong, "bias": wrong.sum(axis=0)}, h, loss
 
 
 def windows(texts: list[np.ndarray]) -> Iterator[np.ndarray]:
