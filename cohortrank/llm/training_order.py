@@ -1,126 +1,155 @@
-"""Training sequences in a shuffled order, as shards for sequential reading.
-
-Documents are packed within their partition into sequences of equal length. A keyed Feistel
-permutation gives each sequence its slot in the global order without sorting by a random
-number: the same key gives the same order again, and any slot can be found from the sequence's
-number. Numbers that leave the range walk on along their cycle until they are back in it.
-Shards hold equal numbers of slots, and every row has the same length in bytes, so a training
-run that stopped at a slot knows the shard and the row to go on from.
+"""Training sequences in a shuffled order, as binary shards for sequential reading.
+
+All documents, in the order of their ids, form one line of tokens that is cut into sequences of
+equal length. A keyed permutation gives each sequence its slot in the training order: the same
+documents and key give the same order again, however the input is split into files. Shards are
+plain files of token ids. Every sequence has the same length in bytes, so a training run that
+stopped at a slot knows the file and the byte to go on from.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cohortrank.llm.packing import END_ID, word_tokenizer
-from cohortrank.llm.tokens import encoder
-from cohortrank.llm.words import mix
+from cohortrank.llm.packing import END_ID, token_table, unpacked, with_offsets, word_tokenizer
+from cohortrank.llm.permutation import Permutation
 from cohortrank.plans.common import read_table
 from cohortrank.session import run_folder
 
 SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 4096
-ROUNDS = 4
-
-
-def permuted(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
-    """A permutation of 0 to ``size - 1`` that depends on ``key``, applied to ``numbers``."""
-    half = np.uint64(max(1, (max(size - 1, 1).bit_length() + 1) // 2))
-    mask = (np.uint64(1) << half) - np.uint64(1)
-    keys = mix(np.arange(ROUNDS, dtype=np.uint64) + np.uint64(key))
-    out = numbers.astype(np.uint64)
-    walking = np.arange(len(out))
-    while len(walking):
-        left, right = out[walking] >> half, out[walking] & mask
-        for k in keys:
-            left, right = right, left ^ (mix(right ^ k) & mask)
-        out[walking] = left << half | right
-        walking = walking[out[walking] >= size]
-    return out.astype(np.int64)
-
-
-def sequences(docs: DataFrame, tokenizer_file: str, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """``partition, number, n_tokens, doc_ids, ids``: each partition's documents, concatenated and cut.
-
-    ``ids`` always holds ``tokens`` little-endian ids of 16 bits, or of 32 if the tokenizer has
-    more ids; the last sequence of a partition is filled up with the end id.
-    """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        tokenizer_json = f.read()
+#: Ids take 16 bits, so the tokenizer may have at most 65,536.
+ID = np.dtype("<u2")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
 
-        kind = "<u2" if Tokenizer.from_str(tokenizer_json).get_vocab_size() <= 1 << 16 else "<u4"
-        ids_of, number, partition = encoder(tokenizer_json), 0, 0
-        line, owners = np.zeros(0, kind), []
+def _pieces(tokens: int):
+    """Each document's share of each sequence that it reaches into."""
 
-        def out(upto: int) -> pa.RecordBatch:
-            nonlocal line, owners, number
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             rows = []
-            for a in range(0, upto, tokens):
-                piece = line[a : a + tokens]
-                full = np.full(tokens, END_ID, kind)
-                full[: len(piece)] = piece
-                rows.append((partition, number, len(piece), [d for d, x, y in owners if x < a + tokens and y > a], full.tobytes()))
-                number += 1
-            line = line[upto:]
-            owners = [(d, x - upto, y - upto) for d, x, y in owners if y > upto]
-            types = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
-            columns = zip(*rows) if rows else [[]] * 5
-            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types)], ["partition", "number", "n_tokens", "doc_ids", "ids"])
+            for doc_id, n, offset, ids in zip(*(x.to_pylist() for x in batch.columns)):
+                ids = unpacked(ids)
+                if ids.max() > np.iinfo(ID).max:
+                    raise ValueError("the tokenizer has ids beyond 16 bits")
+                cuts = [0, *range(tokens - offset % tokens, n, tokens), n]
+                for a, b in zip(cuts[:-1], cuts[1:]):
+                    rows.append((*divmod(offset + a, tokens), doc_id, ids[a:b].astype(ID).tobytes()))
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            columns = zip(*rows) if rows else [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types)], ["sequence", "place", "doc_id", "ids"])
+
+    return cut
+
+
+def _storage(folder: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(folder if ":" in folder else f"file://{folder}")
+
+
+def _writer(folder: str, tokens: int, shard_sequences: int):
+    """Writes pieces sorted by slot and place into shard files, and passes on which documents each slot holds."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = _storage(folder)
+        out = name = shard = None
+        slot, filled, docs = -1, 0, []
+        listed = []
+
+        def end_slot() -> None:
+            nonlocal filled, docs
+            if slot >= 0 and docs:
+                out.write(np.full(tokens - filled // ID.itemsize, END_ID, ID).tobytes())
+                listed.append((slot, filled // ID.itemsize, docs))
+            filled, docs = 0, []
+
+        def end_shard() -> None:
+            if out is not None:
+                out.close()
+                # A task that runs again replaces the file by an equal one.
+                storage.move(name, f"{root}/{shard:08d}.ids")
+
+        def rows() -> pa.RecordBatch:
+            columns = zip(*listed) if listed else [[]] * 3
+            types = [pa.int64(), pa.int64(), pa.list_(pa.int64())]
+            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types)], ["slot", "n_tokens", "doc_ids"])
 
         for batch in batches:
-            if len(batch):
-                partition = batch.column(0)[0].as_py()
-            pending, length = [line], len(line)
-            for doc_id, ids in zip(batch.column(1).to_pylist(), ids_of(batch.column(2))):
-                pending.append(np.append(ids, END_ID).astype(kind))
-                owners.append((doc_id, length, length + len(pending[-1])))
-                length += len(pending[-1])
-                if length >= 64 * tokens:
-                    line = np.concatenate(pending)
-                    yield out(length - length % tokens)
-                    pending, length = [line], len(line)
-            line = np.concatenate(pending)
-        if len(line):
-            yield out(len(line))
-
-    rows = docs.select(F.spark_partition_id().alias("partition"), F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(cut, "partition int, number bigint, n_tokens bigint, doc_ids array<bigint>, ids binary")
-
-
-def training_order(docs: DataFrame, tokenizer_file: str, key: int, tokens: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
-    """``slot, shard, n_tokens, doc_ids, ids``, a partition for each shard, sorted by slot.
-
-    Slots run from 0 without gaps. A null or empty text is its end id alone, repeated rows are
-    kept, and an empty table gives no sequences. Columns besides id and text are not read.
+            for here, doc_id, ids in zip(*(batch.column(c).to_pylist() for c in ("slot", "doc_id", "ids"))):
+                if here != slot:
+                    end_slot()
+                    if here // shard_sequences != shard:
+                        end_shard()
+                        shard = here // shard_sequences
+                        name = f"{root}/_{shard:08d}-{uuid.uuid4().hex}"
+                        out = storage.open_output_stream(name)
+                    slot = here
+                out.write(ids)
+                filled += len(ids)
+                docs.append(doc_id)
+            yield rows()
+            listed = []
+        end_slot()
+        end_shard()
+        yield rows()
+
+    return write
+
+
+def write_training_order(docs: DataFrame, folder: str, tokenizer_file: str, key: int, tokens: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES) -> None:
+    """Write ``docs(doc_id, text)`` as shuffled sequences below ``folder``.
+
+    ``shards/<number>.ids`` holds ``shard_sequences`` sequences (the last file the rest) of
+    ``tokens`` 16-bit little-endian ids each; ``slots`` is a Parquet table of the documents in each
+    slot. Slots run from 0 without gaps. Each text is followed by the end id, which also fills up
+    the one short sequence. A null or empty text is its end id alone, repeated rows are kept, and an
+    empty table gives no shards. Other columns are not read.
     """
-    spark = docs.sparkSession
-    folder = run_folder(spark, "sequences")
-    sequences(docs, tokenizer_file, tokens).write.option("compression", "zstd").parquet(folder)
-    cut = spark.read.parquet(folder)
-    totals = cut.groupBy("partition").count()
-    before = Window.orderBy("partition").rowsBetween(Window.unboundedPreceding, -1)
-    bases = totals.select("partition", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
-    size = totals.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    slot = F.pandas_udf(lambda numbers: pd.Series(permuted(numbers.to_numpy(), size, key)), "bigint")
-    # One row per input partition, so a few megabytes at most.
-    placed = cut.join(F.broadcast(bases), "partition").withColumn("slot", slot(F.col("base") + F.col("number")))
-    shards = placed.select("slot", F.floor(F.col("slot") / shard_sequences).alias("shard"), "n_tokens", "doc_ids", "ids")
-    return shards.repartitionByRange(max(1, -(-size // shard_sequences)), "shard").sortWithinPartitions("slot")
-
-
-def write_shards(ordered: DataFrame, folder: str) -> None:
-    """One folder of Parquet rows per shard, in slot order."""
-    ordered.write.partitionBy("shard").parquet(folder)
+    order = ["doc_id", F.xxhash64("text")]
+    line = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    placed = with_offsets(token_table(line.repartitionByRange(*order).sortWithinPartitions(*order), tokenizer_file))
+    total = placed.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
+    shuffle = Permutation(-(-total // tokens), key)
+    slot = F.pandas_udf(lambda numbers: pd.Series(shuffle.places(numbers.to_numpy())), "bigint")
+    pieces = placed.select("doc_id", "n_tokens", "offset", "ids").mapInArrow(_pieces(tokens), "sequence bigint, place bigint, doc_id bigint, ids binary")
+    storage, root = _storage(f"{folder}/shards")
+    storage.create_dir(root, recursive=True)
+    shards = max(1, -(-shuffle.size // shard_sequences))
+    # Rows of one shard are never split over range partitions, as they are dealt by the shard alone.
+    dealt = pieces.withColumn("slot", slot("sequence")).withColumn("shard", F.floor(F.col("slot") / shard_sequences))
+    ordered = dealt.repartitionByRange(shards, "shard").sortWithinPartitions("slot", "place")
+    written = ordered.select("slot", "doc_id", "ids").mapInArrow(_writer(f"{folder}/shards", tokens, shard_sequences), "slot bigint, n_tokens bigint, doc_ids array<bigint>")
+    written.write.parquet(f"{folder}/slots")
+
+
+def read_training_order(spark: SparkSession, folder: str, first_slot: int = 0, tokens: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
+    """``slot, shard, ids`` from the shard files, from ``first_slot`` on. Files before it are not opened."""
+    stride = tokens * ID.itemsize
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                content = content.as_py()
+                skipped = max(0, first_slot - shard * shard_sequences)
+                slots = range(shard * shard_sequences + skipped, shard * shard_sequences + len(content) // stride)
+                ids = [content[i : i + stride] for i in range(skipped * stride, len(content), stride)]
+                yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int64()), pa.array([shard] * len(ids), pa.int64()), pa.array(ids, pa.binary())], ["slot", "shard", "ids"])
+
+    files = spark.read.format("binaryFile").schema("path string, modificationTime timestamp, length bigint, content binary").option("pathGlobFilter", "*.ids").load(f"{folder}/shards")
+    number = F.regexp_extract("path", r"(\d+)\.ids$", 1).cast("bigint")
+    wanted = files.select(number.alias("shard"), "content").where(F.col("shard") >= first_slot // shard_sequences)
+    return wanted.mapInArrow(split, "slot bigint, shard bigint, ids binary")
 
 
 def document_training_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole ``documents`` table as training sequences in shuffled order."""
-    return training_order(read_table(spark, data_dir, "documents"), word_tokenizer(), key=2027)
+    """The whole ``documents`` table as shuffled training sequences, read back from their shards."""
+    folder = run_folder(spark, "training_order")
+    write_training_order(read_table(spark, data_dir, "documents"), folder, word_tokenizer(), key=2027)
+    slots = spark.read.schema("slot bigint, n_tokens bigint, doc_ids array<bigint>").parquet(f"{folder}/slots")
+    return read_training_order(spark, folder).join(slots, "slot").select("slot", "shard", "n_tokens", "doc_ids", "ids")

@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cohortrank.llm import decontamination, packing, training_order
+from cohortrank.llm.permutation import Permutation
 from tests.llm.rows import documents, sentence, table
 
 
@@ -34,20 +35,33 @@ def test_pieces_give_back_the_tokens(spark, name):
         assert [a for a, _ in sorted(parts)] == [0, *ends[:-1]] and (ends[-1] == 64 or number == len(sequences) - 1)
 
 
-def test_permutation_is_complete_and_keyed():
-    for n in (1, 2, 5, 64, 1000):
-        assert sorted(training_order.permuted(np.arange(n), n, 7)) == list(range(n))
-    assert list(training_order.permuted(np.arange(1000), 1000, 7)) != list(training_order.permuted(np.arange(1000), 1000, 8))
-
-
-def test_training_order_holds_every_token(spark):
+def test_training_order_holds_every_token_whatever_the_partitions(spark, tmp_path):
     rows = documents()
-    ordered = training_order.training_order(table(spark, rows), packing.word_tokenizer(), key=5, tokens=32, shard_sequences=16)
-    got = ordered.collect()
-    assert [r["slot"] for r in got] == list(range(len(got))) and {len(r["ids"]) for r in got} == {64}
-    assert all(r["shard"] == r["slot"] // 16 for r in got)
-    assert sum(r["n_tokens"] for r in got) == sum(len(whole("word_bpe_49k.json", t)) for _, t in rows)
-    assert training_order.training_order(table(spark, []), packing.word_tokenizer(), key=5).count() == 0
+    options = {"tokens": 32, "shard_sequences": 16}
+    for n in (1, 5):
+        training_order.write_training_order(table(spark, rows).repartition(n), str(tmp_path / str(n)), packing.word_tokenizer(), key=5, **options)
+    files = sorted((tmp_path / "1" / "shards").glob("*.ids"))
+    assert [f.read_bytes() for f in files] == [f.read_bytes() for f in sorted((tmp_path / "5" / "shards").glob("*.ids"))]
+    assert all(f.stat().st_size == 16 * 64 for f in files[:-1])
+    got = sorted(training_order.read_training_order(spark, str(tmp_path / "5"), **options).collect())
+    assert [r["slot"] for r in got] == list(range(len(got))) and all(r["shard"] == r["slot"] // 16 for r in got)
+    assert got[21:] == sorted(training_order.read_training_order(spark, str(tmp_path / "5"), first_slot=21, **options).collect())
+    # Back in their first order, the sequences are the texts' tokens one after the other.
+    numbers = Permutation(len(got), 5).numbers(np.arange(len(got)))
+    line = np.concatenate([np.frombuffer(got[i]["ids"], "<u2") for i in np.argsort(numbers)]).tolist()
+    slots = spark.read.parquet(str(tmp_path / "5" / "slots")).collect()
+    tokens = sum(r["n_tokens"] for r in slots)
+    assert sorted(r["slot"] for r in slots) == list(range(len(got))) and set(line[tokens:]) <= {packing.END_ID}
+    with_id = sorted((i, t) for i, t in rows if i is not None and i != 41)
+    for i, text in with_id:
+        ids = whole("word_bpe_49k.json", text)
+        assert any(line[a : a + len(ids)] == ids for a in range(tokens)), i
+    assert tokens == sum(len(whole("word_bpe_49k.json", t)) for _, t in rows)
+
+
+def test_training_order_of_nothing(spark, tmp_path):
+    training_order.write_training_order(table(spark, []), str(tmp_path / "none"), packing.word_tokenizer(), key=5)
+    assert training_order.read_training_order(spark, str(tmp_path / "none")).count() == 0
 
 
 def distance(item, text):
