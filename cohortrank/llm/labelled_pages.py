@@ -4,6 +4,8 @@
 outermost elements count as anything else. ``~`` stands for a few words, ``¶`` for a paragraph.
 """
 
+import re
+
 PAGES = [
     """<body><nav><ul><li><a>~</a></li><li><a>~</a></li><li><a>~</a></li><li><a>~</a></li></ul></nav><div class="ad">¶ </div>
     <article main="1"><h1>~</h1><p>¶</p><p>¶</p><p>¶</p><p>¶</p></article><footer>~ &copy; ¶</footer></body>""",
@@ -33,6 +35,44 @@ PAGES = [
     """<body><article main="1"><p>¶</p><p>¶</p><aside main="0"><p>¶</p></aside><p>¶</p><nav main="0"><a>~</a><a>~</a></nav><div main="0" class="comments"><p>¶</p><p>¶</p></div><form main="0"><p>~</p></form><footer main="0"><p>~</p></footer></article></body>""",
 ]
 
+#: Ways to set an article, each with an element for its text that belongs to it and one that doesn't.
+_ARTICLES = [
+    ["<h1 {}>~</h1>", "<p {}>¶</p>", "<p {}>¶</p>"],
+    ["<h1 {}>~</h1>", "<p {}>¶</p>", "<p {}>~</p>", "<h2 {}>~</h2>", "<p {}>¶</p>", "<ul {}><li>~</li><li>¶</li></ul>", "<p {}>¶</p>"],
+    ["<div {}>¶</div>", "<div {}>¶</div>", "<div {}>~</div>"],
+    ["<div {}>~</div>", "<div {}><p>¶</p><p>¶</p></div>", "<blockquote {}>¶</blockquote>", "<div {}>¶</div>"],
+    ["<p {}>¶</p>"],
+    ["<h2 {}>~</h2>", "<p {}>¶</p>", "<pre {}>¶</pre>", "<p {}>~</p>"],
+]
+#: What stands around the article. ``{}`` alone is an article that lies in the body itself.
+_HOLDERS = [
+    "{}", '<div main="1">{}</div>', '<div><div main="1">{}</div></div>', '<article main="1">{}</article>', '<main main="1">{}</main>', '<section main="1">{}</section>',
+    '<div class="content" main="1">{}</div>', '<div id="page" class="wrap" main="1">{}</div>', '<div class="inner block"><div class="column" main="1">{}</div></div>',
+    '<table><tr><td main="1">{}</td></tr></table>',
+]
+#: Blocks that don't belong to an article, before it, inside it and after it.
+_AROUND = [
+    ("", "", ""),
+    ("<nav><a>~</a><a>~</a></nav>", "", "<footer>~</footer>"),
+    ('<div class="menu"><a>~</a><a>~</a><a>~</a></div>', '<div class="notice"><p>¶</p></div>', '<div class="footer"><p>¶</p></div>'),
+    ("<header><p>~</p></header>", '<div class="ad">¶</div>', '<div class="sidebar"><h3>~</h3><p>¶</p></div><footer><p>¶</p></footer>'),
+    ('<div id="cookie" class="notice">¶</div>', '<p class="notice">~</p>', '<div class="comments"><p>¶</p><p>¶</p></div>'),
+    ("<ul><li><a>~</a></li><li><a>~</a></li></ul>", "<aside><p>¶</p></aside>", "<form><label>~</label><p>~</p></form>"),
+]
+
+
+def layouts() -> list[str]:
+    """Every way to set an article, in every holder, among every set of other blocks."""
+    pages = []
+    other = re.compile(r"^<\w+")
+    for blocks in _ARTICLES:
+        own = [b.format('main="1"') for b in blocks]
+        for holder in _HOLDERS:
+            for before, inside, after in _AROUND:
+                pages.append(f"<body>{before}{holder.format(''.join([*own[:-1], other.sub(r'\g<0> main="0"', inside), own[-1]]))}{after}</body>")
+    return pages
+
+
 SHORT = "Notes from the valley"
 LONG = (
     "The river had been low since spring, and the mill stood still for most of the week. "

@@ -17,7 +17,7 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cohortrank.llm.labelled_pages import LONG, PAGES, SHORT
+from cohortrank.llm.labelled_pages import LONG, PAGES, SHORT, layouts
 from cohortrank.plans.common import read_table
 
 BLOCKS = frozenset(
@@ -29,6 +29,8 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Elements that end when another of their kind begins beside them.
 ENDED_BY_NEXT = {"p": BLOCKS - {"button", "label", "option"}, "li": {"li"}, "option": {"option"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 SMOOTHING = 0.5
+#: How often each whole page is learnt from beside the many plain layouts.
+PAGE_WEIGHT = 4
 
 
 class Page(HTMLParser):
@@ -98,7 +100,11 @@ class Page(HTMLParser):
     def features(self, node: int) -> list[str]:
         length = self.text_length[node]
         linked = 2 * self.link_length[node] > length
-        return [f"tag {self.tags[node]}", f"length {sum(length > x for x in (0, 30, 100))} {linked}", *(f"name {x}" for x in self.names[node])]
+        parent = self.parents[node]
+        # Text right below the body or an element without a telling name has little else to speak for it.
+        place = f"place {self.tags[parent]} {bool(self.names[node])} {length > 30} {linked}"
+        names = [f"name {x}" for x in self.names[node]] + [f"below {x}" for x in self.names[parent]]
+        return [f"tag {self.tags[node]}", f"length {sum(length > x for x in (0, 30, 100))} {linked}", place, *names]
 
 
 def learn(pages: list[str]) -> tuple[dict[str, tuple[float, float]], list[list[float]]]:
@@ -158,12 +164,17 @@ def main_text(html: str, model: tuple[dict[str, tuple[float, float]], list[list[
     return " ".join(block for block in blocks if block)
 
 
+def made_up_pages() -> list[str]:
+    """The labelled pages that the model is learnt from if no others are given."""
+    return [p.replace("~", SHORT).replace("¶", LONG) for p in [*PAGES * PAGE_WEIGHT, *layouts()]]
+
+
 def extracted(pages: DataFrame, labelled: list[str] | None = None) -> DataFrame:
     """``row, text`` for every row of ``pages(row, html)``.
 
     A null or empty page, one that is not HTML, and one without main text have an empty text.
     """
-    model = learn(labelled or [p.replace("~", SHORT).replace("¶", LONG) for p in PAGES])
+    model = learn(labelled or made_up_pages())
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

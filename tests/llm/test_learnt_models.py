@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cohortrank.llm import language_id, language_model, page_text, recurrent
@@ -46,6 +47,19 @@ def test_marginals_equal_enumeration():
     assert np.allclose(page_text.marginals(parents, own, step), weight / total)
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<body><h1>T</h1><p>¶</p><p>¶</p></body>", "T ¶ ¶"),
+    ("<html><body><div>¶</div><div>¶</div></body></html>", "¶ ¶"),
+    ("<body><article><h1>T</h1><p>¶</p><div class='notice'>¶</div><p>¶</p></article></body>", "T ¶ ¶"),
+    ("<body><div class='nav'><a>A</a><a>B</a></div><div id=x><h1>T</h1><p>¶</p><p>¶</p></div><div class='site-footer footer'>¶</div></body>", "T ¶ ¶"),
+    ("<body><center><h2>T</h2></center><div>¶<br><br>¶</div><hr><div class=footer>¶</div></body>", "T ¶ ¶"),
+    ("<body><div id='main-menu'><ul><li><a>A</a></li></ul></div><section><dl><dt>T</dt><dd>¶</dd></dl><p>¶</p></section><aside class='newsletter'><p>¶</p></aside></body>", "T ¶ ¶"),
+])
+def test_main_text_of_plain_layouts(html, text):
+    long = "Words of the story go on for a while, and then for a while more, until the line is full of them."
+    assert page_text.main_text(html.replace("¶", long), page_text.learn(page_text.made_up_pages())) == text.replace("¶", long)
+
+
 def test_main_text_of_an_unseen_layout(spark):
     # A made-up page with unclosed tags, character references and text that looks like an article elsewhere.
     long = "Words of the story go on for a while, and then for a while more, until the line is full."
