@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortrank.functions.adjust import SCORE_ADJUSTMENTS
 from cohortrank.manifest import SHIPPED_MANIFEST, parse_features, parse_profiles, parse_scores, profile_section
@@ -61,7 +60,7 @@ def validate_manifest(cfg: Mapping, registry: MethodRegistry = DEFAULT_REGISTRY)
 
 
 def manifest_checks(spark: SparkSession, data_dir: str, cfg: Mapping = SHIPPED_MANIFEST) -> DataFrame:
-    """Manifest findings plus, per dataset column a feature reads, whether it exists and how many values it holds."""
+    """Manifest findings plus, per dataset column a feature reads, whether it exists. No table's rows are read."""
     rows = validate_manifest(cfg)
     findings = spark.createDataFrame(rows, FINDING_SCHEMA)
     feature = cfg.get("feature") or {}
@@ -72,10 +71,8 @@ def manifest_checks(spark: SparkSession, data_dir: str, cfg: Mapping = SHIPPED_M
             continue
         table = read_table(spark, data_dir, DATASET_TABLES[ds])
         wanted = list(dict.fromkeys(list(feature.get("group_keys") or []) + [a for s in specs for a in s.args if isinstance(a, str)]))
-        present = [c for c in wanted if c in table.columns]
-        counts = table.agg(*[F.count(c).alias(c) for c in present]).first() if present else {}
+        types = dict(table.dtypes)
         for c in wanted:
-            ok = c in present
-            col_rows.append(("column", f"{ds}.{c}", "column_present", ok, f"{counts[c]} values" if ok else "missing"))
+            col_rows.append(("column", f"{ds}.{c}", "column_present", c in types, types.get(c, "missing")))
     columns = spark.createDataFrame(col_rows, FINDING_SCHEMA)
     return findings.unionByName(columns)

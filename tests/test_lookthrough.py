@@ -2,6 +2,7 @@
 
 import pytest
 
+from cohortrank.operators import lookthrough
 from cohortrank.operators.lookthrough import lookthrough_credit_share
 
 COLS = "CNPJ_FUNDO_CLASSE string, period string, CPF_CNPJ_EMISSOR string, VL_MERC_POS_FINAL string, TP_APLIC string"
@@ -46,3 +47,16 @@ def test_lookthrough_matches_fixed_point(spark):
     assert got[("B", "202502")]["lookthrough_credit_share"] == pytest.approx(0.0)
     assert got[("A", "202501")]["direct_credit_share"] == 0.0
     assert got[("A", "202501")]["fund_holdings_share"] == pytest.approx(60 / 110)
+
+
+def test_a_ring_that_never_settles_leaves_other_funds_their_share(spark, monkeypatch):
+    monkeypatch.setattr(lookthrough, "PATIENCE", 8)
+    # Made-up funds: A and B are short of each other, and D holds E, which holds bonds.
+    rows = [
+        ("A", "202501", "B", "-200", "Cotas"), ("A", "202501", "E1", "150", "CRI"), ("A", "202501", None, "150", "Caixa"),
+        ("B", "202501", "A", "-200", "Cotas"), ("B", "202501", "E1", "150", "CRI"), ("B", "202501", None, "150", "Caixa"),
+        ("D", "202501", "E", "50", "Cotas"), ("D", "202501", None, "50", "Caixa"), ("E", "202501", "E2", "70", "CRI"),
+    ]
+    got = {r[0]: r for r in lookthrough_credit_share(spark.createDataFrame(rows, COLS), ("CRI",)).collect()}
+    assert not got["A"]["settled"] and got["A"]["lookthrough_credit_share"] is None
+    assert got["D"]["settled"] and got["D"]["lookthrough_credit_share"] == pytest.approx(0.5)

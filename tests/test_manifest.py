@@ -46,5 +46,5 @@ def test_profile_and_profiles_sections():
 def test_manifest_checks_read_the_landed_columns(spark, sf01):
     rows = manifest_checks(spark, sf01).collect()
     cols = {r["item"]: r for r in rows if r["check"] == "column_present"}
-    assert cols["cda.VL_MERC_POS_FINAL"]["ok"] and cols["cda.VL_MERC_POS_FINAL"]["detail"].endswith("values")
+    assert cols["cda.VL_MERC_POS_FINAL"]["ok"] and cols["cda.VL_MERC_POS_FINAL"]["detail"] == "string"
     assert all(r["ok"] for r in rows)
