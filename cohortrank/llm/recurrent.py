@@ -49,12 +49,16 @@ def step(w: Weights, h: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, ...]:
     return new + keep * (h - new), keep, reset, new, b[:, 2 * STATE :]
 
 
-def log_chances(w: Weights, h: np.ndarray) -> np.ndarray:
-    """Natural logarithm of each next class's probability."""
-    out = h @ w["output"] + w["bias"]
-    out -= out.max(axis=1, keepdims=True)
-    out -= np.log(np.exp(out).sum(axis=1, keepdims=True))
-    return out
+def odds(w: Weights, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unscaled probabilities of each next class, and their sums."""
+    out = h @ w["output"]
+    out += w["bias"]
+    # States lie between -1 and 1, which bounds the exponents. Single floats hold up to e**88.
+    if np.abs(w["output"]).sum(axis=0).max() + np.abs(w["bias"]).max() > 40:
+        out -= out.max(axis=1, keepdims=True)
+        np.maximum(out, -80, out=out)
+    np.exp(out, out=out)
+    return out, out.sum(axis=1)
 
 
 def gradients(w: Weights, h: np.ndarray, before: np.ndarray, window: np.ndarray) -> tuple[Weights, np.ndarray, float]:
@@ -72,11 +76,10 @@ def gradients(w: Weights, h: np.ndarray, before: np.ndarray, window: np.ndarray)
         states.append(after)
         h = after
     after = np.concatenate(states[1:])
-    logs, at = log_chances(w, after), (np.arange(window.size), window.ravel())
-    loss = -float(logs[at].sum()) / window.size
-    wrong = np.exp(logs)
-    wrong[at] -= 1
-    wrong /= window.size
+    (wrong, total), at = odds(w, after), (np.arange(window.size), window.ravel())
+    loss = float((np.log(total) - np.log(wrong[at])).sum()) / window.size
+    wrong *= (1 / (total * window.size))[:, None]
+    wrong[at] -= 1 / window.size
     from_output = (wrong @ w["output"].T).reshape(*window.shape, STATE)
     back, to_input, to_state = np.zeros_like(h), [], []
     for t in range(len(window) - 1, -1, -1):
@@ -137,7 +140,8 @@ def log_likelihoods(w: Weights, classes: np.ndarray, edges: np.ndarray) -> np.nd
     for t in range(int(length[0]) if len(length) else 0):
         n = int(np.searchsorted(-length, -t, "left"))
         x = classes[start[:n] + t]
-        total[:n] += log_chances(w, h[:n])[np.arange(n), x]
+        chances, sums = odds(w, h[:n])
+        total[:n] += np.log(chances[np.arange(n), x]) - np.log(sums)
         h = step(w, h[:n], x)[0]
     out = np.zeros(len(order))
     out[order] = total
