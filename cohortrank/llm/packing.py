@@ -21,10 +21,11 @@ from cohortrank.session import cut_lineage
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
+TOKEN_TABLE = "partition int, doc_id bigint, place bigint, n_tokens bigint, ids binary"
 
 
-def token_table(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
-    """``partition, doc_id, place, n_tokens, ids``, written once: ids are 32-bit little-endian and end with ``end_id``.
+def encoded(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
+    """``partition, doc_id, place, n_tokens, ids``: see :func:`unpacked` for the ids, which end with ``end_id``.
 
     ``place`` counts the tokens before the document in its partition.
     """
@@ -42,7 +43,12 @@ def token_table(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> D
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(place), pa.array(length), ids], ["partition", "doc_id", "place", "n_tokens", "ids"])
 
     rows = docs.select(F.spark_partition_id().alias("partition"), F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return cut_lineage(rows.mapInArrow(encode, "partition int, doc_id bigint, place bigint, n_tokens bigint, ids binary"))
+    return rows.mapInArrow(encode, TOKEN_TABLE)
+
+
+def token_table(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
+    """:func:`encoded`, written once."""
+    return cut_lineage(encoded(docs, tokenizer_file, end_id))
 
 
 def unpacked(ids: bytes) -> np.ndarray:

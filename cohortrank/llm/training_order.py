@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cohortrank.llm.packing import END_ID, token_table, unpacked, with_offsets, word_tokenizer
+from cohortrank.llm.packing import END_ID, TOKEN_TABLE, encoded, unpacked, with_offsets, word_tokenizer
 from cohortrank.llm.permutation import Permutation
 from cohortrank.plans.common import read_table
 from cohortrank.session import run_folder
@@ -27,6 +27,28 @@ SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 4096
 #: Ids take 16 bits, so the tokenizer may have at most 65,536.
 ID = np.dtype("<u2")
+#: What is kept of each slot beside its ids.
+SLOT_NAMES, SLOT_TYPES = ["n_tokens", "doc_ids"], [pa.int64(), pa.list_(pa.int64())]
+
+
+def _pressed(data: bytes) -> bytes:
+    """``data`` compressed for a shuffle, after its length."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _whole(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
+def _recoded(name: str, work, kind: pa.DataType):
+    """Applies ``work`` to each value of one column."""
+
+    def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            i = batch.schema.get_field_index(name)
+            yield batch.set_column(i, name, pa.array([work(x) for x in batch.column(i).to_pylist()], kind))
+
+    return recode
 
 
 def _pieces(tokens: int):
@@ -41,7 +63,7 @@ def _pieces(tokens: int):
                     raise ValueError("the tokenizer has ids beyond 16 bits")
                 cuts = [0, *range(tokens - offset % tokens, n, tokens), n]
                 for a, b in zip(cuts[:-1], cuts[1:]):
-                    rows.append((*divmod(offset + a, tokens), doc_id, ids[a:b].astype(ID).tobytes()))
+                    rows.append((*divmod(offset + a, tokens), doc_id, _pressed(ids[a:b].astype(ID).tobytes())))
             types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             columns = zip(*rows) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types)], ["sequence", "place", "doc_id", "ids"])
@@ -54,31 +76,32 @@ def _storage(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def _writer(folder: str, tokens: int, shard_sequences: int):
-    """Writes pieces sorted by slot and place into shard files, and passes on which documents each slot holds."""
+    """Writes pieces sorted by slot and place into a file of ids and one of documents for each shard, and lists the shards."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = _storage(folder)
         out = name = shard = None
         slot, filled, docs = -1, 0, []
-        listed = []
+        listed, written = [], []
 
         def end_slot() -> None:
             nonlocal filled, docs
             if slot >= 0 and docs:
                 out.write(np.full(tokens - filled // ID.itemsize, END_ID, ID).tobytes())
-                listed.append((slot, filled // ID.itemsize, docs))
+                listed.append((filled // ID.itemsize, docs))
             filled, docs = 0, []
 
         def end_shard() -> None:
             if out is not None:
                 out.close()
-                # A task that runs again replaces the file by an equal one.
+                columns = [pa.array(x, t) for x, t in zip(zip(*listed), SLOT_TYPES)]
+                with storage.open_output_stream(f"{name}.docs") as docs_out, pa.ipc.new_file(docs_out, pa.schema(zip(SLOT_NAMES, SLOT_TYPES))) as slots:
+                    slots.write(pa.RecordBatch.from_arrays(columns, SLOT_NAMES))
+                # A task that runs again replaces the files by equal ones; the ids come last.
+                storage.move(f"{name}.docs", f"{root}/{shard:08d}.docs")
                 storage.move(name, f"{root}/{shard:08d}.ids")
-
-        def rows() -> pa.RecordBatch:
-            columns = zip(*listed) if listed else [[]] * 3
-            types = [pa.int64(), pa.int64(), pa.list_(pa.int64())]
-            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types)], ["slot", "n_tokens", "doc_ids"])
+                written.append((shard, len(listed)))
+                listed.clear()
 
         for batch in batches:
             for here, doc_id, ids in zip(*(batch.column(c).to_pylist() for c in ("slot", "doc_id", "ids"))):
@@ -90,14 +113,13 @@ def _writer(folder: str, tokens: int, shard_sequences: int):
                         name = f"{root}/_{shard:08d}-{uuid.uuid4().hex}"
                         out = storage.open_output_stream(name)
                     slot = here
+                ids = _whole(ids)
                 out.write(ids)
                 filled += len(ids)
                 docs.append(doc_id)
-            yield rows()
-            listed = []
         end_slot()
         end_shard()
-        yield rows()
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*written) if written else ([], []))], ["shard", "sequences"])
 
     return write
 
@@ -106,14 +128,18 @@ def write_training_order(docs: DataFrame, folder: str, tokenizer_file: str, key:
     """Write ``docs(doc_id, text)`` as shuffled sequences below ``folder``.
 
     ``shards/<number>.ids`` holds ``shard_sequences`` sequences (the last file the rest) of
-    ``tokens`` 16-bit little-endian ids each; ``slots`` is a Parquet table of the documents in each
-    slot. Slots run from 0 without gaps. Each text is followed by the end id, which also fills up
+    ``tokens`` 16-bit little-endian ids each, and the Arrow file ``<number>.docs`` the documents in each
+    of its slots; ``index`` is a Parquet table of the shards. Slots run from 0 without gaps. Each text is followed by the end id, which also fills up
     the one short sequence. A null or empty text is its end id alone, repeated rows are kept, and an
     empty table gives no shards. Other columns are not read.
     """
-    order = ["doc_id", F.xxhash64("text")]
     line = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    placed = with_offsets(token_table(line.repartitionByRange(*order).sortWithinPartitions(*order), tokenizer_file))
+    # Texts and ids are as large as the input, so they are compressed wherever they are shuffled or kept.
+    pressed = line.withColumn("order", F.xxhash64("text")).mapInArrow(_recoded("text", lambda t: None if t is None else _pressed(t.encode()), pa.binary()), "doc_id bigint, text binary, order bigint")
+    moved = pressed.repartitionByRange("doc_id", "order").sortWithinPartitions("doc_id", "order")
+    back = moved.mapInArrow(_recoded("text", lambda t: None if t is None else _whole(t).decode(), pa.string()), "doc_id bigint, text string, order bigint")
+    encoded(back, tokenizer_file).write.option("compression", "zstd").parquet(f"{folder}/tokens")
+    placed = with_offsets(docs.sparkSession.read.schema(TOKEN_TABLE).parquet(f"{folder}/tokens"))
     total = placed.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
     shuffle = Permutation(-(-total // tokens), key)
     slot = F.pandas_udf(lambda numbers: pd.Series(shuffle.places(numbers.to_numpy())), "bigint")
@@ -124,32 +150,36 @@ def write_training_order(docs: DataFrame, folder: str, tokenizer_file: str, key:
     # Rows of one shard are never split over range partitions, as they are dealt by the shard alone.
     dealt = pieces.withColumn("slot", slot("sequence")).withColumn("shard", F.floor(F.col("slot") / shard_sequences))
     ordered = dealt.repartitionByRange(shards, "shard").sortWithinPartitions("slot", "place")
-    written = ordered.select("slot", "doc_id", "ids").mapInArrow(_writer(f"{folder}/shards", tokens, shard_sequences), "slot bigint, n_tokens bigint, doc_ids array<bigint>")
-    written.write.parquet(f"{folder}/slots")
+    written = ordered.select("slot", "doc_id", "ids").mapInArrow(_writer(f"{folder}/shards", tokens, shard_sequences), "shard bigint, sequences bigint")
+    written.write.parquet(f"{folder}/index")
+    storage.delete_dir(f"{root.removesuffix('/shards')}/tokens")
 
 
 def read_training_order(spark: SparkSession, folder: str, first_slot: int = 0, tokens: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
-    """``slot, shard, ids`` from the shard files, from ``first_slot`` on. Files before it are not opened."""
+    """``slot, shard, n_tokens, doc_ids, ids`` from the shard files, from ``first_slot`` on. Files before it are not read."""
     stride = tokens * ID.itemsize
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = _storage(f"{folder}/shards")
         for batch in batches:
             for shard, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 content = content.as_py()
                 skipped = max(0, first_slot - shard * shard_sequences)
                 slots = range(shard * shard_sequences + skipped, shard * shard_sequences + len(content) // stride)
                 ids = [content[i : i + stride] for i in range(skipped * stride, len(content), stride)]
-                yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int64()), pa.array([shard] * len(ids), pa.int64()), pa.array(ids, pa.binary())], ["slot", "shard", "ids"])
+                with storage.open_input_file(f"{root}/{shard:08d}.docs") as f:
+                    about = pa.ipc.open_file(f).get_batch(0).slice(skipped)
+                columns = [pa.array(slots, pa.int64()), pa.array([shard] * len(ids), pa.int64()), *about.columns, pa.array(ids, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["slot", "shard", *SLOT_NAMES, "ids"])
 
     files = spark.read.format("binaryFile").schema("path string, modificationTime timestamp, length bigint, content binary").option("pathGlobFilter", "*.ids").load(f"{folder}/shards")
     number = F.regexp_extract("path", r"(\d+)\.ids$", 1).cast("bigint")
     wanted = files.select(number.alias("shard"), "content").where(F.col("shard") >= first_slot // shard_sequences)
-    return wanted.mapInArrow(split, "slot bigint, shard bigint, ids binary")
+    return wanted.mapInArrow(split, "slot bigint, shard bigint, n_tokens bigint, doc_ids array<bigint>, ids binary")
 
 
 def document_training_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ``documents`` table as shuffled training sequences, read back from their shards."""
     folder = run_folder(spark, "training_order")
     write_training_order(read_table(spark, data_dir, "documents"), folder, word_tokenizer(), key=2027)
-    slots = spark.read.schema("slot bigint, n_tokens bigint, doc_ids array<bigint>").parquet(f"{folder}/slots")
-    return read_training_order(spark, folder).join(slots, "slot").select("slot", "shard", "n_tokens", "doc_ids", "ids")
+    return read_training_order(spark, folder)

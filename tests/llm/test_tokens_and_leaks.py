@@ -49,9 +49,8 @@ def test_training_order_holds_every_token_whatever_the_partitions(spark, tmp_pat
     # Back in their first order, the sequences are the texts' tokens one after the other.
     numbers = Permutation(len(got), 5).numbers(np.arange(len(got)))
     line = np.concatenate([np.frombuffer(got[i]["ids"], "<u2") for i in np.argsort(numbers)]).tolist()
-    slots = spark.read.parquet(str(tmp_path / "5" / "slots")).collect()
-    tokens = sum(r["n_tokens"] for r in slots)
-    assert sorted(r["slot"] for r in slots) == list(range(len(got))) and set(line[tokens:]) <= {packing.END_ID}
+    tokens = sum(r["n_tokens"] for r in got)
+    assert set(line[tokens:]) <= {packing.END_ID} and {i for r in got for i in r["doc_ids"]} == {i for i, _ in rows}
     with_id = sorted((i, t) for i, t in rows if i is not None and i != 41)
     for i, text in with_id:
         ids = whole("word_bpe_49k.json", text)
