@@ -17,6 +17,7 @@ from cohortrank.llm.near_duplicates import near_duplicate_groups
 from cohortrank.llm.packing import pack, word_tokenizer
 from cohortrank.llm.quality_rules import good_documents
 from cohortrank.llm.repeated_text import without_repeats
+from cohortrank.operators.joins import broadcast_if_small
 from cohortrank.plans.common import read_table
 from cohortrank.session import run_folder
 
@@ -33,9 +34,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """
     keyed = docs.withColumn("document_key", F.xxhash64("doc_id", F.col("text").cast("string")))
     groups = near_duplicate_groups(keyed.select(F.col("document_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("document_key"), "component_id")
+    rows = keyed.groupBy("document_key", "doc_id").agg(F.count("*").alias("document_copies")).join(groups.distinct(), "document_key")
     first = F.struct(F.col("doc_id").isNull(), "doc_id", "document_key")
-    kept = keyed.select("document_key", "doc_id").join(groups.distinct(), "document_key").groupBy("component_id").agg(F.min_by("document_key", first).alias("document_key"))
-    return keyed.join(kept.select("document_key"), "document_key").dropDuplicates(["document_key"]).select(docs.columns)
+    kept = rows.groupBy("component_id").agg(F.min_by(F.struct("document_key", "document_copies"), first).alias("kept")).select("kept.*")
+    found = keyed.join(broadcast_if_small(kept), "document_key")
+    # Only rows that repeat id and text have to meet; the others, nearly all, stay where they are.
+    once = found.where("document_copies = 1").union(found.where("document_copies > 1").dropDuplicates(["document_key"]))
+    return once.select(docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
