@@ -63,6 +63,15 @@ def _writer(df: DataFrame, fmt: str):
     return w
 
 
+def stream_tables(spark: SparkSession, source_dir: str, name_glob: str, schema: StructType | str, files_per_trigger: int = 1) -> DataFrame:
+    """A stream over the Parquet tables of ``source_dir`` whose names match; a table is a file or a folder of files."""
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .parquet(f"{source_dir.rstrip('/')}/{name_glob}")
+    )
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Replace the table at ``path`` with ``df`` in the chosen format and return it read back as written."""
     _writer(df, fmt).save(path)

@@ -25,18 +25,14 @@ from cohortrank.sources.archives import (
     parsed_lines,
     run_date,
 )
+from cohortrank.sources.tables import stream_tables
 from cohortrank.streaming.upsert import path_exists
 
 ARCHIVE_SCHEMA = "archive_id long, dataset string, period string, file_name string, fetched_at timestamp, content binary"
 
 
 def archive_stream(spark: SparkSession, source_dir: str, file_glob: str = "filing_archives*.parquet", files_per_trigger: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(ARCHIVE_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
-    )
+    return stream_tables(spark, source_dir, file_glob, ARCHIVE_SCHEMA, files_per_trigger)
 
 
 def land_archive_stream(spark: SparkSession, stream: DataFrame, root: str, reference_date: str | None = None) -> None:

@@ -1,8 +1,11 @@
 """Streaming jobs: results do not depend on batch boundaries, and a restart neither loses nor doubles rows."""
 
+import datetime
+import io
 import os
 import shutil
 import tempfile
+import zipfile
 
 import pyarrow.parquet as pq
 import pytest
@@ -94,3 +97,23 @@ def test_archive_stream_lands_each_archive_once(spark, sf01):
     want = ingest.fetch_filings(spark, sf01)
     assert got.columns == want.columns
     assert _rows(got) == _rows(want)
+
+
+def _stored(df, folder, name, files=2):
+    """Write ``df`` as a table that is a folder of several files."""
+    df.repartition(files).write.parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def _archive(value):
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        z.writestr("lines.csv", f"CNPJ_FUNDO_CLASSE;VL_MERC_POS_FINAL\nf;{value}\n")
+    return out.getvalue()
+
+
+def test_archives_in_a_folder_of_files_are_landed(spark, tmp_path):
+    day = datetime.datetime(2025, 1, 1)
+    rows = [(i, "cda", f"20250{i}", f"{i}.zip", day, _archive(i)) for i in range(1, 5)]
+    _stored(spark.createDataFrame(rows, archives.ARCHIVE_SCHEMA), tmp_path, "filing_archives")
+    got = archives.archive_ingest_stream(spark, str(tmp_path))
+    assert _rows(got) == [("f", str(i), f"20250{i}", "2026-01-12") for i in range(1, 5)]
