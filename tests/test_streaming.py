@@ -117,3 +117,17 @@ def test_archives_in_a_folder_of_files_are_landed(spark, tmp_path):
     _stored(spark.createDataFrame(rows, archives.ARCHIVE_SCHEMA), tmp_path, "filing_archives")
     got = archives.archive_ingest_stream(spark, str(tmp_path))
     assert _rows(got) == [("f", str(i), f"20250{i}", "2026-01-12") for i in range(1, 5)]
+
+
+def _reports():
+    """Two days of one fund, the second reported again later, in the columns of daily reports."""
+    values = {"CNPJ_FUNDO_CLASSE": "f", "reference_date": "2025-03-01"}
+    days = [("2025-01-01", "5", "1", "202501", "10"), ("2025-01-02", "7", "2", "202501", "11"), ("2025-01-02", "8", "2", "202502", "12")]
+    names = ("DT_COMPTC", "CAPTC_DIA", "RESG_DIA", "period", "VL_QUOTA")
+    return [tuple({**values, **dict(zip(names, d))}.get(c) for c in quotas.QUOTA_COLUMNS) for d in days]
+
+
+def test_flows_and_landing_of_a_folder_of_files(spark, tmp_path):
+    _stored(spark.createDataFrame(_reports(), quotas.QUOTA_SCHEMA), tmp_path, "fund_daily")
+    assert _rows(quotas.daily_net_flow_by_month(spark, str(tmp_path))) == [("f", "202501", 13.0, 3.0, 10.0, 2)]
+    assert quotas.daily_quota_stream_landing(spark, str(tmp_path)).count() == 3
