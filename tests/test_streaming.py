@@ -131,3 +131,8 @@ def test_flows_and_landing_of_a_folder_of_files(spark, tmp_path):
     _stored(spark.createDataFrame(_reports(), quotas.QUOTA_SCHEMA), tmp_path, "fund_daily")
     assert _rows(quotas.daily_net_flow_by_month(spark, str(tmp_path))) == [("f", "202501", 13.0, 3.0, 10.0, 2)]
     assert quotas.daily_quota_stream_landing(spark, str(tmp_path)).count() == 3
+
+
+def test_latest_quota_of_a_folder_of_files(spark, tmp_path):
+    _stored(spark.createDataFrame(_reports(), quotas.QUOTA_SCHEMA), tmp_path, "fund_daily")
+    assert _rows(quotas.latest_quota_per_fund(spark, str(tmp_path))) == [("f", "2025-01-02", "202502", "2025-03-01", 12.0, None)]
