@@ -136,3 +136,20 @@ def test_flows_and_landing_of_a_folder_of_files(spark, tmp_path):
 def test_latest_quota_of_a_folder_of_files(spark, tmp_path):
     _stored(spark.createDataFrame(_reports(), quotas.QUOTA_SCHEMA), tmp_path, "fund_daily")
     assert _rows(quotas.latest_quota_per_fund(spark, str(tmp_path))) == [("f", "2025-01-02", "202502", "2025-03-01", 12.0, None)]
+
+
+POSITION_COLUMNS = (
+    "CNPJ_FUNDO_CLASSE", "DENOM_SOCIAL", "period", "reference_date", "VL_MERC_POS_FINAL", "CD_ATIVO",
+    "CPF_CNPJ_EMISSOR", "VL_PATRIM_LIQ", "TP_APLIC", "EMISSOR_LIGADO",
+)
+
+
+def _positions(spark):
+    rows = [(f, f, "202501", "2025-03-01", str(v), a, "i", "9", "CRI", "N") for f, v, a in [("f", 1, "a"), ("f", 2, "b"), ("g", 4, "a"), ("h", 5, "a")]]
+    return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in POSITION_COLUMNS))
+
+
+def test_features_of_a_folder_of_files(spark, tmp_path):
+    _stored(_positions(spark), tmp_path, "fund_positions")
+    got = features.streaming_feature_refresh(spark, str(tmp_path)).select("CNPJ_FUNDO_CLASSE", "total_posicao", "n_ativos")
+    assert _rows(got) == [("f", 3.0, 2), ("g", 4.0, 1), ("h", 5.0, 1)]
