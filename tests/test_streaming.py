@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortrank.plans import holdings, ingest
-from cohortrank.streaming import archives, features, quotas
+from cohortrank.streaming import archives, features, quotas, ranking
 from tests.compare import _key, assert_same_rows, duck
 
 
@@ -153,3 +153,9 @@ def test_features_of_a_folder_of_files(spark, tmp_path):
     _stored(_positions(spark), tmp_path, "fund_positions")
     got = features.streaming_feature_refresh(spark, str(tmp_path)).select("CNPJ_FUNDO_CLASSE", "total_posicao", "n_ativos")
     assert _rows(got) == [("f", 3.0, 2), ("g", 4.0, 1), ("h", 5.0, 1)]
+
+
+def test_ranking_of_a_folder_of_files(spark, tmp_path):
+    _stored(_positions(spark), tmp_path, "fund_positions")
+    got = ranking.streaming_rank_refresh(spark, str(tmp_path))
+    assert sorted(r["CNPJ_FUNDO_CLASSE"] for r in got.collect()) == ["f", "g", "h"]
