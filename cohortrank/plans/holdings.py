@@ -7,7 +7,9 @@ strings and rows with a null key belong to no group.  Numbers are read with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortrank.functions.adjust import adjust_clip
@@ -164,12 +166,24 @@ def largest_issuer_share_by_fund(spark: SparkSession, data_dir: str) -> DataFram
     return _features(spark, data_dir, [FeatureSpec("top_issuer_share", "top_issuer_share")], registry=registry)
 
 
+def distinct_sketch(column: str, rsd: float) -> Column:
+    """HyperLogLog sketch of the non-null values, for estimates with the relative standard deviation ``rsd``.
+
+    The sketch of a small group is as small as its values, so that many groups fit into a task.
+    """
+    lg_registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    # Sketches leave out empty text, so they get hashes.
+    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), lg_registers)
+
+
+def approx_nunique(column: str, rsd: float) -> Column:
+    """Estimated number of distinct non-null values."""
+    return F.hll_sketch_estimate(distinct_sketch(column, rsd)).cast("double")
+
+
 def approx_distinct_assets_and_issuers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimates of distinct assets and issuers per fund group."""
-    registry = (
-        MethodRegistry()
-        .register_aggregation("approx_nunique", lambda c: F.approx_count_distinct(c, rsd).cast("double"))
-    )
+    registry = MethodRegistry().register_aggregation("approx_nunique", lambda c: approx_nunique(c, rsd))
     return _features(
         spark,
         data_dir,

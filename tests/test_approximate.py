@@ -36,3 +36,11 @@ def test_approximate_distinct_counts_within_five_percent(spark, sf01):
             assert abs(a[aa] - e[ea]) <= max(1, 0.05 * e[ea])
             if e[ea] == 0:
                 assert a[aa] == 0
+
+
+def test_approximate_counts_hold_no_more_than_the_values(spark):
+    rows = [("a", "x"), ("a", "x"), ("a", ""), ("a", None), ("b", None), ("c", "")]
+    got = spark.createDataFrame(rows, "k string, v string").groupBy("k").agg(holdings.approx_nunique("v", 0.01).alias("n"))
+    assert {tuple(r) for r in got.collect()} == {("a", 2.0), ("b", 0.0), ("c", 1.0)}
+    size = spark.createDataFrame(rows, "k string, v string").groupBy("k").agg(F.length(holdings.distinct_sketch("v", 0.01)).alias("n"))
+    assert max(r["n"] for r in size.collect()) < 100
