@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from cohortrank.operators.reports import quarantine_lines
 from cohortrank.plans.reports import holdings_validation
 
 
@@ -14,3 +15,14 @@ def test_clean_holdings_have_zero_counts(spark, sf01):
     spark.createDataFrame([tuple(line[c] for c in columns)], ", ".join(f"{c} string" for c in columns)).write.parquet(os.path.join(folder, "fund_positions.parquet"))
     (row,) = holdings_validation(spark, folder).collect()
     assert row["period"] == "202503" and sorted(v for v in row.asDict().values() if not isinstance(v, str)) == [0] * (len(row) - 2) + [1]
+
+
+def test_only_lines_in_doubt_are_compared_as_a_whole(spark):
+    names = ("CNPJ_FUNDO_CLASSE", "DENOM_SOCIAL", "reference_date", "VL_MERC_POS_FINAL", "VL_PATRIM_LIQ", "DT_COMPTC", "period", "x", "y")
+    good = ("f", "f", "2025-03-01", "1", "1", "2025-01-01", "202501")
+    rows = [(*good, "a", None), (*good, None, "a"), (*good, "b", "b"), (*good, "b", "b"), (*good, "b", "b"), (None, *good[1:], "c", "c")]
+    found = quarantine_lines(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in names)))
+    assert {(r["x"], r["check"], r["copies"]) for r in found.collect()} == {("b", "repeated", 2), ("c", "null_key", 1)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    fold = plan.index("Aggregate [CNPJ_FUNDO_CLASSE")
+    assert "Filter" in plan[fold:] and "Join" in plan[fold:]
