@@ -31,6 +31,9 @@ FIRST_DOCUMENTS = 300
 FIRST_UPDATES = 400
 UPDATES = 50
 
+#: Text in a block of documents that are scored together, in bytes. A task needs about 15 times as much memory.
+BLOCK_BYTES = 1 << 24
+
 _ENDINGS = np.zeros(256, bool)
 _ENDINGS[list(b".,;:!?")] = True
 
@@ -135,7 +138,8 @@ def scores(docs: DataFrame, training: DataFrame) -> DataFrame:
             "score": network + total(logs - np.log10(mass)[classes]),
         })
 
-    blocks = max(1, docs.rdd.getNumPartitions())
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = -(-text_bytes // BLOCK_BYTES) or 1
     dealt = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), "doc_id", "text").repartition(blocks, "block")
     counts = dealt.mapInArrow(_requested, "block bigint, word bigint").join(lexicon.select("word", "n"), "word").select("block", "word", "n")
     schema = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"

@@ -107,3 +107,11 @@ def test_scores_of_small_texts(spark):
             assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(mine), sum(counts[t] > 0 for t in mine), n)
             assert math.isclose(r["base_score"], sum(math.log10((counts[t] + 0.5) / (n + 0.5 * (v + 1))) for t in mine), rel_tol=1e-9)
             assert r["score"] < 0
+
+
+def test_scored_blocks_follow_the_size_of_the_texts(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"word{i} the end. " * 4) for i in range(40)], "doc_id bigint, text string").coalesce(1)
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 256)
+    got = language_model.scores(docs, docs)
+    assert got.rdd.getNumPartitions() >= 8
+    assert {r["doc_id"]: r["n_tokens"] for r in got.collect()} == {i: 13 for i in range(40)}
