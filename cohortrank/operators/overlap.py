@@ -1,13 +1,10 @@
 """The most similar portfolios: for each owner, the others whose holdings overlap most with its own.
 
 Common items, such as a government bond that every fund holds, would pair all owners with each
-other. Owners are therefore sorted by their main item into blocks and compared in two steps:
-
-1. Inside its block, each owner finds close peers at once. The last of them sets a bar.
-2. A block's largest weight of each item bounds the overlap with all of its members. An owner
-   visits only the blocks whose bound reaches its bar, and brings back its best peers there.
-
-Pairs exist only inside a task; what leaves it is at most ``k`` peers for an owner and a block.
+other. The owners of a scope are therefore dealt into large blocks and, again, into lots of visitors.
+A task gets one block and one lot, looks up each visitor's items among the holdings of the block and
+keeps its ``k`` best peers there. Pairs exist only inside a task, and a portfolio travels once for
+each lot and block of its scope: a single time up to tens of thousands of owners.
 """
 
 from __future__ import annotations
@@ -17,16 +14,16 @@ import sys
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cohortrank.session import cut_lineage, ship_with_tasks
 
-#: Owners in a block, a power of two.
-BLOCK = 512
+#: Owners in a block.
+BLOCK = 65536
 #: Visitors that one task compares with a block.
-VISITORS = 2048
-#: Tasks over which the holders of one item are spread when bounds are added up.
-SALTS = 8
+VISITORS = 32768
+#: Holdings in a block or a lot of visitors, so that large portfolios make smaller ones.
+HOLDINGS = 1 << 21
 PLACES = 9
 
 
@@ -49,19 +46,26 @@ def _best_peers(k: int):
         held = np.flatnonzero(np.asarray(table.column("hosts"))[owner])
         held = held[np.argsort(item[held], kind="stable")]
         start = np.concatenate([[0], np.cumsum(np.bincount(item[held], minlength=item.max(initial=-1) + 1))])
+        host, share = owner[held], weight[held]
         found = []
         for i in np.flatnonzero(np.asarray(table.column("visits"))):
             mine = item[edge[i] : edge[i + 1]]
-            length = start[mine + 1] - start[mine]
-            at = held[np.arange(length.sum()) + np.repeat(start[mine] - np.cumsum(length) + length, length)]
-            least = np.minimum(weight[at], np.repeat(weight[edge[i] : edge[i + 1]], length))
-            shared = np.bincount(owner[at], minlength=len(table))
+            first, last = start[mine], start[mine + 1]
+            spans = [slice(a, b) for a, b in zip(first.tolist(), last.tolist())]
+            at = np.concatenate([host[x] for x in spans])
+            least = np.minimum(np.concatenate([share[x] for x in spans]), np.repeat(weight[edge[i] : edge[i + 1]], last - first))
+            shared = np.bincount(at, minlength=len(table))
             shared[i] = 0
-            overlap = rounded(np.bincount(owner[at], weights=least, minlength=len(table)))
+            overlap = np.bincount(at, weights=least, minlength=len(table))
             peers = np.flatnonzero(shared)
+            if len(peers) > k:
+                # Rounding may still lift a peer that is just below the last place.
+                distance = -overlap[peers]
+                peers = peers[~(distance > np.partition(distance, k - 1)[k - 1] + 10.0**-PLACES * 2)]
+            near = rounded(overlap[peers])
             # Owners are sorted, so equal overlaps stay in the order of their ids.
-            for j in peers[np.argsort(-overlap[peers], kind="stable")[:k]]:
-                found.append((i, j, overlap[j], shared[j]))
+            for n in np.argsort(-near, kind="stable")[:k]:
+                found.append((i, peers[n], near[n], shared[peers[n]]))
         i, j, overlap, shared = zip(*found) if found else ((),) * 4
         rows = pa.array(i, pa.int64())
         columns = [table.column("scope").take(rows), table.column("owner").take(rows), table.column("owner").take(pa.array(j, pa.int64())), pa.array(overlap, pa.float64()), pa.array(shared, pa.int64())]
@@ -73,6 +77,27 @@ def _best_peers(k: int):
 PEERS = "scope string, owner string, peer string, overlap double, shared bigint"
 
 
+def met(portfolios: DataFrame) -> DataFrame:
+    """``portfolios(scope, owner, items, weights)`` once for each ``block`` and ``lot`` where an owner visits or hosts.
+
+    Every two owners of a scope meet once in each direction.
+    """
+
+    def parts(owners: int) -> Column:
+        return F.ceil(F.greatest(F.count("*") / owners, F.sum(F.size("items")) / HOLDINGS)).cast("int")
+
+    # One row for each scope.
+    grid = F.broadcast(portfolios.groupBy("scope").agg(parts(BLOCK).alias("blocks"), parts(VISITORS).alias("lots")))
+    own = {"block": F.pmod(F.xxhash64("owner"), "blocks").cast("int"), "lot": F.pmod(F.xxhash64("owner", F.lit(1)), "lots").cast("int")}
+    cells = F.expr(
+        """concat(
+            transform(sequence(0, lots - 1), x -> struct(block, x as lot, x = lot as visits, true as hosts)),
+            transform(filter(sequence(0, blocks - 1), x -> x <> block), x -> struct(x as block, lot, true as visits, false as hosts)))"""
+    )
+    columns = ["scope", "owner", "items", "weights"]
+    return portfolios.join(grid, "scope").withColumns(own).select(*columns, F.explode(cells).alias("cell")).select(*columns, "cell.*")
+
+
 def top_overlaps(holdings: DataFrame, k: int = 5) -> DataFrame:
     """``scope, owner, place, peer, overlap, shared`` from ``holdings(scope, owner, item, value)``, all text but the value.
 
@@ -85,37 +110,10 @@ def top_overlaps(holdings: DataFrame, k: int = 5) -> DataFrame:
     folded = holdings.groupBy("scope", "owner").agg(F.sort_array(F.collect_list(F.struct("item", "value"))).alias("held"))
     # Added in the order of the items, so that a portfolio always gets the same bits.
     folded = folded.withColumn("total", F.aggregate("held", F.lit(0.0), lambda a, h: a + h["value"]))
-    folded = folded.select("scope", "owner", F.col("held.item").alias("items"), F.transform("held", lambda h: h["value"] / F.col("total")).alias("weights"))
-    order = ["scope", F.expr("array_max(arrays_zip(weights, items)).items").alias("main"), F.array_max("weights").alias("most"), "owner", "items", "weights"]
-    ranged = folded.select(*order).repartitionByRange("scope", "main", "most", "owner").sortWithinPartitions("scope", "main", "most", "owner")
-    block = F.shiftright(F.monotonically_increasing_id(), BLOCK.bit_length() - 1)
-    placed = cut_lineage(ranged.select("scope", "owner", "items", "weights", block.alias("block")))
-
-    here = placed.withColumns({"visits": F.lit(True), "hosts": F.lit(True)})
-    near = cut_lineage(here.groupBy("scope", "block").applyInArrow(_best_peers(k), PEERS))
-    bars = near.groupBy("scope", "owner").agg(F.when(F.count("*") == k, F.min("overlap")).alias("bar"))
-
-    lines = placed.select("scope", "owner", "block", F.explode(F.arrays_zip("items", "weights")).alias("held")).select("scope", "owner", "block", "held.items", "held.weights")
-    summary = lines.groupBy("scope", F.col("block").alias("other"), "items").agg(F.max("weights").alias("most"))
-    summary = summary.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    bounds = (
-        lines.withColumn("salt", F.pmod(F.xxhash64("owner"), F.lit(SALTS)).cast("int"))
-        .join(summary, ["scope", "items", "salt"])
-        .where("block <> other")
-        .groupBy("scope", "owner", "other")
-        .agg(F.sum(F.least("weights", "most")).alias("bound"))
-    )
-    # The bar is rounded, so a bound just below it may still reach it.
-    visits = bounds.join(bars, ["scope", "owner"], "left").where("bar is null or bound + 1e-8 >= bar").select("scope", "owner", F.col("other").alias("block"))
-    visits = cut_lineage(visits)
-    lots = visits.groupBy("scope", "block").agg(F.ceil(F.count("*") / VISITORS).cast("int").alias("lots"))
-    row = ["scope", "block", "lot", "owner", "items", "weights"]
-    guests = visits.join(placed.drop("block"), ["scope", "owner"]).join(lots, ["scope", "block"])
-    guests = guests.withColumn("lot", F.pmod(F.xxhash64("owner"), F.col("lots")).cast("int")).select(*row, F.lit(True).alias("visits"), F.lit(False).alias("hosts"))
-    hosts = placed.join(lots, ["scope", "block"]).withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("lots") - 1))).select(*row, F.lit(False).alias("visits"), F.lit(True).alias("hosts"))
-    far = guests.union(hosts).groupBy("scope", "block", "lot").applyInArrow(_best_peers(k), PEERS)
+    folded = cut_lineage(folded.select("scope", "owner", F.col("held.item").alias("items"), F.transform("held", lambda h: h["value"] / F.col("total")).alias("weights")))
+    near = met(folded).groupBy("scope", "block", "lot").applyInArrow(_best_peers(k), PEERS)
 
     best = Window.partitionBy("scope", "owner").orderBy(F.desc("overlap"), "peer")
-    return near.union(far).withColumn("place", F.row_number().over(best)).where(F.col("place") <= k).select(
+    return near.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k).select(
         "scope", "owner", F.col("place").cast("bigint").alias("place"), "peer", "overlap", "shared"
     )

@@ -39,6 +39,21 @@ def test_overlaps_across_many_blocks(spark, monkeypatch, tmp_path):
     assert sorted(got) == [(a, b, c, d, pytest.approx(e), f) for a, b, c, d, e, f in sorted(want)]
 
 
+def test_portfolios_travel_once_unless_their_month_is_large(spark, monkeypatch):
+    rows = [(m, f"f{i:02}", ["bond"], [1.0]) for m in ("a", "b") for i in range(40)]
+    portfolios = spark.createDataFrame(rows, "scope string, owner string, items array<string>, weights array<double>")
+    assert overlap.met(portfolios).count() == len(rows)
+    monkeypatch.setattr(overlap, "BLOCK", 20)
+    monkeypatch.setattr(overlap, "VISITORS", 10)
+    cells = {}
+    for r in overlap.met(portfolios).collect():
+        visitors, hosts = cells.setdefault((r["scope"], r["block"], r["lot"]), ([], []))
+        visitors += [r["owner"]] * r["visits"]
+        hosts += [r["owner"]] * r["hosts"]
+    pairs = sorted((scope, a, b) for (scope, _, _), (visitors, hosts) in cells.items() for a in visitors for b in hosts)
+    assert pairs == [(m, f"f{i:02}", f"f{j:02}") for m in ("a", "b") for i in range(40) for j in range(40)]
+
+
 def test_recommendations_over_many_lots(spark, monkeypatch):
     rows = [(f"m{i % 2}", f"f{i:03}", float(i % 7), None if i % 5 == 0 else float(-i % 11)) for i in range(90)]
     df = spark.createDataFrame(rows, "month string, fund string, a double, b double")
