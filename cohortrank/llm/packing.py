@@ -9,7 +9,7 @@ a window is one boundary record. Only the last sequence can be short.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,28 +21,33 @@ from cohortrank.session import cut_lineage
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
+#: Texts that a task encodes at once. It needs less memory and time for small lots.
+LOT_TEXTS = 256
 TOKEN_TABLE = "partition int, doc_id bigint, place bigint, n_tokens bigint, ids binary"
 
 
-def encoded(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
+def encoded(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, texts_of: Callable[[pa.Array], pa.Array] | None = None) -> DataFrame:
     """``partition, doc_id, place, n_tokens, ids``: see :func:`unpacked` for the ids, which end with ``end_id``.
 
-    ``place`` counts the tokens before the document in its partition.
+    ``place`` counts the tokens before the document in its partition. If ``text`` holds something
+    else than text, ``texts_of`` makes texts of it.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = f.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, total = encoder(tokenizer_json), 0
-        for batch in batches:
-            rows = [np.append(ids, end_id).astype("<u4") for ids in ids_of(batch.column(2))]
+        for batch in (b.slice(i, LOT_TEXTS) for b in batches for i in range(0, len(b), LOT_TEXTS)):
+            texts = texts_of(batch.column(2)) if texts_of else batch.column(2)
+            rows = [np.append(ids, end_id).astype("<u4") for ids in ids_of(texts)]
             length = np.array([len(x) for x in rows], np.int64)
             place = total + np.cumsum(length) - length
             total += int(length.sum())
             ids = pa.array([x.astype("<u2").tobytes() if x.max() < 1 << 16 else b"\0" + x.tobytes() for x in rows], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(place), pa.array(length), ids], ["partition", "doc_id", "place", "n_tokens", "ids"])
 
-    rows = docs.select(F.spark_partition_id().alias("partition"), F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    text = F.col("text") if texts_of else F.col("text").cast("string")
+    rows = docs.select(F.spark_partition_id().alias("partition"), F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
     return rows.mapInArrow(encode, TOKEN_TABLE)
 
 

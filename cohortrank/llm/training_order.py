@@ -13,7 +13,6 @@ import uuid
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -40,19 +39,19 @@ def _whole(data: bytes) -> bytes:
     return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
 
 
-def _recoded(name: str, work, kind: pa.DataType):
-    """Applies ``work`` to each value of one column."""
+def _pressed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = (x.as_py() for x in batch.column(1))
+        pressed = pa.array([None if t is None else _pressed(t.encode()) for t in texts], pa.binary())
+        yield batch.set_column(1, "text", pressed)
 
-    def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            i = batch.schema.get_field_index(name)
-            yield batch.set_column(i, name, pa.array([work(x) for x in batch.column(i).to_pylist()], kind))
 
-    return recode
+def _whole_texts(pressed: pa.Array) -> pa.Array:
+    return pa.array([None if x is None else _whole(x).decode() for x in pressed.to_pylist()], pa.string())
 
 
-def _pieces(tokens: int):
-    """Each document's share of each sequence that it reaches into."""
+def _pieces(tokens: int, shuffle: Permutation):
+    """Each document's share of each sequence that it reaches into, with the sequence's slot."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,9 +63,10 @@ def _pieces(tokens: int):
                 cuts = [0, *range(tokens - offset % tokens, n, tokens), n]
                 for a, b in zip(cuts[:-1], cuts[1:]):
                     rows.append((*divmod(offset + a, tokens), doc_id, _pressed(ids[a:b].astype(ID).tobytes())))
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            columns = zip(*rows) if rows else [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types)], ["sequence", "place", "doc_id", "ids"])
+            sequence, *others = zip(*rows) if rows else [[]] * 4
+            slot = pa.array(shuffle.places(np.array(sequence, np.int64)))
+            columns = [pa.array(x, t) for x, t in zip(others, [pa.int64(), pa.int64(), pa.binary()])]
+            yield pa.RecordBatch.from_arrays([slot, *columns], ["slot", "place", "doc_id", "ids"])
 
     return cut
 
@@ -124,6 +124,18 @@ def _writer(folder: str, tokens: int, shard_sequences: int):
     return write
 
 
+def tokens_in_order(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """:func:`encoded` over ``docs(doc_id, text)`` in the order of their ids.
+
+    Texts are as large as the input, so they are compressed for the shuffle. The process that
+    encodes them also unpacks them: a second one beside it would take as much memory again.
+    """
+    line = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), F.xxhash64(F.col("text").cast("string")).alias("order"))
+    pressed = line.mapInArrow(_pressed_texts, "doc_id bigint, text binary, order bigint")
+    moved = pressed.repartitionByRange("doc_id", "order")
+    return encoded(moved.sortWithinPartitions("doc_id", "order"), tokenizer_file, texts_of=_whole_texts)
+
+
 def write_training_order(docs: DataFrame, folder: str, tokenizer_file: str, key: int, tokens: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES) -> None:
     """Write ``docs(doc_id, text)`` as shuffled sequences below ``folder``.
 
@@ -133,23 +145,17 @@ def write_training_order(docs: DataFrame, folder: str, tokenizer_file: str, key:
     the one short sequence. A null or empty text is its end id alone, repeated rows are kept, and an
     empty table gives no shards. Other columns are not read.
     """
-    line = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    # Texts and ids are as large as the input, so they are compressed wherever they are shuffled or kept.
-    pressed = line.withColumn("order", F.xxhash64("text")).mapInArrow(_recoded("text", lambda t: None if t is None else _pressed(t.encode()), pa.binary()), "doc_id bigint, text binary, order bigint")
-    moved = pressed.repartitionByRange("doc_id", "order").sortWithinPartitions("doc_id", "order")
-    back = moved.mapInArrow(_recoded("text", lambda t: None if t is None else _whole(t).decode(), pa.string()), "doc_id bigint, text string, order bigint")
-    encoded(back, tokenizer_file).write.option("compression", "zstd").parquet(f"{folder}/tokens")
+    tokens_in_order(docs, tokenizer_file).write.option("compression", "zstd").parquet(f"{folder}/tokens")
     placed = with_offsets(docs.sparkSession.read.schema(TOKEN_TABLE).parquet(f"{folder}/tokens"))
     total = placed.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
     shuffle = Permutation(-(-total // tokens), key)
-    slot = F.pandas_udf(lambda numbers: pd.Series(shuffle.places(numbers.to_numpy())), "bigint")
-    pieces = placed.select("doc_id", "n_tokens", "offset", "ids").mapInArrow(_pieces(tokens), "sequence bigint, place bigint, doc_id bigint, ids binary")
+    pieces = placed.select("doc_id", "n_tokens", "offset", "ids").mapInArrow(_pieces(tokens, shuffle), "slot bigint, place bigint, doc_id bigint, ids binary")
     storage, root = _storage(f"{folder}/shards")
     storage.create_dir(root, recursive=True)
     shards = max(1, -(-shuffle.size // shard_sequences))
-    # Rows of one shard are never split over range partitions, as they are dealt by the shard alone.
-    dealt = pieces.withColumn("slot", slot("sequence")).withColumn("shard", F.floor(F.col("slot") / shard_sequences))
-    ordered = dealt.repartitionByRange(shards, "shard").sortWithinPartitions("slot", "place")
+    # A task for each shard, known without looking at the pieces first.
+    dealt = pieces.repartitionById(shards, F.floor(F.col("slot") / shard_sequences).cast("int"))
+    ordered = dealt.sortWithinPartitions("slot", "place")
     written = ordered.select("slot", "doc_id", "ids").mapInArrow(_writer(f"{folder}/shards", tokens, shard_sequences), "shard bigint, sequences bigint")
     written.write.parquet(f"{folder}/index")
     storage.delete_dir(f"{root.removesuffix('/shards')}/tokens")

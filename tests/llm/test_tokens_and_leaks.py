@@ -58,6 +58,12 @@ def test_training_order_holds_every_token_whatever_the_partitions(spark, tmp_pat
     assert tokens == sum(len(whole("word_bpe_49k.json", t)) for _, t in rows)
 
 
+def test_texts_are_unpacked_where_they_are_encoded(spark):
+    ordered = training_order.tokens_in_order(table(spark, documents()), packing.word_tokenizer())
+    after_shuffle = ordered._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
+    assert after_shuffle.count("MapInArrow") == 1
+
+
 def test_training_order_of_nothing(spark, tmp_path):
     training_order.write_training_order(table(spark, []), str(tmp_path / "none"), packing.word_tokenizer(), key=5)
     assert training_order.read_training_order(spark, str(tmp_path / "none")).count() == 0
