@@ -33,10 +33,14 @@ def encoded(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, texts_of
     else than text, ``texts_of`` makes texts of it.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
-        tokenizer_json = f.read()
+        # Tasks that follow each other in a Python process get the same object, and so an encoder that knows most words.
+        shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": f.read()})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, total = encoder(tokenizer_json), 0
+        held, total = shared.value, 0
+        if "encoder" not in held:
+            held["encoder"] = encoder(held["tokenizer"])
+        ids_of = held["encoder"]
         for batch in (b.slice(i, LOT_TEXTS) for b in batches for i in range(0, len(b), LOT_TEXTS)):
             texts = texts_of(batch.column(2)) if texts_of else batch.column(2)
             rows = [np.append(ids, end_id).astype("<u4") for ids in ids_of(texts)]

@@ -24,6 +24,8 @@ from cohortrank.session import run_folder
 
 SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 4096
+#: Sequences that a task reads from a shard at once.
+READ_SEQUENCES = 256
 #: Ids take 16 bits, so the tokenizer may have at most 65,536.
 ID = np.dtype("<u2")
 #: What is kept of each slot beside its ids.
@@ -167,20 +169,22 @@ def read_training_order(spark: SparkSession, folder: str, first_slot: int = 0, t
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = _storage(f"{folder}/shards")
-        for batch in batches:
-            for shard, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                content = content.as_py()
-                skipped = max(0, first_slot - shard * shard_sequences)
-                slots = range(shard * shard_sequences + skipped, shard * shard_sequences + len(content) // stride)
-                ids = [content[i : i + stride] for i in range(skipped * stride, len(content), stride)]
-                with storage.open_input_file(f"{root}/{shard:08d}.docs") as f:
-                    about = pa.ipc.open_file(f).get_batch(0).slice(skipped)
-                columns = [pa.array(slots, pa.int64()), pa.array([shard] * len(ids), pa.int64()), *about.columns, pa.array(ids, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["slot", "shard", *SLOT_NAMES, "ids"])
-
+        for shard in (x for batch in batches for x in batch.column(0).to_pylist()):
+            first = shard * shard_sequences
+            with storage.open_input_file(f"{root}/{shard:08d}.docs") as f:
+                about = pa.ipc.open_file(f).get_batch(0)
+            with storage.open_input_file(f"{root}/{shard:08d}.ids") as f:
+                for begin in range(max(0, first_slot - first), len(about), READ_SEQUENCES):
+                    lot = about.slice(begin, READ_SEQUENCES)
+                    content = f.read_at(len(lot) * stride, begin * stride)
+                    slots = pa.array(range(first + begin, first + begin + len(lot)), pa.int64())
+                    ids = pa.array([content[i : i + stride] for i in range(0, len(content), stride)], pa.binary())
+                    yield pa.RecordBatch.from_arrays([slots, pa.array([shard] * len(lot), pa.int64()), *lot.columns, ids], ["slot", "shard", *SLOT_NAMES, "ids"])
+
+    # Spark lists the files and deals them to tasks by their length. The tasks read them in small lots.
     files = spark.read.format("binaryFile").schema("path string, modificationTime timestamp, length bigint, content binary").option("pathGlobFilter", "*.ids").load(f"{folder}/shards")
     number = F.regexp_extract("path", r"(\d+)\.ids$", 1).cast("bigint")
-    wanted = files.select(number.alias("shard"), "content").where(F.col("shard") >= first_slot // shard_sequences)
+    wanted = files.select(number.alias("shard")).where(F.col("shard") >= first_slot // shard_sequences)
     return wanted.mapInArrow(split, "slot bigint, shard bigint, n_tokens bigint, doc_ids array<bigint>, ids binary")
 
 

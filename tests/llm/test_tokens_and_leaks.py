@@ -64,6 +64,13 @@ def test_texts_are_unpacked_where_they_are_encoded(spark):
     assert after_shuffle.count("MapInArrow") == 1
 
 
+def test_shards_are_not_loaded_whole(spark, tmp_path):
+    training_order.write_training_order(table(spark, documents()), str(tmp_path), packing.word_tokenizer(), key=5)
+    read = training_order.read_training_order(spark, str(tmp_path))
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "binaryFile" in plan and "content" not in plan.split("ReadSchema")[1]
+
+
 def test_training_order_of_nothing(spark, tmp_path):
     training_order.write_training_order(table(spark, []), str(tmp_path / "none"), packing.word_tokenizer(), key=5)
     assert training_order.read_training_order(spark, str(tmp_path / "none")).count() == 0
